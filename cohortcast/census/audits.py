@@ -58,6 +58,7 @@ def code_reduction(tables: Tables) -> DataFrame:
     current, retired = (with_job_group(tables[name].select(KEY, "job_desc"), tables) for name in _JOB_TABLES)
     persons = join_one_to_one(tables["learn_persons"].select(KEY, CITY), current, KEY, validate=False)
     persons = join_one_to_one(persons, retired, KEY, RETIRED, validate=False)
-    persons = join_many_to_one(persons, geography(tables, population=False).select(CITY, "dep", "reg"), CITY, validate=False)
+    cities = geography(tables, population=False).select(CITY, "dep", "reg")
+    persons = join_many_to_one(persons, cities, CITY, validate=False)
     fine_of = {"dep": CITY, "reg": CITY, "job_desc_n2": "job_desc", "job_desc_n2_retired": "job_desc_retired"}
     return audit.cardinality_reduction(persons, fine_of)

@@ -125,6 +125,11 @@ def labeled_features(tables: Tables, predictors: Sequence[str] = PREDICTORS) ->
     return person_features(tables["learn_persons"], tables, predictors)
 
 
+def sources_of(side_table: str) -> list[str]:
+    """The tables that :func:`side_features` reads."""
+    return [side_table, "job_desc_map"] if side_table in _JOB_GROUPS else [side_table]
+
+
 def side_features(tables: Tables, side_table: str) -> DataFrame:
     """The key and the :func:`predictors_from` one side table, for the persons who occur in it."""
     predictors = predictors_from(side_table)

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortcast.errors import DataCheckError
-from cohortcast.learning.imputation import filled_category, filled_number
+from cohortcast.errors import TooManyCategoriesError
+from cohortcast.functions.literals import array_literal
+from cohortcast.functions.missing import as_category, as_number
 from cohortcast.learning.problem import Problem
-from cohortcast.operators.profiles import category_counts, modes
+from cohortcast.operators.profiles import category_counts
 from cohortcast.operators.quantiles import summarise
-from cohortcast.operators.ranking import number_rows
-from cohortcast.session import cached, run_concurrently
+from cohortcast.session import run_concurrently
 
 FEATURES = "features"
 # An encoder is part of the model and travels to every executor, which bounds its size.
@@ -27,15 +27,20 @@ MAX_CATEGORIES = 100_000
 
 
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the vector column ``features``. An unseen category gives all zeros in its predictor's slots."""
+    """Adds the vector column ``features``. An unseen category gives all zeros in its predictor's slots.
+
+    Learned values enter the plan as array constants rather than as one expression per column, which keeps
+    the generated code small enough for the JVM to compile.
+    """
 
     medians = Param(Params._dummy(), "medians", "fill value by numeric predictor, in slot order")
     modes = Param(Params._dummy(), "modes", "fill value by categorical predictor")
     categories = Param(Params._dummy(), "categories", "ascending categories by predictor, in slot order")
+    one_hot = Param(Params._dummy(), "one_hot", "whether a category gets its own slot, or a number in one slot")
 
     @classmethod
     def from_statistics(
-        cls, medians: Mapping[str, float | None], counts: Mapping[str, Mapping[str, int]]
+        cls, medians: Mapping[str, float | None], counts: Mapping[str, Mapping[str, int]], one_hot: bool = True
     ) -> FeatureEncoderModel:
         """Build the encoder from medians and category counts. A predictor without values gets no slot."""
         categories = {name: sorted(tally) for name, tally in counts.items() if tally}
@@ -43,6 +48,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             medians={name: median for name, median in medians.items() if median is not None},
             modes={name: max(ascending, key=counts[name].get) for name, ascending in categories.items()},
             categories=categories,
+            one_hot=one_hot,
         )
 
     @classmethod
@@ -53,64 +59,99 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """All that was learned, as plain JSON values."""
         return {param.name: self.getOrDefault(param) for param in self.params}
 
-    @property
-    def slot_predictors(self) -> list[str]:
-        """The raw predictor behind each slot of the vector."""
-        indicators = [name for name, values in self.getOrDefault(self.categories).items() for _ in values]
-        return [*self.getOrDefault(self.medians), *indicators]
-
-    def _one_hot(self) -> CountVectorizerModel:
-        """All categorical predictors share one hash lookup, keyed by ``predictor number=category``."""
-        groups = self.getOrDefault(self.categories).values()
-        terms = [f"{number}={value}" for number, values in enumerate(groups) for value in values]
-        return CountVectorizerModel.from_vocabulary(terms, "_terms", "_indicators")
+    def slots(self) -> list[tuple[str, int]]:
+        """For each slot of the vector: its raw predictor and its number of levels, 0 for a quantity."""
+        slots = [(name, 0) for name in self.getOrDefault(self.medians)]
+        for name, values in self.getOrDefault(self.categories).items():
+            slots += [(name, 2)] * len(values) if self.getOrDefault(self.one_hot) else [(name, len(values))]
+        return slots
+
+    def encode(self, dataset: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+        """Add the vectors. With ``only``, the other predictors aren't read and their slots stay 0."""
+        read = {name for name, _ in self.slots()} if only is None else set(only)
+        blocks = []
+        if self.getOrDefault(self.medians):
+            blocks.append("_numbers")
+            dataset = self._with_numbers(dataset, read, blocks[-1])
+        if self.getOrDefault(self.categories):
+            blocks.append("_categories")
+            add_block = self._with_indicators if self.getOrDefault(self.one_hot) else self._with_category_numbers
+            dataset = add_block(dataset, read, blocks[-1])
+        return VectorAssembler(inputCols=blocks, outputCol=FEATURES).transform(dataset).drop(*blocks)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        medians, fills = self.getOrDefault(self.medians), self.getOrDefault(self.modes)
-        numbers = {f"_number{slot}": filled_number(*fill) for slot, fill in enumerate(medians.items())}
-        blocks, encoded = list(numbers), dataset.withColumns(numbers)
-        if fills:
-            terms = [F.concat(F.lit(f"{number}="), filled_category(*fill)) for number, fill in enumerate(fills.items())]
-            encoded = self._one_hot().transform(encoded.withColumn("_terms", F.array(*terms)))
-            blocks.append("_indicators")
-        encoded = VectorAssembler(inputCols=blocks, outputCol=FEATURES).transform(encoded)
-        return encoded.withMetadata(FEATURES, self._slot_metadata()).drop("_terms", *blocks)
-
-    def _slot_metadata(self) -> dict:
-        """Mark indicators as binary. Trees then try them all, not just those that occur in a sample of rows."""
-        n_numeric = len(self.getOrDefault(self.medians))
-        slots = [{"idx": slot} for slot in range(len(self.slot_predictors))]
-        kinds = {"numeric": slots[:n_numeric], "binary": slots[n_numeric:]}
-        return {"ml_attr": {"num_attrs": len(slots), "attrs": {kind: some for kind, some in kinds.items() if some}}}
+        """Encode for fitting. Given the levels, trees try every category, not just those in a sample of rows."""
+        slots, attributes = self.slots(), {}
+        for index, (_, levels) in enumerate(slots):
+            kind, details = ("nominal", {"num_vals": levels}) if levels else ("numeric", {})
+            attributes.setdefault(kind, []).append({"idx": index, **details})
+        return self.encode(dataset).withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(slots), "attrs": attributes}})
+
+    def _with_numbers(self, dataset: DataFrame, read: Collection[str], out: str) -> DataFrame:
+        medians = self.getOrDefault(self.medians)
+        numbers = F.array(*[as_number(name) if name in read else F.lit(0.0) for name in medians])
+        filled = F.zip_with(numbers, array_literal(list(medians.values()), "double"), F.nvl)
+        return _with_vector(dataset, out, filled, len(medians))
+
+    def _with_indicators(self, dataset: DataFrame, read: Collection[str], out: str) -> DataFrame:
+        """All predictors share one hash lookup of ``predictor number=category`` terms."""
+        categories, modes = self.getOrDefault(self.categories), self.getOrDefault(self.modes)
+        prefixes = {name: f"{number}=" for number, name in enumerate(categories)}
+        rules = {name: {"prefix": prefixes[name], "fill": modes[name]} for name in categories if name in read}
+        terms = F.zip_with(
+            F.array(*map(as_category, rules)),
+            array_literal(list(rules.values()), "struct<prefix: string, fill: string>"),
+            lambda value, rule: F.concat(rule["prefix"], F.coalesce(value, rule["fill"])),
+        )
+        known = [prefixes[name] + value for name, values in categories.items() for value in values]
+        lookup = CountVectorizerModel.from_vocabulary(known, "_terms", out)
+        return lookup.transform(dataset.withColumn("_terms", terms)).drop("_terms")
+
+    def _with_category_numbers(self, dataset: DataFrame, read: Collection[str], out: str) -> DataFrame:
+        """One slot per predictor with the category's place from 0, or -1 for an unseen one."""
+        categories, modes = self.getOrDefault(self.categories), self.getOrDefault(self.modes)
+        places = F.zip_with(
+            F.array(*[as_category(name) if name in read else F.lit(known[0]) for name, known in categories.items()]),
+            array_literal(
+                [{"known": known, "fill": modes[name]} for name, known in categories.items()],
+                "struct<known: array<string>, fill: string>",
+            ),
+            lambda value, rule: (F.array_position(rule["known"], F.coalesce(value, rule["fill"])) - 1).cast("double"),
+        )
+        return _with_vector(dataset, out, places, len(categories))
+
+
+def _with_vector(dataset: DataFrame, name: str, values: Column, size: int) -> DataFrame:
+    """Declaring the size spares the assembler a job that would compute a first row to find it."""
+    return dataset.select("*", array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}}))
 
 
 class FeatureEncoder(Estimator):
     """Learns fill values and categories; usable as the first stage of any ``pyspark.ml`` pipeline."""
 
-    def __init__(self, problem: Problem):
+    def __init__(self, problem: Problem, max_categories: int = MAX_CATEGORIES):
         super().__init__()
-        self.problem = problem
+        self.problem, self.max_categories = problem, max_categories
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         # With all rows in fold 0, leaving out fold 1 leaves out nothing.
-        return fit_fold_encoders(dataset.withColumn("_fold", F.lit(0)), self.problem, "_fold", [1])[1]
+        rows = dataset.withColumn("_fold", F.lit(0))
+        return fit_fold_encoders(rows, self.problem, "_fold", [1], self.max_categories)[1]
 
 
 def fit_fold_encoders(
     rows: DataFrame, problem: Problem, fold: str, left_out: Sequence[int], max_categories: int = MAX_CATEGORIES
 ) -> dict[int, FeatureEncoderModel]:
-    """For each fold in ``left_out``, the encoder learned from the rows of all other folds.
-
-    All encoders come from the same scans, so five folds cost hardly more than one.
-    """
+    """For each fold in ``left_out``, the encoder learned from the rows of all other folds, in shared scans."""
 
     def count_categories() -> list[Row]:
-        counts = category_counts(rows, problem.categorical, by=[fold]).where(F.col("category").isNotNull())
-        most = max_categories * len(left_out)
-        tallies = counts.select(fold, "feature", "category", "n_rows").take(most + 1)
-        if len(tallies) > most:
+        by_fold = category_counts(rows, problem.categorical, by=[fold]).where(F.col("category").isNotNull())
+        outside = [F.sum(F.when(F.col(fold) != excluded, F.col("n_rows"))) for excluded in left_out]
+        counts = by_fold.groupBy("feature", "category").agg(F.array(*outside).alias("n_rows"))
+        tallies = counts.take(max_categories + 1)
+        if len(tallies) > max_categories:
             finest = counts.groupBy("feature").count().orderBy(F.desc("count")).first().feature
-            raise DataCheckError(f"Over {max_categories} categories can't be one-hot encoded; roll up {finest}.")
+            raise TooManyCategoriesError(f"A model can't hold over {max_categories} categories; roll up {finest}.")
         return tallies
 
     fits = rows.withColumn("_left_out", F.explode(F.lit(list(left_out)))).where(F.col("_left_out") != F.col(fold))
@@ -118,39 +159,12 @@ def fit_fold_encoders(
         rows.sparkSession, lambda: summarise(fits, problem.numeric, by=["_left_out"]), count_categories
     )
 
-    def without(excluded: int) -> FeatureEncoderModel:
-        counts = defaultdict(Counter)
-        for number, feature, category, n_rows in tallies:
-            if number != excluded:
-                counts[feature][category] += n_rows
+    def encoder(index: int, excluded: int) -> FeatureEncoderModel:
+        counts = {name: {} for name in problem.categorical}
+        for feature, category, n_rows in tallies:
+            if n_rows[index]:
+                counts[feature][category] = n_rows[index]
         medians = {name: summaries[excluded, name].median for name in problem.numeric}
-        return FeatureEncoderModel.from_statistics(medians, {name: counts[name] for name in problem.categorical})
-
-    return {excluded: without(excluded) for excluded in left_out}
-
+        return FeatureEncoderModel.from_statistics(medians, counts, problem.one_hot)
 
-def one_hot_vocabulary(train: DataFrame, problem: Problem) -> DataFrame:
-    """The ``slot`` of every category, after one per numeric predictor, and its rows once nulls are filled.
-
-    Unlike an encoder this stays distributed, so it can describe predictors that are too fine to encode.
-    """
-    with cached(category_counts(train, problem.categorical)) as counts:
-        fills = modes(counts).select("ordinal", "category", "n_missing")
-        present = counts.where(F.col("category").isNotNull()).join(F.broadcast(fills), ["ordinal", "category"], "left")
-        numbered = number_rows(present, ["ordinal", "category"], "slot", start=len(problem.numeric))
-    n_filled = F.col("n_rows") + F.coalesce("n_missing", F.lit(0))
-    return numbered.select("feature", "category", F.col("slot").cast("int"), n_filled.alias("n_rows"))
-
-
-def non_zero_slots(encoded: DataFrame, key: str) -> DataFrame:
-    """Spell each vector out as its width ``n_slots``, its non-zero ``slots`` and their ``entries``."""
-    vector = encoded.select(key, F.unwrap_udt(FEATURES).alias("vector")).select(key, "vector.*")
-    values = F.col("values")
-    # A dense vector stores neither its size nor its indices.
-    indices = F.coalesce("indices", F.transform(values, lambda _, index: index))
-    return vector.select(
-        key,
-        F.coalesce("size", F.size(values)).alias("n_slots"),
-        F.filter(indices, lambda _, index: values[index] != 0).alias("slots"),
-        F.array_remove(values, 0.0).alias("entries"),
-    )
+    return {excluded: encoder(index, excluded) for index, excluded in enumerate(left_out)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import as_category, as_number
@@ -26,22 +26,14 @@ def fit_modes(train: DataFrame, columns: Sequence[str]) -> dict[str, str | None]
     return {name: found.get(name) for name in columns}
 
 
-def filled_number(name: str, median: float | None) -> Column:
-    return F.coalesce(as_number(name), F.lit(median))
-
-
-def filled_category(name: str, mode: str | None) -> Column:
-    return F.coalesce(as_category(name), F.lit(mode))
-
-
 def fill_numbers(frame: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """Turn the given columns into doubles and fill their nulls and NaNs."""
-    return frame.withColumns({name: filled_number(name, median) for name, median in medians.items()})
+    return frame.withColumns({name: F.coalesce(as_number(name), F.lit(median)) for name, median in medians.items()})
 
 
 def fill_categories(frame: DataFrame, fills: Mapping[str, str | None]) -> DataFrame:
     """Turn the given columns into text and fill their nulls."""
-    return frame.withColumns({name: filled_category(name, mode) for name, mode in fills.items()})
+    return frame.withColumns({name: F.coalesce(as_category(name), F.lit(mode)) for name, mode in fills.items()})
 
 
 def fill_value_report(train: DataFrame, problem: Problem) -> DataFrame:
@@ -51,9 +43,9 @@ def fill_value_report(train: DataFrame, problem: Problem) -> DataFrame:
         spark, lambda: summarise(train, problem.numeric), modes(category_counts(train, problem.categorical)).collect
     )
     n_rows = categories[0].n_total if categories else train.count()
+    numbers = {name: summaries[(name,)] for name in problem.numeric}
     found = {row.feature: (row.n_missing, None, row.category) for row in categories}
-    rows = [
-        *((name, "numeric", n_rows - summaries[(name,)].n_values, summaries[(name,)].median, None) for name in problem.numeric),
-        *((name, "categorical", *found.get(name, (0, None, None))) for name in problem.categorical),
-    ]
-    return local_frame(spark, rows, "feature string, role string, n_missing bigint, fill_number double, fill_text string")
+    rows = [(name, "numeric", n_rows - summary.n_values, summary.median, None) for name, summary in numbers.items()]
+    rows += [(name, "categorical", *found.get(name, (0, None, None))) for name in problem.categorical]
+    schema = "feature string, role string, n_missing bigint, fill_number double, fill_text string"
+    return local_frame(spark, rows, schema)

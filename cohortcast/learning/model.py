@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +29,22 @@ class FittedModel:
     n_train: int
 
     def as_pipeline(self) -> PipelineModel:
+        """The same model for tools that expect an MLlib pipeline."""
         return PipelineModel([self.encoder, self.trees])
 
     def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows with the raw predictors. Nothing is shuffled."""
-        return self.as_pipeline().transform(frame).drop(FEATURES)
+        """Add ``prediction`` to rows with the :attr:`used_predictors`. No other column is read, and none shuffled."""
+        return self.trees.transform(self.encoder.encode(frame, self.used_predictors)).drop(FEATURES)
 
     def errors(self, labeled: DataFrame) -> DataFrame:
         """Score labeled rows and add their residuals."""
         return residuals(self.score(labeled), self.problem.label)
 
+    @cached_property
     def used_predictors(self) -> list[str]:
         """The raw predictors that some split reads, in column order."""
-        weights = zip(self.encoder.slot_predictors, self.trees.featureImportances.toArray(), strict=True)
-        used = {name for name, weight in weights if weight > 0}
+        weights = zip(self.encoder.slots(), self.trees.featureImportances.toArray(), strict=True)
+        used = {name for (name, _), weight in weights if weight != 0}
         return [name for name in self.problem.predictors if name in used]
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -65,10 +68,10 @@ class FittedModel:
         return bool(files.read_record(spark, files.join(path, _CARD)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, made_by: str = "the job that saves it") -> FittedModel:
+    def load(cls, spark: SparkSession, path: str) -> FittedModel:
         card = files.read_record(spark, files.join(path, _CARD))
         if not card:
-            raise MissingInputError(f"The model {path} is absent or half written; run {made_by} first.")
+            raise MissingInputError(f"The model {path} is absent or half written; run the build stage first.")
         settings = FAMILIES[card["family"]](**card["settings"])
         problem = {name: tuple(value) if isinstance(value, list) else value for name, value in card["problem"].items()}
         return cls(

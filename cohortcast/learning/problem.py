@@ -15,13 +15,18 @@ _CATEGORIES = ("string", "boolean")
 
 @dataclass(frozen=True)
 class Problem:
-    """A regression problem. ``predictors`` is in column order; model input is ``numeric``, then ``categorical``."""
+    """A regression problem. ``predictors`` is in column order; model input is ``numeric``, then ``categorical``.
+
+    With ``one_hot`` every category has a slot and a split asks for one category. Without it every predictor
+    has a slot and a split asks for a set of categories, which makes large fits several times cheaper.
+    """
 
     key: str
     label: str
     predictors: tuple[str, ...]
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    one_hot: bool = True
 
     @classmethod
     def from_types(

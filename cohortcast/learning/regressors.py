@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import json
 import math
+import operator
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -21,6 +23,8 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast.learning.encoding import FEATURES
 
@@ -46,6 +50,16 @@ class Settings(ABC):
     def estimator(self, label: str, seed: int) -> Estimator:
         """An unfitted regressor from the ``features`` vector to ``label``."""
 
+    def fit(self, rows: DataFrame, label: str, seed: int) -> Model:
+        """Fit the trees to encoded rows. MLlib needs a bin for every level of a categorical slot."""
+        categorical = rows.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
+        bins = max([self.max_bins, *(slot["num_vals"] for slot in categorical)])
+        return self.estimator(label, seed).setMaxBins(bins).fit(rows)
+
+    def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
+        """The RMSE on encoded ``rows`` of ``model`` cut off after each number of trees in ``sizes``, in one scan."""
+        return [model.transform(rows).agg(_rmse(F.col("prediction"), label)).first()[0]] * len(sizes)
+
     @property
     def leaf_size(self) -> int:
         return max(self.min_leaf, math.ceil(self.min_split / 2))
@@ -72,6 +86,7 @@ class Tree(Settings):
 
     family = "decision_tree"
     model_type = DecisionTreeRegressionModel
+    n_trees = 1
 
     max_depth: int | None = 5
 
@@ -94,6 +109,17 @@ class Forest(Settings):
             numTrees=self.n_trees, featureSubsetStrategy="all", bootstrap=True, **self._tree_parameters(label, seed)
         )
 
+    def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
+        scored, fewest = model.transform(rows), min(sizes)
+        for index, tree in enumerate(model.trees[fewest:] if fewest < self.n_trees else [], fewest):
+            scored = tree.setPredictionCol(f"tree{index}").transform(scored)
+
+        def mean_of_first(size: int) -> Column:
+            later_trees = F.array(*[f"tree{index}" for index in range(size, self.n_trees)])
+            return (F.col("prediction") * self.n_trees - F.aggregate(later_trees, F.lit(0.0), operator.add)) / size
+
+        return list(scored.agg(*[_rmse(mean_of_first(size), label) for size in sizes]).first())
+
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(Settings):
@@ -120,6 +146,14 @@ class Boosting(Settings):
             **self._tree_parameters(label, seed),
         )
 
+    def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
+        mse_by_round = model.evaluateEachIteration(rows, "squared")
+        return [math.sqrt(mse_by_round[size - 1]) for size in sizes]
+
+
+def _rmse(prediction: Column, label: str) -> Column:
+    return F.sqrt(F.avg(F.pow(prediction - F.col(label), 2)))
+
 
 FAMILIES: dict[str, type[Settings]] = {kind.family: kind for kind in (Tree, Forest, Boosting)}
 

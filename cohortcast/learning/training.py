@@ -15,6 +15,8 @@ from cohortcast.learning.encoding import FEATURES, FeatureEncoder, FeatureEncode
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.problem import Problem, project_features
 from cohortcast.learning.regressors import Settings
+from cohortcast.operators.checks import Check, require_checks
+from cohortcast.operators.columns import drop_missing
 from cohortcast.operators.sampling import SEED
 from cohortcast.session import cached
 from cohortcast.sources.scratch import shared_folder
@@ -31,24 +33,25 @@ class TrainingSet:
     file layout, and gives a partition that is recomputed after an executor loss the same draws again.
     """
 
-    def __init__(self, train: DataFrame, problem: Problem, seed: int = SEED):
-        self.spark, self.problem, self.seed = train.sparkSession, problem, seed
-        # Long fits checkpoint their running state, but only if the session has a folder for it.
-        shared_folder(self.spark)
-        projected = project_features(train, problem)
-        self.n_rows, n_labels = projected.agg(F.count("*"), F.count(problem.label)).first()
-        if not self.n_rows:
-            raise DataCheckError("There are no training rows.")
-        if n_labels < self.n_rows:
-            raise DataCheckError(f"{self.n_rows - n_labels} training row(s) have no {problem.label}.")
-        self.rows = self._laid_out(projected, self.partitions())
+    def __init__(self, train: DataFrame, problem: Problem, seed: int, n_rows: int):
+        self.spark, self.problem, self.seed, self.n_rows = train.sparkSession, problem, seed, n_rows
+        self.rows = self._laid_out(project_features(train, problem), self.partitions())
 
     @classmethod
     @contextmanager
-    def of(cls, train: DataFrame, problem: Problem, seed: int = SEED) -> Iterator[TrainingSet]:
-        """A training set whose rows stay cached until the block ends."""
-        training = cls(train, problem, seed)
-        with cached(training.rows):
+    def of(
+        cls, train: DataFrame, problem: Problem, seed: int = SEED, n_rows: int | None = None
+    ) -> Iterator[TrainingSet]:
+        """Cache ``train`` until the block ends. Give its ``n_rows`` where counting them would be costly."""
+        n_rows = train.count() if n_rows is None else n_rows
+        if not n_rows:
+            raise DataCheckError("There are no training rows.")
+        # Long fits checkpoint their running state, but only if the session has a folder for it.
+        shared_folder(train.sparkSession)
+        training = cls(train, problem, seed, n_rows)
+        with cached(training.rows) as rows:
+            n_labeled = drop_missing(rows, problem.label).count()
+            require_checks([Check(f"training rows with a {problem.label}", n_labeled, n_rows)])
             yield training
 
     @cached_property
@@ -59,14 +62,14 @@ class TrainingSet:
     def fit(self, settings: Settings) -> FittedModel:
         """Fit a model on all rows."""
         with cached(self.encoder.transform(self.rows).select(FEATURES, self.problem.label)) as vectors:
-            trees = settings.estimator(self.problem.label, self.seed).fit(vectors)
+            trees = settings.fit(vectors, self.problem.label, self.seed)
         return FittedModel(self.encoder, trees, self.problem, settings, self.n_rows)
 
     def partitions(self, concurrent_fits: int = 1) -> int:
-        """Enough partitions to occupy a fit's share of the cores, within the bounds on rows per task."""
+        """Whole waves of tasks over a fit's share of the cores, within the bounds on rows per task."""
         cores = math.ceil(self.spark.sparkContext.defaultParallelism / concurrent_fits)
-        useful, needed = (math.ceil(self.n_rows / rows) for rows in (_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK))
-        return max(min(cores, useful), needed)
+        waves = math.ceil(self.n_rows / (cores * _MOST_ROWS_PER_TASK))
+        return min(waves * cores, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
 
     def rows_for(self, concurrent_fits: int) -> DataFrame:
         """The rows as laid out for that many fits at a time."""

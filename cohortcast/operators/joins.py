@@ -93,7 +93,9 @@ def join_many_to_one(
 def _join_salted(left: DataFrame, lookup: DataFrame, left_on: str) -> DataFrame:
     """Scatter the rows of frequent and null codes, and copy only the lookup rows that they need."""
     code, salts = named(left_on), shuffle_partitions(left.sparkSession)
-    frequent = left.select(code.alias("code")).dropna().freqItems(["code"], HOT_SHARE).first()[0]
+    codes = left.select(code.alias("code")).dropna()
+    # The codes of a stream aren't known in advance, but the size of its batches bounds their skew.
+    frequent = [] if left.isStreaming else codes.freqItems(["code"], HOT_SHARE).first()[0]
     # Hashing the row's values gives a retried task the salts that its first attempt had.
     scattered = F.pmod(F.hash(*map(named, left.columns)), F.lit(salts))
     salted = left.withColumn(_SALT, F.when(code.isNull() | code.isin(frequent), scattered).otherwise(0))

@@ -46,7 +46,8 @@ class Summary:
 class _Bracket:
     """Values that enclose a quantile's ``position``, with at most ``n_inside`` values strictly between."""
 
-    series: tuple
+    group: tuple
+    column: str
     probability: float
     position: float
     low: float = -math.inf
@@ -59,12 +60,9 @@ class _Bracket:
             return replace(self, n_inside=0)
         first = (math.floor(self.position) - n_up_to_low) * _RUNGS // n_inside - 1
         last = (math.ceil(self.position) + 1 - n_up_to_low) * _RUNGS // n_inside + 2
-        return replace(
-            self,
-            low=self.low if first < 0 else ladder[min(first, _RUNGS)],
-            high=self.high if last > _RUNGS else ladder[max(last, 0)],
-            n_inside=min(n_inside, (last - first + 1) * n_inside // _RUNGS),
-        )
+        low = self.low if first < 0 else ladder[min(first, _RUNGS)]
+        high = self.high if last > _RUNGS else ladder[max(last, 0)]
+        return replace(self, low=low, high=high, n_inside=(last - first + 1) * n_inside // _RUNGS if low < high else 0)
 
 
 def summarise(
@@ -74,25 +72,30 @@ def summarise(
     by: Sequence[str] = (),
     max_sorted: int = MAX_SORTED_VALUES,
 ) -> dict[tuple, Summary]:
-    """Summarise each column within each of the few groups of ``by``, such as cohorts or folds.
+    """Summarise each column within each of the few non-null groups of ``by``, such as cohorts or folds.
 
     The result is keyed by ``(*group, column)``; a key without values gives an empty summary. Quantile p
     lies at position p(n-1) of the ascending values and is interpolated linearly. ``frame`` is scanned
     more than once, so cache it if it is costly.
     """
-    values, keys, value = long_numbers(frame, columns, by), [*by, "ordinal"], F.col("value")
-    moments = values.groupBy(*keys).agg(F.count("*"), F.avg(value), F.stddev_pop(value), _ladder(value))
-    summaries, brackets = {}, []
-    for *series, n_values, mean, std, ladder in moments.collect():
-        summaries[tuple(series)] = Summary(n_values, mean, std, ladder[-1])
+    value = F.col("value")
+    grouped = long_numbers(frame, columns, by).groupBy(*by, "ordinal")
+    moments = grouped.agg(F.count("*"), F.avg(value), F.stddev_pop(value), F.max(value), _ladder(value))
+    summaries: dict[tuple, Summary] = defaultdict(Summary)
+    brackets = []
+    for *group, ordinal, n_values, mean, std, maximum, ladder in moments.collect():
+        summaries[(*group, columns[ordinal])] = Summary(n_values, mean, std, maximum)
         for probability in probabilities:
-            whole = _Bracket(tuple(series), probability, probability * (n_values - 1))
+            whole = _Bracket(tuple(group), columns[ordinal], probability, probability * (n_values - 1))
             brackets.append(whole.narrowed(ladder, 0, n_values))
-    while any(bracket.n_inside > max(max_sorted, 2) for bracket in brackets):
-        brackets = _narrow(values, keys, brackets)
-    for bracket, quantile in zip(brackets, _resolve(values, keys, brackets), strict=True):
-        summaries[bracket.series].quantiles[bracket.probability] = quantile
-    return defaultdict(Summary, {(*key[:-1], columns[key[-1]]): summary for key, summary in summaries.items()})
+
+    while crowded := [bracket for bracket in brackets if bracket.n_inside > max_sorted]:
+        brackets = [bracket for bracket in brackets if bracket not in crowded] + _narrow(frame, by, crowded)
+    # Where one value fills the whole bracket, as in flags and small counts, no further scan is needed.
+    found = _resolve(frame, by, [bracket for bracket in brackets if bracket.low < bracket.high])
+    for bracket in brackets:
+        summaries[(*bracket.group, bracket.column)].quantiles[bracket.probability] = found.get(bracket, bracket.low)
+    return summaries
 
 
 def _ladder(value: Column) -> Column:
@@ -100,30 +103,34 @@ def _ladder(value: Column) -> Column:
     return F.percentile_approx(value, ranks, SKETCH_ACCURACY)
 
 
-def _with_brackets(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket]) -> DataFrame:
-    """Pair every value with the numbered brackets of its series."""
+def _bracketed_values(frame: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> DataFrame:
+    """Every value of the brackets' series, once with each ``bracket`` number and its ``low`` and ``high``."""
+    columns = list(dict.fromkeys(bracket.column for bracket in brackets))
+    values, keys = long_numbers(frame, columns, by), [*by, "ordinal"]
     schema = StructType([values.schema[key] for key in keys])
     schema = schema.add("bracket", "integer").add("low", "double").add("high", "double")
-    rows = [(*bracket.series, number, bracket.low, bracket.high) for number, bracket in enumerate(brackets)]
-    bounds = local_frame(values.sparkSession, rows, schema)
-    return values.join(F.broadcast(bounds), [values[key].eqNullSafe(bounds[key]) for key in keys])
+    rows = [
+        (*bracket.group, columns.index(bracket.column), number, bracket.low, bracket.high)
+        for number, bracket in enumerate(brackets)
+    ]
+    return values.join(F.broadcast(local_frame(frame.sparkSession, rows, schema)), keys)
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket]) -> list[_Bracket]:
+def _narrow(frame: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> list[_Bracket]:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = F.when((value > low) & (value < high), value)
-    grouped = _with_brackets(values, keys, brackets).groupBy("bracket")
+    grouped = _bracketed_values(frame, by, brackets).groupBy("bracket")
     measured = sorted(grouped.agg(_ladder(inside), F.count_if(value <= low), F.count(inside)).collect())
     return [brackets[number].narrowed(*measures) for number, *measures in measured]
 
 
-def _resolve(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket]) -> list[float]:
+def _resolve(frame: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> dict[_Bracket, float]:
     """The exact quantile in each bracket. All values on one side of it collapse into a single count."""
     if not brackets:
-        return []
+        return {}
     value, count, bracket = F.col("value"), F.col("count"), F.col("bracket")
     collapsed = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf).otherwise(value)
-    tallies = _with_brackets(values, keys, brackets).groupBy(bracket, collapsed.alias("value")).count()
+    tallies = _bracketed_values(frame, by, brackets).groupBy(bracket, collapsed.alias("value")).count()
     ranked = tallies.withColumns(
         {
             "end": F.sum(count).over(Window.partitionBy(bracket).orderBy(value)),
@@ -134,7 +141,7 @@ def _resolve(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket
     neighbours = defaultdict(list)
     for number, neighbour in ranked.where(beside_position).select(bracket, value).collect():
         neighbours[number].append(neighbour)
-    return [_interpolate(each, neighbours[number]) for number, each in enumerate(brackets)]
+    return {each: _interpolate(each, neighbours[number]) for number, each in enumerate(brackets)}
 
 
 def _interpolate(bracket: _Bracket, neighbours: Sequence[float]) -> float:

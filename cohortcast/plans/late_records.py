@@ -1,24 +1,33 @@
-"""Merging a side table that arrives late into a saved feature table."""
+"""A saved feature table that side tables can join after it has been assembled."""
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from cohortcast.census.features import side_features
-from cohortcast.census.tables import KEY, UNIQUE_TABLES, Tables, require_keys
+from cohortcast.census.features import labeled_features, side_features, sources_of
+from cohortcast.census.tables import KEY, UNIQUE_TABLES, Tables, ddl, require_keys
 from cohortcast.operators.joins import update_matched
+from cohortcast.session import local_frame
 from cohortcast.sources.versioned import VersionedTable
 
 
-def merge_late_table(features: VersionedTable, delivery: Tables, side_table: str) -> DataFrame:
+def save_labeled_features(tables: Tables, features: VersionedTable, awaited: Collection[str] = ()) -> None:
+    """Assemble the labeled cohort and save it. The ``awaited`` side tables aren't read and count as empty."""
+    present = ChainMap({name: local_frame(features.spark, [], ddl(name)) for name in awaited}, tables)
+    require_keys(present, ["learn_persons", *UNIQUE_TABLES])
+    features.publish(labeled_features(present))
+
+
+def merge_late_table(features: VersionedTable, tables: Tables, side_table: str) -> DataFrame:
     """Update the predictors that ``side_table`` determines for the persons in it, and return the new table.
 
-    ``delivery`` holds that table and, for jobs, ``job_desc_map``. No other source is read and no person is
-    added. Merging the same delivery again changes nothing, and a stopped merge leaves the earlier version
-    in force.
+    Of ``tables`` only that one is read and, for jobs, the job hierarchy. No person is added. Merging the
+    same delivery again changes nothing, and a stopped merge leaves the earlier version in force.
     """
-    unique = [name for name in delivery if name in UNIQUE_TABLES]
-    if unique:
-        require_keys(delivery, unique)
-    features.publish(update_matched(features.read(), side_features(delivery, side_table), KEY))
+    if side_table in UNIQUE_TABLES:
+        require_keys(tables, sources_of(side_table))
+    features.publish(update_matched(features.read(), side_features(tables, side_table), KEY))
     return features.read()

@@ -10,21 +10,35 @@ from pyspark.sql import functions as F
 
 from cohortcast.census.features import person_features
 from cohortcast.census.tables import COHORTS, KEY, TARGET, UNIQUE_TABLES, SourceTables, all_persons, require_keys
+from cohortcast.errors import MissingInputError
 from cohortcast.operators.checks import Check, check_report, require_checks
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.operators.sampling import HOLDOUT, SEED, TRAIN, holdout_label, holdout_size
 from cohortcast.session import cached, map_concurrently, run_concurrently
 from cohortcast.sources import files
-from cohortcast.sources.parquet import load_table, save_table
+from cohortcast.sources.parquet import save_table
 
 log = logging.getLogger(__name__)
 
 SCORING = "scoring"
 DATASETS = (TRAIN, HOLDOUT, SCORING)
+_MANIFEST = "datasets.json"
+
+
+def saved_dataset_names(spark: SparkSession, dataset_folder: str) -> list[str]:
+    """The complete tables of the last preparation, or none if that was stopped.
+
+    After a stop, a new train table may lie beside an old holdout, and the two may share persons.
+    """
+    manifest = files.read_record(spark, files.join(dataset_folder, _MANIFEST)) or {}
+    listed = manifest.get("datasets", [])
+    return [name for name in listed if files.is_committed(spark, files.join(dataset_folder, name))]
 
 
 def load_dataset(spark: SparkSession, dataset_folder: str, name: str) -> DataFrame:
-    return load_table(spark, files.join(dataset_folder, name), made_by="the prepare stage")
+    if name not in saved_dataset_names(spark, dataset_folder):
+        raise MissingInputError(f"{dataset_folder} holds no finished {name} table; run the prepare stage first.")
+    return spark.read.parquet(files.join(dataset_folder, name))
 
 
 def prepare(
@@ -57,8 +71,14 @@ def prepare(
         if not shared.ok:
             log.warning("%d person(s) are in both cohorts", shared.actual)
         require_checks(checks.values())
-        map_concurrently(spark, lambda name: save_table(datasets[name], files.join(dataset_folder, name)), names)
-    log.info("Saved %s in %s", ", ".join(names), dataset_folder)
+        _save_datasets(spark, datasets, dataset_folder)
+
+
+def _save_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str) -> None:
+    files.write_record(spark, files.join(folder, _MANIFEST), {})
+    map_concurrently(spark, lambda name: save_table(datasets[name], files.join(folder, name)), datasets)
+    files.write_record(spark, files.join(folder, _MANIFEST), {"datasets": list(datasets)})
+    log.info("Saved %s in %s", ", ".join(datasets), folder)
 
 
 def dataset_checks(datasets: Mapping[str, DataFrame], source_rows: Mapping[str, int]) -> list[Check]:
@@ -84,7 +104,9 @@ def dataset_checks(datasets: Mapping[str, DataFrame], source_rows: Mapping[str,
     ]
 
 
-def check_saved_datasets(spark: SparkSession, source_folder: str, dataset_folder: str, strict: bool = False) -> DataFrame:
+def check_saved_datasets(
+    spark: SparkSession, source_folder: str, dataset_folder: str, strict: bool = False
+) -> DataFrame:
     """Report :func:`dataset_checks` on the saved tables; with ``strict``, stop on a failed check."""
     tables = SourceTables(spark, source_folder)
     datasets = {name: load_dataset(spark, dataset_folder, name) for name in DATASETS}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.census.features import PROBLEM, labeled_features, person_features
-from cohortcast.census.tables import KEY, SourceTables
-from cohortcast.learning import encoding, imputation
+from cohortcast.census.tables import SourceTables
+from cohortcast.learning import design, imputation
 from cohortcast.operators import profiles
 from cohortcast.operators.quantiles import approximate_quantiles
 from cohortcast.session import cached, local_frame
@@ -17,8 +17,8 @@ def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Each predictor's role, place in the model input, missing cells and distinct values."""
     predictors = labeled_features(SourceTables(spark, folder)).select(*PROBLEM.predictors)
     profile = profiles.column_profile({"predictors": predictors}).withColumnRenamed("column_name", "feature")
-    routed = [*((name, "numeric") for name in PROBLEM.numeric), *((name, "categorical") for name in PROBLEM.categorical)]
-    rows = [(name, role, position) for position, (name, role) in enumerate(routed)]
+    routed = dict.fromkeys(PROBLEM.numeric, "numeric") | dict.fromkeys(PROBLEM.categorical, "categorical")
+    rows = [(name, role, position) for position, (name, role) in enumerate(routed.items())]
     roles = local_frame(spark, rows, "feature string, role string, position int")
     return roles.join(profile.select("feature", "n_missing", "n_distinct"), "feature")
 
@@ -26,7 +26,8 @@ def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
 def top_variance_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five numeric predictors with the largest sample variance."""
     numbers = labeled_features(SourceTables(spark, folder), PROBLEM.numeric)
-    return profiles.top_variance_features(numbers, PROBLEM.numeric).select("position", "feature", "n_values", "variance")
+    ranked = profiles.top_variance_features(numbers, PROBLEM.numeric)
+    return ranked.select("position", "feature", "n_values", "variance")
 
 
 def low_cardinality_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,12 +66,10 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The indicator slot of every category of the labeled cohort."""
-    return encoding.one_hot_vocabulary(labeled_features(SourceTables(spark, folder), PROBLEM.categorical), PROBLEM)
+    return design.one_hot_vocabulary(labeled_features(SourceTables(spark, folder), PROBLEM.categorical), PROBLEM)
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring cohort as sparse model input, encoded by what the labeled cohort teaches."""
     tables = SourceTables(spark, folder)
-    with cached(labeled_features(tables).select(*PROBLEM.predictors)) as labeled:
-        encoder = encoding.FeatureEncoder(PROBLEM).fit(labeled)
-    return encoding.non_zero_slots(encoder.transform(person_features(tables["scoring_persons"], tables)), KEY)
+    return design.design_matrix(labeled_features(tables), person_features(tables["scoring_persons"], tables), PROBLEM)

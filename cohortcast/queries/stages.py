@@ -9,36 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.census.features import PREDICTORS, PROBLEM
+from cohortcast.census.features import PREDICTORS
 from cohortcast.census.tables import KEY, TARGET
 from cohortcast.learning import importance
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.regressors import Settings, Tree
-from cohortcast.learning.training import fit_model
 from cohortcast.operators.reshape import tagged_union
-from cohortcast.operators.sampling import HOLDOUT, SAMPLE_SIZE, TRAIN
+from cohortcast.operators.sampling import HOLDOUT, SAMPLE_SIZE
 from cohortcast.plans.build import QUICK_BUILD, BuildSettings, build
 from cohortcast.plans.diagnose import diagnose
-from cohortcast.plans.prepare import DATASETS, SCORING, check_saved_datasets, load_dataset, prepare
-from cohortcast.plans.produce import holdout_performance, load_model, produce
+from cohortcast.plans.prepare import DATASETS, SCORING, check_saved_datasets, load_dataset
+from cohortcast.plans.produce import holdout_performance, produce
+from cohortcast.queries.prerequisites import saved_datasets, saved_model
 from cohortcast.sources.export import read_predictions
 from cohortcast.sources.scratch import new_folder
 
 
-def saved_datasets(spark: SparkSession, folder: str, with_scoring: bool = True) -> str:
-    """Run the prepare stage and return the folder of its tables."""
-    datasets = new_folder(spark, "datasets")
-    prepare(spark, folder, datasets, with_scoring=with_scoring)
-    return datasets
-
-
-def saved_model(spark: SparkSession, datasets: str, settings: Settings) -> str:
-    """Fit one model on the saved train table and return where it is saved."""
-    path = new_folder(spark, "model")
-    fit_model(load_dataset(spark, datasets, TRAIN), PROBLEM, settings).save(spark, path)
-    return path
-
-
 def prepare_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The saved train, holdout and scoring tables, read back as one."""
     datasets = saved_datasets(spark, folder)
@@ -90,4 +76,4 @@ def top_features_sampled(spark: SparkSession, folder: str, settings: Settings =
 
 def _model_and_holdout(spark: SparkSession, folder: str, settings: Settings) -> tuple[FittedModel, DataFrame]:
     datasets = saved_datasets(spark, folder, with_scoring=False)
-    return load_model(spark, saved_model(spark, datasets, settings)), load_dataset(spark, datasets, HOLDOUT)
+    return FittedModel.load(spark, saved_model(spark, datasets, settings)), load_dataset(spark, datasets, HOLDOUT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.census.tables import KEY, TARGET, SourceTables
 from cohortcast.learning.regressors import Settings, Tree
-from cohortcast.queries.stages import saved_datasets, saved_model
+from cohortcast.queries.prerequisites import saved_datasets, saved_model
 from cohortcast.sources.export import read_predictions
 from cohortcast.sources.scratch import new_folder
 from cohortcast.sources.versioned import UpsertTable, VersionedTable

@@ -16,11 +16,18 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Fusing a stage over some 40 columns yields a method that the JVM compiles slowly or, above 8,000 bytes,
+# never. With this limit such a stage runs as separately compiled operators, several times faster.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
+
 SESSION_DEFAULTS = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing rather than sorting whenever the measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +39,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before any are coalesced."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -45,6 +65,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def local_row(spark: SparkSession, fields: Mapping[str, Any]) -> DataFrame:
+    """A table of one row, from values keyed by ``"name type"``."""
+    return local_frame(spark, [tuple(fields.values())], ", ".join(fields))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in memory or on disk while it is read repeatedly. Lost blocks are recomputed."""
@@ -53,7 +78,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
         return
     try:
-        yield frame.persist()
+        with default_settings(frame.sparkSession, WIDE_ROWS):
+            yield frame.persist()
     finally:
         frame.unpersist()
 

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import MissingInputError
+from cohortcast.session import WIDE_ROWS, default_settings
 from cohortcast.sources import files
 
 
 def save_table(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as Parquet in place of any earlier table at ``path``."""
-    frame.write.mode("overwrite").parquet(path)
+    with default_settings(frame.sparkSession, WIDE_ROWS):
+        frame.write.mode("overwrite").parquet(path)
 
 
-def load_table(spark: SparkSession, path: str, made_by: str = "the job that saves it") -> DataFrame:
+def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved table, refusing one whose write didn't finish."""
     if not files.is_committed(spark, path):
         state = "half written" if files.exists(spark, path) else "absent"
-        raise MissingInputError(f"The table {path} is {state}; run {made_by} first.")
+        raise MissingInputError(f"The table {path} is {state}; run the job that saves it first.")
     return spark.read.parquet(path)
 
 

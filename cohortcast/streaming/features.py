@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortcast.census.features import club_counts, person_features
 from cohortcast.census.tables import KEY, TARGET, UNIQUE_TABLES, Tables, require_keys
 from cohortcast.learning.model import FittedModel
+from cohortcast.session import default_settings
 from cohortcast.sources.export import write_predictions
 from cohortcast.sources.parquet import save_table
 from cohortcast.sources.versioned import UpsertTable
@@ -17,11 +18,13 @@ from cohortcast.streaming import runner
 def start_club_counts(memberships: DataFrame, table: UpsertTable, interval: str | None = None) -> StreamingQuery:
     """Upsert the running club count of every person whose memberships changed. No row is too late."""
     handle = runner.skipping_saved(table.upsert, table.latest)
-    with runner.state_on_disk(memberships.sparkSession):
+    with default_settings(memberships.sparkSession, runner.STATE_ON_DISK):
         return runner.start(club_counts(memberships), handle, table.folder, interval, output_mode="update")
 
 
-def start_feature_assembly(persons: DataFrame, tables: Tables, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_feature_assembly(
+    persons: DataFrame, tables: Tables, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the predictors of arriving persons to the table in ``folder``, given the standing ``tables``."""
     require_keys(tables, UNIQUE_TABLES)
 
@@ -44,7 +47,7 @@ def start_scoring(
     model = FittedModel.load(persons.sparkSession, model_path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(person_features(batch, tables, n_persons=batch.count()))
+        scored = model.score(person_features(batch, tables, model.used_predictors, n_persons=batch.count()))
         write_predictions(scored, KEY, TARGET, runner.batch_folder(export_path, batch_id))
 
     return runner.start(persons, append, export_path, interval)

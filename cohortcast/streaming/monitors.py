@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortcast.census.features import FEW_PERSONS, KEY_PREDICTORS, labeled_features, person_features
 from cohortcast.census.tables import CITY, KEY, Tables
+from cohortcast.learning.model import FittedModel
 from cohortcast.operators.histograms import bin_counts, value_ranges
 from cohortcast.operators.metrics import regression_metrics
 from cohortcast.operators.reshape import column_name, complete_rows
-from cohortcast.session import cached, local_frame, run_concurrently
+from cohortcast.session import cached, default_settings, local_frame, run_concurrently
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming import runner
 
@@ -27,6 +28,20 @@ def start_error_monitor(
     return runner.start(metrics, handle, table.folder, interval, output_mode="complete")
 
 
+def start_model_monitor(
+    labeled: DataFrame,
+    tables: Tables,
+    model_path: str,
+    table: VersionedTable,
+    by: Sequence[str] = ("activity_type",),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Score arriving labeled persons with a saved model and track its errors per value of the predictors ``by``."""
+    model = FittedModel.load(labeled.sparkSession, model_path)
+    features = person_features(labeled, tables, list(dict.fromkeys([*by, *model.used_predictors])))
+    return start_error_monitor(model.errors(features), by, table, interval)
+
+
 def start_drift_monitor(
     persons: DataFrame,
     tables: Tables,
@@ -81,7 +96,7 @@ def start_intake_checks(
         schema = "check_name string, n_rows bigint, n_found bigint, ok boolean"
         table.publish(local_frame(table.spark, report, schema), batch_id)
 
-    with runner.state_on_disk(persons.sparkSession):
+    with default_settings(persons.sparkSession, runner.STATE_ON_DISK):
         return runner.start(stream, runner.skipping_saved(add, table.latest), table.folder, interval)
 
 
