@@ -1,5 +1,6 @@
 """A small census full of awkward rows. All persons and all damaged text here are made up for the tests."""
 
+import csv
 import math
 import random
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 
 from cohortcast.census.tables import SCHEMAS
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_()}
+ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "double": "float64", "boolean": "bool"}
 
 AWKWARD_TEXT = [
     None, "", " ", "a", "A", "a ", "NA", "null", "007", "3414d", "7E012", "1=a", "#hash", "it's", "back\\slash\\",
@@ -32,6 +33,9 @@ CHOICES = {
     "retirement_pay": [None, math.nan],
 }
 
+# Model settings small enough for this census.
+TINY_MODELS = {"forest": {"n_trees": 2, "max_depth": 2}, "boosting": {"n_trees": 2, "max_depth": 1, "min_split": 10}}
+
 
 def odd_census(n_persons=120):
     """Rows by table, with hot and damaged codes, constant and empty predictors, strangers and shared persons."""
@@ -54,7 +58,7 @@ def odd_census(n_persons=120):
             for code, dep, kind in zip(CITIES, ["01", "02", "2A", None, "99", "5", "01"], [1, 10, 2, None, 2, 1, 6])
         ],
         "city_pop": [("01001", 90_000), ("01002", 0), ("2A004", None), ("5", 3_000), ("01999", 12)],
-        "departments": [("01", "84", "First", "East"), ("2A", "09", "Isle, south", "Isle"), ("5", "84", "Short", "East")],
+        "departments": [("01", "84", "First", "East"), ("2A", "09", "Isle, S", "Isle"), ("5", "84", "Short", "East")],
         "job_desc_map": [("3414d", "group_3", "family_1"), ("0012a", "group_0", "family_1")],
     }
     census["scoring_persons"].append(("newcomer", "01001", 140, "X", "new", "new", "new", "act.new", None))
@@ -76,3 +80,15 @@ def write_census(folder, census):
     for name, rows in census.items():
         write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
+
+
+def write_csv_file(path, header, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([header, *rows])
+
+
+def write_delivery(folder, census):
+    for name, rows in census.items():
+        write_csv_file(folder / f"{name}.csv", SCHEMAS[name], rows)
+    return str(folder)
