@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -17,8 +17,8 @@ from cohortcast.errors import TooManyCategoriesError
 from cohortcast.functions.literals import array_literal
 from cohortcast.functions.missing import as_category, as_number
 from cohortcast.learning.problem import Problem
-from cohortcast.operators.profiles import category_counts
-from cohortcast.operators.quantiles import summarise
+from cohortcast.operators.quantiles import summarise_pools
+from cohortcast.operators.reshape import long_categories
 from cohortcast.session import run_concurrently
 
 FEATURES = "features"
@@ -134,37 +134,39 @@ class FeatureEncoder(Estimator):
         self.problem, self.max_categories = problem, max_categories
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        # With all rows in fold 0, leaving out fold 1 leaves out nothing.
         rows = dataset.withColumn("_fold", F.lit(0))
-        return fit_fold_encoders(rows, self.problem, "_fold", [1], self.max_categories)[1]
+        return fit_encoders(rows, self.problem, "_fold", {"all": [0]}, self.max_categories)["all"]
 
 
-def fit_fold_encoders(
-    rows: DataFrame, problem: Problem, fold: str, left_out: Sequence[int], max_categories: int = MAX_CATEGORIES
-) -> dict[int, FeatureEncoderModel]:
-    """For each fold in ``left_out``, the encoder learned from the rows of all other folds, in shared scans."""
+def fit_encoders(
+    rows: DataFrame,
+    problem: Problem,
+    fold: str,
+    pools: Mapping[Hashable, Sequence[int]],
+    max_categories: int = MAX_CATEGORIES,
+) -> dict[Hashable, FeatureEncoderModel]:
+    """For each named pool of folds, the encoder learned from its rows alone. All come from the same scans."""
 
     def count_categories() -> list[Row]:
-        by_fold = category_counts(rows, problem.categorical, by=[fold]).where(F.col("category").isNotNull())
-        outside = [F.sum(F.when(F.col(fold) != excluded, F.col("n_rows"))) for excluded in left_out]
-        counts = by_fold.groupBy("feature", "category").agg(F.array(*outside).alias("n_rows"))
+        cells = long_categories(rows, problem.categorical, keep=[fold]).where(F.col("value").isNotNull())
+        per_pool = [F.count_if(F.col(fold).isin(*folds)) for folds in pools.values()]
+        counts = cells.groupBy("ordinal", "value").agg(F.array(*per_pool))
         tallies = counts.take(max_categories + 1)
         if len(tallies) > max_categories:
-            finest = counts.groupBy("feature").count().orderBy(F.desc("count")).first().feature
+            finest = problem.categorical[counts.groupBy("ordinal").count().orderBy(F.desc("count")).first().ordinal]
             raise TooManyCategoriesError(f"A model can't hold over {max_categories} categories; roll up {finest}.")
         return tallies
 
-    fits = rows.withColumn("_left_out", F.explode(F.lit(list(left_out)))).where(F.col("_left_out") != F.col(fold))
     summaries, tallies = run_concurrently(
-        rows.sparkSession, lambda: summarise(fits, problem.numeric, by=["_left_out"]), count_categories
+        rows.sparkSession, lambda: summarise_pools(rows, problem.numeric, fold, pools), count_categories
     )
 
-    def encoder(index: int, excluded: int) -> FeatureEncoderModel:
+    def encoder(index: int, pool: Hashable) -> FeatureEncoderModel:
         counts = {name: {} for name in problem.categorical}
-        for feature, category, n_rows in tallies:
+        for ordinal, category, n_rows in tallies:
             if n_rows[index]:
-                counts[feature][category] = n_rows[index]
-        medians = {name: summaries[excluded, name].median for name in problem.numeric}
+                counts[problem.categorical[ordinal]][category] = n_rows[index]
+        medians = {name: summary.median for name, summary in summaries[pool].items()}
         return FeatureEncoderModel.from_statistics(medians, counts, problem.one_hot)
 
-    return {excluded: encoder(index, excluded) for index, excluded in enumerate(left_out)}
+    return {pool: encoder(index, pool) for index, pool in enumerate(pools)}

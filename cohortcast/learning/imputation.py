@@ -16,8 +16,7 @@ from cohortcast.session import local_frame, run_concurrently
 
 def fit_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column; None for one without values."""
-    summaries = summarise(train, columns)
-    return {name: summaries[(name,)].median for name in columns}
+    return {name: summary.median for name, summary in summarise(train, columns).items()}
 
 
 def fit_modes(train: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
@@ -39,11 +38,10 @@ def fill_categories(frame: DataFrame, fills: Mapping[str, str | None]) -> DataFr
 def fill_value_report(train: DataFrame, problem: Problem) -> DataFrame:
     """Per predictor: its role, how many rows lack it and the value that would fill them."""
     spark = train.sparkSession
-    summaries, categories = run_concurrently(
+    numbers, categories = run_concurrently(
         spark, lambda: summarise(train, problem.numeric), modes(category_counts(train, problem.categorical)).collect
     )
     n_rows = categories[0].n_total if categories else train.count()
-    numbers = {name: summaries[(name,)] for name in problem.numeric}
     found = {row.feature: (row.n_missing, None, row.category) for row in categories}
     rows = [(name, "numeric", n_rows - summary.n_values, summary.median, None) for name, summary in numbers.items()]
     rows += [(name, "categorical", *found.get(name, (0, None, None))) for name in problem.categorical]

@@ -66,10 +66,12 @@ class TrainingSet:
         return FittedModel(self.encoder, trees, self.problem, settings, self.n_rows)
 
     def partitions(self, concurrent_fits: int = 1) -> int:
-        """Whole waves of tasks over a fit's share of the cores, within the bounds on rows per task."""
-        cores = math.ceil(self.spark.sparkContext.defaultParallelism / concurrent_fits)
-        waves = math.ceil(self.n_rows / (cores * _MOST_ROWS_PER_TASK))
-        return min(waves * cores, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
+        """One task per core of a fit's share; for more rows than that can take, whole waves over all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        share = math.ceil(cores / concurrent_fits)
+        if self.n_rows <= share * _MOST_ROWS_PER_TASK:
+            return min(share, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
+        return cores * math.ceil(self.n_rows / (cores * _MOST_ROWS_PER_TASK))
 
     def rows_for(self, concurrent_fits: int) -> DataFrame:
         """The rows as laid out for that many fits at a time."""

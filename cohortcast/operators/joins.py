@@ -96,8 +96,8 @@ def _join_salted(left: DataFrame, lookup: DataFrame, left_on: str) -> DataFrame:
     codes = left.select(code.alias("code")).dropna()
     # The codes of a stream aren't known in advance, but the size of its batches bounds their skew.
     frequent = [] if left.isStreaming else codes.freqItems(["code"], HOT_SHARE).first()[0]
-    # Hashing the row's values gives a retried task the salts that its first attempt had.
-    scattered = F.pmod(F.hash(*map(named, left.columns)), F.lit(salts))
+    # Salting by input partition separates even identical rows, and a retried task repeats its salts.
+    scattered = F.spark_partition_id() % salts
     salted = left.withColumn(_SALT, F.when(code.isNull() | code.isin(frequent), scattered).otherwise(0))
     last_salt = F.when(F.col(_CODE).isin(frequent), salts - 1).otherwise(0)
     copies = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

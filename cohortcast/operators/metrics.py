@@ -51,7 +51,7 @@ def metrics_by_segment(errors: DataFrame, columns: Sequence[str]) -> DataFrame:
 def residual_summary(errors: DataFrame, interval: tuple[float, float] = CENTRAL_95) -> DataFrame:
     """One row with the bias, spread and exact quantiles of the errors and the size of their absolute values."""
     summaries = summarise(errors, ["error", "abs_error"], [0.5, *interval])
-    signed, absolute = summaries[("error",)], summaries[("abs_error",)]
+    signed, absolute = summaries["error"], summaries["abs_error"]
     measures = {
         "mean_error": signed.mean,
         "std_error": signed.std,
@@ -67,7 +67,7 @@ def residual_summary(errors: DataFrame, interval: tuple[float, float] = CENTRAL_
 
 def error_interval(errors: DataFrame, interval: tuple[float, float] = CENTRAL_95) -> DataFrame:
     """The exact, linearly interpolated quantiles that enclose the central share of the signed errors."""
-    signed = summarise(errors, ["error"], interval)[("error",)]
+    signed = summarise(errors, ["error"], interval)["error"]
     row = (signed.n_values, *map(signed.quantiles.get, interval))
     return local_frame(errors.sparkSession, [row], "n_rows bigint, error_low double, error_high double")
 

@@ -1,35 +1,41 @@
 """Moments and quantiles of numeric columns, exact at any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. Here a sketch first brackets
-the wanted rank between two values, and is repeated inside the bracket while too many values lie there.
-A last pass counts the values outside the bracket and sorts only those within. Two scans suffice up to
-some hundred million values, every further scan gains a factor of about 200, and no scan shuffles rows.
+Spark's ``percentile`` gathers every distinct value of a group in one task. Here a first scan only counts
+values in narrow logarithmic buckets, which shows the bucket that holds each wanted rank. While such a
+bucket is too full, another scan cuts it into a thousand finer ones. A last scan sorts what is left in it.
+Two scans suffice for tens of millions of values and four for a trillion, and none of them shuffles rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortcast.functions.literals import array_literal
+from cohortcast.errors import DataCheckError
 from cohortcast.operators.reshape import column_name, complete_rows, long_numbers
 from cohortcast.session import local_frame
 
-# The sketch's rank error is 1 / SKETCH_ACCURACY; it is read at _RUNGS + 1 evenly spaced ranks.
+# The rank error of approximate quantiles is 1 / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 10_000
-_RUNGS = 1_000
+# The most values that one task is given to sort.
 MAX_SORTED_VALUES = 1_000_000
+# The range of doubles bounds the buckets of a column; real columns fill a few hundred.
+_BUCKETS_PER_DOUBLING = 32
+_SUBDIVISIONS = 1_024
 
 
 @dataclass(frozen=True)
 class Summary:
-    """The non-missing values of one column in one group. ``std`` is the population form."""
+    """The non-missing values of one column. ``std`` is the population form.
+
+    Quantile p lies at position p(n-1) of the ascending values and is interpolated linearly.
+    """
 
     n_values: int = 0
     mean: float | None = None
@@ -42,114 +48,81 @@ class Summary:
         return self.quantiles.get(0.5)
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """Values that enclose a quantile's ``position``, with at most ``n_inside`` values strictly between."""
+class _Tally(NamedTuple):
+    """The values of one group and column that share a ``bucket``."""
+
+    bucket: float
+    low: float
+    high: float
+    size: int
+    mean: float
+    variance: float
+
 
-    group: tuple
+class _Rank(NamedTuple):
+    """A wanted value: the one at ``place``, from 0, among a column's ascending values in some groups."""
+
+    groups: tuple
     column: str
-    probability: float
-    position: float
-    low: float = -math.inf
-    high: float = math.inf
-    n_inside: int = 0
-
-    def narrowed(self, ladder: Sequence[float] | None, n_up_to_low: int, n_inside: int) -> _Bracket:
-        """Tighten the bracket from a ladder of the values inside it, one rung wider than needed."""
-        if not n_inside:
-            return replace(self, n_inside=0)
-        first = (math.floor(self.position) - n_up_to_low) * _RUNGS // n_inside - 1
-        last = (math.ceil(self.position) + 1 - n_up_to_low) * _RUNGS // n_inside + 2
-        low = self.low if first < 0 else ladder[min(first, _RUNGS)]
-        high = self.high if last > _RUNGS else ladder[max(last, 0)]
-        return replace(self, low=low, high=high, n_inside=(last - first + 1) * n_inside // _RUNGS if low < high else 0)
+    place: int
+
+
+class _Bucket(NamedTuple):
+    """Where a rank lies: after ``offset`` of the ``size`` values from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    size: int
+    offset: int
 
 
 def summarise(
     frame: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = (0.5,),
-    by: Sequence[str] = (),
     max_sorted: int = MAX_SORTED_VALUES,
-) -> dict[tuple, Summary]:
-    """Summarise each column within each of the few non-null groups of ``by``, such as cohorts or folds.
+) -> dict[str, Summary]:
+    """Summarise each column. ``frame`` is scanned more than once, so cache it if it is costly."""
+    whole = frame.withColumn("_group", F.lit(0))
+    return summarise_pools(whole, columns, "_group", {"all": [0]}, probabilities, max_sorted)["all"]
 
-    The result is keyed by ``(*group, column)``; a key without values gives an empty summary. Quantile p
-    lies at position p(n-1) of the ascending values and is interpolated linearly. ``frame`` is scanned
-    more than once, so cache it if it is costly.
-    """
-    value = F.col("value")
-    grouped = long_numbers(frame, columns, by).groupBy(*by, "ordinal")
-    moments = grouped.agg(F.count("*"), F.avg(value), F.stddev_pop(value), F.max(value), _ladder(value))
-    summaries: dict[tuple, Summary] = defaultdict(Summary)
-    brackets = []
-    for *group, ordinal, n_values, mean, std, maximum, ladder in moments.collect():
-        summaries[(*group, columns[ordinal])] = Summary(n_values, mean, std, maximum)
-        for probability in probabilities:
-            whole = _Bracket(tuple(group), columns[ordinal], probability, probability * (n_values - 1))
-            brackets.append(whole.narrowed(ladder, 0, n_values))
-
-    while crowded := [bracket for bracket in brackets if bracket.n_inside > max_sorted]:
-        brackets = [bracket for bracket in brackets if bracket not in crowded] + _narrow(frame, by, crowded)
-    # Where one value fills the whole bracket, as in flags and small counts, no further scan is needed.
-    found = _resolve(frame, by, [bracket for bracket in brackets if bracket.low < bracket.high])
-    for bracket in brackets:
-        summaries[(*bracket.group, bracket.column)].quantiles[bracket.probability] = found.get(bracket, bracket.low)
-    return summaries
-
-
-def _ladder(value: Column) -> Column:
-    ranks = array_literal([rung / _RUNGS for rung in range(_RUNGS + 1)], "double")
-    return F.percentile_approx(value, ranks, SKETCH_ACCURACY)
-
-
-def _bracketed_values(frame: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> DataFrame:
-    """Every value of the brackets' series, once with each ``bracket`` number and its ``low`` and ``high``."""
-    columns = list(dict.fromkeys(bracket.column for bracket in brackets))
-    values, keys = long_numbers(frame, columns, by), [*by, "ordinal"]
-    schema = StructType([values.schema[key] for key in keys])
-    schema = schema.add("bracket", "integer").add("low", "double").add("high", "double")
-    rows = [
-        (*bracket.group, columns.index(bracket.column), number, bracket.low, bracket.high)
-        for number, bracket in enumerate(brackets)
-    ]
-    return values.join(F.broadcast(local_frame(frame.sparkSession, rows, schema)), keys)
-
-
-def _narrow(frame: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> list[_Bracket]:
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = F.when((value > low) & (value < high), value)
-    grouped = _bracketed_values(frame, by, brackets).groupBy("bracket")
-    measured = sorted(grouped.agg(_ladder(inside), F.count_if(value <= low), F.count(inside)).collect())
-    return [brackets[number].narrowed(*measures) for number, *measures in measured]
-
-
-def _resolve(frame: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> dict[_Bracket, float]:
-    """The exact quantile in each bracket. All values on one side of it collapse into a single count."""
-    if not brackets:
-        return {}
-    value, count, bracket = F.col("value"), F.col("count"), F.col("bracket")
-    collapsed = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf).otherwise(value)
-    tallies = _bracketed_values(frame, by, brackets).groupBy(bracket, collapsed.alias("value")).count()
-    ranked = tallies.withColumns(
-        {
-            "end": F.sum(count).over(Window.partitionBy(bracket).orderBy(value)),
-            "position": array_literal([each.position for each in brackets], "double")[bracket],
-        }
-    )
-    beside_position = (F.col("end") > F.floor("position")) & (F.col("end") - count <= F.ceil("position"))
-    neighbours = defaultdict(list)
-    for number, neighbour in ranked.where(beside_position).select(bracket, value).collect():
-        neighbours[number].append(neighbour)
-    return {each: _interpolate(each, neighbours[number]) for number, each in enumerate(brackets)}
 
+def summarise_pools(
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: str,
+    pools: Mapping[Hashable, Collection],
+    probabilities: Sequence[float] = (0.5,),
+    max_sorted: int = MAX_SORTED_VALUES,
+) -> dict[Hashable, dict[str, Summary]]:
+    """Summarise each column for each named pool of values of ``by``, all in the same scans.
 
-def _interpolate(bracket: _Bracket, neighbours: Sequence[float]) -> float:
-    if not neighbours or not all(bracket.low <= neighbour <= bracket.high for neighbour in neighbours):
-        raise RuntimeError("The values changed between two scans; save the table before summarising it.")
-    below, above = min(neighbours), max(neighbours)
-    weight = bracket.position % 1
-    return below if below == above else below * (1 - weight) + above * weight
+    Pools may overlap, as the training parts of a cross-validation do.
+    """
+    pooled = frame.where(F.col(by).isin({group for groups in pools.values() for group in groups}))
+    counted = _tally(long_numbers(pooled, columns, keep=[by]), [by, "ordinal"], _logarithmic_bucket(F.col("value")))
+    tallies = {
+        (tuple(groups), column): [row for group in groups for row in counted[group, ordinal]]
+        for groups in pools.values()
+        for ordinal, column in enumerate(columns)
+    }
+    buckets = {
+        _Rank(*series, index): _locate(rows, index)
+        for series, rows in tallies.items()
+        for position in _positions(rows, probabilities).values()
+        for index in (math.floor(position), math.ceil(position))
+    }
+    value_at = _select(frame, by, buckets, max_sorted)
+
+    def summary(*series: tuple | str) -> Summary:
+        rows, quantiles = tallies[series], {}
+        for probability, position in _positions(rows, probabilities).items():
+            below, above = (value_at[_Rank(*series, index)] for index in (math.floor(position), math.ceil(position)))
+            weight = position % 1
+            quantiles[probability] = below if below == above else below * (1 - weight) + above * weight
+        return Summary(*_moments(rows), quantiles) if rows else Summary()
+
+    return {name: {column: summary(tuple(groups), column) for column in columns} for name, groups in pools.items()}
 
 
 def approximate_quantiles(
@@ -162,3 +135,84 @@ def approximate_quantiles(
     measured = sketched.select(column_name(columns).alias("feature"), "n_values", "quantiles")
     declared = local_frame(frame.sparkSession, [(name,) for name in columns], "feature string")
     return complete_rows(declared, measured, zero=["n_values"])
+
+
+def _tally(values: DataFrame, keys: Sequence[str], bucket: Column) -> dict[tuple, list[_Tally]]:
+    measures = [F.min("value"), F.max("value"), F.count("*"), F.avg("value"), F.var_pop("value")]
+    tallies = defaultdict(list)
+    for row in values.groupBy(*keys, bucket).agg(*measures).collect():
+        tallies[row[: len(keys)]].append(_Tally(*row[len(keys) :]))
+    return tallies
+
+
+def _logarithmic_bucket(value: Column) -> Column:
+    # The shift makes the logarithm of every double positive, so that the two signs get separate buckets.
+    magnitude = F.rint((F.log2(F.abs(value)) + 2_000) * _BUCKETS_PER_DOUBLING)
+    return F.when(value != 0, F.signum(value) * magnitude).otherwise(0.0)
+
+
+def _positions(rows: Sequence[_Tally], probabilities: Iterable[float]) -> dict[float, float]:
+    last = sum(row.size for row in rows) - 1
+    return {probability: probability * last for probability in probabilities if rows}
+
+
+def _moments(rows: Sequence[_Tally]) -> tuple[int, float, float, float]:
+    n_values = sum(row.size for row in rows)
+    mean = math.fsum(row.size * row.mean for row in rows) / n_values
+    squares = math.fsum(row.size * (row.variance + (row.mean - mean) * (row.mean - mean)) for row in rows)
+    return n_values, mean, math.sqrt(squares / n_values), max(row.high for row in rows)
+
+
+def _locate(rows: Iterable[_Tally], offset: int) -> _Bucket:
+    """The bucket with the value that ``offset`` others precede. Rows with the same ``bucket`` are one."""
+    merged = {}
+    for row in rows:
+        low, high, size = merged.get(row.bucket, (row.low, row.high, 0))
+        merged[row.bucket] = min(low, row.low), max(high, row.high), size + row.size
+    for low, high, size in sorted(merged.values()):
+        if offset < size:
+            return _Bucket(low, high, size, offset)
+        offset -= size
+    raise DataCheckError("The values changed between two scans; save the table before summarising it.")
+
+
+def _select(frame: DataFrame, by: str, buckets: dict[_Rank, _Bucket], max_sorted: int) -> dict[_Rank, float]:
+    """The value of every rank. One whose bucket holds a single value, however often, needs no further scan."""
+
+    def unsettled(larger_than: int) -> dict[_Rank, _Bucket]:
+        return {rank: each for rank, each in buckets.items() if each.low < each.high and each.size > larger_than}
+
+    while crowded := unsettled(max_sorted):
+        buckets = buckets | _subdivide(frame, by, crowded)
+    values = {rank: bucket.low for rank, bucket in buckets.items() if bucket.low == bucket.high}
+    if remaining := unsettled(0):
+        values |= _sort_within(frame, by, remaining)
+    return values
+
+
+def _values_within(frame: DataFrame, by: str, buckets: Mapping[_Rank, _Bucket]) -> DataFrame:
+    """The values in each rank's bucket, with the rank's ``number`` and the bucket's fields."""
+    columns = list(dict.fromkeys(rank.column for rank in buckets))
+    rows = [
+        (group, columns.index(rank.column), number, bucket.low, bucket.high, bucket.offset)
+        for number, (rank, bucket) in enumerate(buckets.items())
+        for group in rank.groups
+    ]
+    group_type = frame.schema[by].dataType.simpleString()
+    schema = f"{by} {group_type}, ordinal int, number int, low double, high double, offset bigint"
+    bounds = F.broadcast(local_frame(frame.sparkSession, rows, schema))
+    return long_numbers(frame, columns, keep=[by]).join(bounds, [by, "ordinal"]).where("value BETWEEN low AND high")
+
+
+def _subdivide(frame: DataFrame, by: str, buckets: Mapping[_Rank, _Bucket]) -> dict[_Rank, _Bucket]:
+    finer = F.expr(f"floor((value - low) / (high - low) * {_SUBDIVISIONS})")
+    counted = _tally(_values_within(frame, by, buckets), ["number"], finer)
+    return {rank: _locate(counted[(number,)], bucket.offset) for number, (rank, bucket) in enumerate(buckets.items())}
+
+
+def _sort_within(frame: DataFrame, by: str, buckets: Mapping[_Rank, _Bucket]) -> dict[_Rank, float]:
+    tallies = _values_within(frame, by, buckets).groupBy("number", "offset", "value").count()
+    running = tallies.withColumn("up_to", F.sum("count").over(Window.partitionBy("number").orderBy("value")))
+    found = running.where("offset BETWEEN up_to - count AND up_to - 1").select("number", "value")
+    ranks = list(buckets)
+    return {ranks[number]: value for number, value in found.collect()}

@@ -51,7 +51,7 @@ def test_only_colliding_columns_take_the_suffix(table):
 
 @pytest.mark.parametrize("hot", ["'7'", "'unknown'", "NULL"])
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_code(spark, hot):
-    left = spark.range(30_000).selectExpr("id", f"IF(id % 3 = 0, {hot}, string(id % 5000)) AS code")
+    left = spark.range(0, 30_000, 1, 16).selectExpr("id", f"IF(id % 3 = 0, {hot}, string(id % 5000)) AS code")
     lookup = spark.range(4_000).selectExpr("string(id) AS code", "id * 2 AS v")
     with default_settings(spark, NO_AUTOMATIC_BROADCAST):
         salted = joins.join_many_to_one(left, lookup, "code", broadcast_bytes=1_000)

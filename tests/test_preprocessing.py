@@ -10,7 +10,7 @@ from cohortcast.census.features import PROBLEM, labeled_features, person_feature
 from cohortcast.census.tables import KEY, TARGET, SourceTables
 from cohortcast.errors import TooManyCategoriesError
 from cohortcast.learning import design, imputation
-from cohortcast.learning.encoding import FeatureEncoder, fit_fold_encoders
+from cohortcast.learning.encoding import FeatureEncoder, fit_encoders
 from cohortcast.learning.problem import Problem, project_features
 from cohortcast.queries import preprocessing_sql
 from tests.comparing import assert_matches_sql, assert_rows
@@ -77,7 +77,7 @@ def test_predictors_left_out_are_not_read(train, problem, new_rows):
 
 def test_each_fold_encoder_equals_one_fitted_without_that_fold(spark, odd_folder):
     rows = labeled_features(SourceTables(spark, odd_folder)).withColumn("fold", F.pmod(F.hash(KEY), F.lit(3)))
-    encoders = fit_fold_encoders(rows, PROBLEM, "fold", range(3))
+    encoders = fit_encoders(rows, PROBLEM, "fold", {0: [1, 2], 1: [0, 2], 2: [0, 1]})
     for fold, encoder in encoders.items():
         assert encoder.to_record() == FeatureEncoder(PROBLEM).fit(rows.where(F.col("fold") != fold)).to_record()
     assert encoders[0].to_record() != encoders[1].to_record()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortcast.census.features import PROBLEM
-from cohortcast.operators.quantiles import Summary, approximate_quantiles, summarise
+from cohortcast.operators.quantiles import Summary, approximate_quantiles, summarise, summarise_pools
 from cohortcast.queries import assembly_sql, preprocessing
 from cohortcast.session import local_frame
 from tests.comparing import assert_rows, run_sql
@@ -18,6 +18,8 @@ SHAPES = {
     "hot_value": "IF(id % 3 = 0, 0, sin(id))",
     "two_values": "id % 2",
     "edge_of_a_heap": "IF(id < 100000, 0, id)",
+    "close_together": "1e9 + id % 977",
+    "tiny": "(id % 101 - 50) * 5e-324",
     "constant": "7",
     "gappy": "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE -id END",
 }
@@ -37,26 +39,27 @@ def test_summaries_of_large_columns_equal_numpy(spark, max_sorted):
     frame = spark.range(0, 200_000, 1, 13).selectExpr(*[f"double({shape}) AS {name}" for name, shape in SHAPES.items()])
     summaries, values = summarise(frame, list(SHAPES), PROBABILITIES, max_sorted=max_sorted), frame.toArrow()
     for name in SHAPES:
-        assert_like_numpy(summaries[(name,)], values[name].to_pylist())
+        assert_like_numpy(summaries[name], values[name].to_pylist())
 
 
-numbers = st.floats(-1e6, 1e6) | st.sampled_from([0.0, -0.0, 1.0])
+NUMBERS = st.floats(-1e6, 1e6) | st.sampled_from([0.0, -0.0, 1.0])
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(numbers, min_size=1, max_size=30), min_size=5, max_size=20))
-def test_summaries_of_small_groups_equal_numpy(spark, groups):
+@given(st.lists(st.lists(NUMBERS, min_size=1, max_size=30), min_size=5, max_size=20))
+def test_summaries_of_small_pools_equal_numpy(spark, groups):
     rows = [(number, value) for number, values in enumerate(groups) for value in values]
-    summaries = summarise(local_frame(spark, rows, "g int, x double"), ["x"], PROBABILITIES, by=["g"])
-    for number, values in enumerate(groups):
-        assert_like_numpy(summaries[number, "x"], values)
+    pools = {number: [number] for number in range(len(groups))} | {"first": [0, 1, 2], "overlapping": [2, 3, 4]}
+    summaries = summarise_pools(local_frame(spark, rows, "g int, x double"), ["x"], "g", pools, PROBABILITIES)
+    for name, numbers in pools.items():
+        assert_like_numpy(summaries[name]["x"], [value for number in numbers for value in groups[number]])
 
 
 def test_an_even_count_has_the_mean_of_the_middle_two_and_no_values_have_nothing(spark):
     frame = spark.createDataFrame([(1, None), (2, None), (3, None), (4, None), (None, None)], "x long, empty double")
     summaries = summarise(frame, ["x", "empty"])
-    assert summaries[("x",)].median == 2.5
-    assert summaries[("empty",)] == Summary()
+    assert summaries["x"].median == 2.5
+    assert summaries["empty"] == Summary()
     assert_rows(approximate_quantiles(frame, ["x", "empty"], [0.5]), [("x", 4, [2.0]), ("empty", 0, None)])
 
 
