@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.census.features import FLAGS, predictors_from
 from cohortcast.census.tables import KEY, Tables
+from cohortcast.operators.columns import presence_flags
 
 WORKING, RETIRED = "act.work", "act.retired"
 SALARIED_PREFIX, SELF_EMPLOYED_PREFIX = "sal_", "self_"
@@ -42,24 +44,37 @@ def find_conflicts(persons: DataFrame, tables: Tables) -> DataFrame:
     return records.select(*persons.columns, F.explode(broken).alias("conflict")).where(F.col("conflict").isNotNull())
 
 
-def resolve_conflicts(persons: DataFrame, tables: Tables) -> DataFrame:
-    """Add the corrected ``emp_type`` and ``type_of_contract``, ``keeps_job`` and whether anything was ``corrected``."""
-    emp_type, contract, has_job = F.col("emp_type"), F.col("type_of_contract"), F.col("job_record").isNotNull()
+def _corrections() -> tuple[Column, Column, Column]:
+    """Whether a job record may stay, and the ``emp_type`` and ``type_of_contract`` to trust."""
+    emp_type, contract = F.col("emp_type"), F.col("type_of_contract")
     not_working = (F.col("activity_type") != WORKING).eqNullSafe(True)
-    self_employed = emp_type.startswith(SELF_EMPLOYED_PREFIX).eqNullSafe(True)
-    keeps_job = has_job & ~not_working & ~self_employed
-    trusted_type = F.when(~not_working, emp_type)
+    job_may_stay = ~not_working & ~emp_type.startswith(SELF_EMPLOYED_PREFIX).eqNullSafe(True)
     trusted_contract = (
-        F.when(~keeps_job | contract.isNull(), None)
+        F.when(~job_may_stay | contract.isNull(), None)
         .when(emp_type == PERMANENT_TYPE, PERMANENT_CONTRACT)
         .when(emp_type.startswith(SALARIED_PREFIX) & (contract == PERMANENT_CONTRACT), None)
         .otherwise(contract)
     )
-    unchanged = emp_type.eqNullSafe(trusted_type) & contract.eqNullSafe(trusted_contract) & (keeps_job == has_job)
+    return job_may_stay, F.when(~not_working, emp_type), trusted_contract
+
+
+def resolve_conflicts(persons: DataFrame, tables: Tables) -> DataFrame:
+    """Add the trusted ``emp_type`` and ``type_of_contract``, ``keeps_job`` and whether anything was ``corrected``."""
+    job_may_stay, emp_type, contract = _corrections()
+    has_job = F.col("job_record").isNotNull()
+    same_values = emp_type.eqNullSafe(F.col("emp_type")) & contract.eqNullSafe(F.col("type_of_contract"))
     return _with_employment(persons, tables).select(
         *persons.columns,
-        trusted_type.alias("emp_type"),
-        trusted_contract.alias("type_of_contract"),
-        keeps_job.alias("keeps_job"),
-        (~unchanged).alias("corrected"),
+        emp_type.alias("emp_type"),
+        contract.alias("type_of_contract"),
+        (has_job & job_may_stay).alias("keeps_job"),
+        (~same_values | (has_job & ~job_may_stay)).alias("corrected"),
     )
+
+
+def reconcile_features(features: DataFrame) -> DataFrame:
+    """Apply the corrections to assembled rows, as if a discarded job had never been recorded."""
+    job_may_stay, emp_type, contract = _corrections()
+    job = {name: F.when(job_may_stay, F.col(name)) for name in predictors_from("current_jobs") if name not in FLAGS}
+    corrected = features.withColumns({**job, "emp_type": emp_type, "type_of_contract": contract})
+    return presence_flags(corrected, {flag: FLAGS[flag] for flag in ("has_job", "has_employee_job")})

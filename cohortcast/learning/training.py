@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import DataCheckError
+from cohortcast.functions.names import quoted
 from cohortcast.learning.encoding import FEATURES, FeatureEncoder, FeatureEncoderModel
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.problem import Problem, project_features
@@ -26,6 +27,7 @@ _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 100_000
 
 
+@dataclass(frozen=True)
 class TrainingSet:
     """Training rows, partitioned and sorted by key alone.
 
@@ -33,9 +35,10 @@ class TrainingSet:
     file layout, and gives a partition that is recomputed after an executor loss the same draws again.
     """
 
-    def __init__(self, train: DataFrame, problem: Problem, seed: int, n_rows: int):
-        self.spark, self.problem, self.seed, self.n_rows = train.sparkSession, problem, seed, n_rows
-        self.rows = self._laid_out(project_features(train, problem), self.partitions())
+    rows: DataFrame
+    n_rows: int
+    problem: Problem
+    seed: int
 
     @classmethod
     @contextmanager
@@ -48,43 +51,60 @@ class TrainingSet:
             raise DataCheckError("There are no training rows.")
         # Long fits checkpoint their running state, but only if the session has a folder for it.
         shared_folder(train.sparkSession)
-        training = cls(train, problem, seed, n_rows)
-        with cached(training.rows) as rows:
+        n_partitions = _partitions(train.sparkSession, n_rows, concurrent_fits=1)
+        with cached(_laid_out(project_features(train, problem), problem.key, n_partitions)) as rows:
             n_labeled = drop_missing(rows, problem.label).count()
             require_checks([Check(f"training rows with a {problem.label}", n_labeled, n_rows)])
-            yield training
+            yield cls(rows, n_rows, problem, seed)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
 
     @cached_property
     def encoder(self) -> FeatureEncoderModel:
         """Fill values and categories learned from all rows."""
         return FeatureEncoder(self.problem).fit(self.rows)
 
+    def with_category_sets(self) -> TrainingSet:
+        """The same rows, for trees that split on sets of categories instead of one-hot slots."""
+        return replace(self, problem=replace(self.problem, one_hot=False))
+
     def fit(self, settings: Settings) -> FittedModel:
         """Fit a model on all rows."""
         with cached(self.encoder.transform(self.rows).select(FEATURES, self.problem.label)) as vectors:
             trees = settings.fit(vectors, self.problem.label, self.seed)
         return FittedModel(self.encoder, trees, self.problem, settings, self.n_rows)
 
-    def partitions(self, concurrent_fits: int = 1) -> int:
-        """One task per core of a fit's share; for more rows than that can take, whole waves over all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        share = math.ceil(cores / concurrent_fits)
-        if self.n_rows <= share * _MOST_ROWS_PER_TASK:
-            return min(share, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
-        return cores * math.ceil(self.n_rows / (cores * _MOST_ROWS_PER_TASK))
+    def shared_between(self, n_fits: int) -> tuple[DataFrame, int]:
+        """The rows as laid out for ``n_fits`` fits that share the cluster, and how many to run at a time.
 
-    def rows_for(self, concurrent_fits: int) -> DataFrame:
-        """The rows as laid out for that many fits at a time."""
-        n_partitions = self.partitions(concurrent_fits)
-        return self.rows if n_partitions == self.partitions() else self._laid_out(self.rows, n_partitions)
+        Small fits get few partitions each and overlap, which fills the gaps between their short jobs.
+        Large ones run singly, because each holds its own binned copy of the rows.
+        """
+        alone, shared = (_partitions(self.spark, self.n_rows, fits) for fits in (1, n_fits))
+        rows = self.rows if shared == alone else _laid_out(self.rows, self.problem.key, shared)
+        return rows, self.spark.sparkContext.defaultParallelism // shared + 1
 
     def fingerprint(self) -> str:
-        """A name for these rows and this seed, so that results on other data are never taken for theirs."""
-        checksum = self.rows.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0]
-        return f"{self.n_rows}-rows-{checksum}-seed-{self.seed}"
+        """A name for these rows, their encoding and the seed, so that other results are never taken for theirs."""
+        # The hash skips nulls, so their places are hashed too.
+        cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, self.rows.columns))
+        checksum = self.rows.selectExpr(f"hex(bit_xor(xxhash64({cells})))").first()[0]
+        return f"{self.n_rows}-rows-{checksum}-{'one-hot' if self.problem.one_hot else 'sets'}-seed-{self.seed}"
+
+
+def _partitions(spark: SparkSession, n_rows: int, concurrent_fits: int) -> int:
+    """One task per core of a fit's share; for more rows than that can take, whole waves over all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    share = math.ceil(cores / concurrent_fits)
+    if n_rows <= share * _MOST_ROWS_PER_TASK:
+        return min(share, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+    return cores * math.ceil(n_rows / (cores * _MOST_ROWS_PER_TASK))
+
 
-    def _laid_out(self, rows: DataFrame, n_partitions: int) -> DataFrame:
-        return rows.repartition(n_partitions, self.problem.key).sortWithinPartitions(self.problem.key)
+def _laid_out(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
+    return rows.repartition(n_partitions, key).sortWithinPartitions(key)
 
 
 def fit_model(train: DataFrame, problem: Problem, settings: Settings, seed: int = SEED) -> FittedModel:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.census import features
+from cohortcast.census import conflicts, features
 from cohortcast.census.tables import (
     CITY,
     GEOGRAPHY_TABLES,
@@ -28,6 +28,11 @@ def assemble_labeled_features(spark: SparkSession, folder: str) -> DataFrame:
     return _checked(features.labeled_features(tables), tables, UNIQUE_TABLES)
 
 
+def assemble_reconciled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The labeled feature table with contradictory employment data overruled by the more reliable source."""
+    return conflicts.reconcile_features(assemble_labeled_features(spark, folder))
+
+
 def join_current_and_retired_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Every labeled person's current and last job side by side; shared names end in ``_retired``."""
     tables = SourceTables(spark, folder)

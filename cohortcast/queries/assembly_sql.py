@@ -88,3 +88,23 @@ SELECT cohort, primary_key, has_job, has_employee_job, is_retired, has_retired_e
     has_sport_membership, n_sport_clubs
 FROM ({COHORT_FEATURES})
 """
+
+_PLAIN_JOB_VALUES = [name for name in _JOB_CODES if name != "type_of_contract"]
+_PLAIN_JOB_VALUES += ["working_hours", "remuneration", "job_desc_n2"]
+
+RECONCILED_FEATURES = f"""
+SELECT * EXCLUDE (idle, discarded) REPLACE (
+    if(idle, NULL, f.emp_type) AS emp_type,
+    if(idle, 0, has_job) AS has_job,
+    if(discarded, 0, has_employee_job) AS has_employee_job,
+    CASE WHEN discarded OR type_of_contract IS NULL THEN NULL
+        WHEN f.emp_type = 'sal_perm' THEN 'PERM'
+        WHEN starts_with(f.emp_type, 'sal_') THEN nullif(type_of_contract, 'PERM')
+        ELSE type_of_contract END AS type_of_contract,
+    {", ".join(f"if(discarded, NULL, {name}) AS {name}" for name in _PLAIN_JOB_VALUES)}
+)
+FROM (
+    SELECT *, activity_type <> 'act.work' AS idle, idle OR starts_with(emp_type, 'self_') AS discarded
+    FROM ({LABELED_FEATURES})
+) f
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.census.features import PROBLEM, labeled_features, person_features
 from cohortcast.census.tables import SourceTables
-from cohortcast.learning import design, imputation
+from cohortcast.learning import design, imputation, problem
 from cohortcast.operators import profiles
 from cohortcast.operators.quantiles import approximate_quantiles
 from cohortcast.session import cached, local_frame
@@ -23,6 +23,11 @@ def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
     return roles.join(profile.select("feature", "n_missing", "n_distinct"), "feature")
 
 
+def project_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The labeled cohort as a model reads it before filling: numbers as doubles, then categories as text."""
+    return problem.project_features(labeled_features(SourceTables(spark, folder)), PROBLEM)
+
+
 def top_variance_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five numeric predictors with the largest sample variance."""
     numbers = labeled_features(SourceTables(spark, folder), PROBLEM.numeric)

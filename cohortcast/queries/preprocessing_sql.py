@@ -37,6 +37,13 @@ FEATURE_ROLES = f"""{PREDICTOR_CELLS}
 SELECT feature, role, position, n_missing, n_distinct FROM roles JOIN profile USING (feature)
 """
 
+PROJECTED_FEATURES = f"""
+SELECT primary_key, target,
+    {", ".join(f"{name}::DOUBLE AS {name}" for name in PROBLEM.numeric)},
+    {", ".join(f"{name}::VARCHAR AS {name}" for name in PROBLEM.categorical)}
+FROM ({COHORT_FEATURES}) WHERE cohort = 'learn'
+"""
+
 TOP_VARIANCE_FEATURES = f"""{PREDICTOR_CELLS}
 SELECT row_number() OVER (ORDER BY var_samp(x) DESC NULLS LAST, column_no)::INT AS position,
     feature, count(x) AS n_values, var_samp(x) AS variance

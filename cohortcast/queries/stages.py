@@ -14,6 +14,7 @@ from cohortcast.census.tables import KEY, TARGET
 from cohortcast.learning import importance
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.regressors import Settings, Tree
+from cohortcast.operators.metrics import metrics_by_segment
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.operators.sampling import HOLDOUT, SAMPLE_SIZE
 from cohortcast.plans.build import QUICK_BUILD, BuildSettings, build
@@ -63,6 +64,12 @@ def evaluate_holdout(spark: SparkSession, folder: str, settings: Settings = Tree
     return holdout_performance(*_model_and_holdout(spark, folder, settings))
 
 
+def holdout_metrics_by_segment(spark: SparkSession, folder: str, settings: Settings = Tree()) -> DataFrame:
+    """A saved model's holdout error within every category of every categorical predictor."""
+    model, holdout = _model_and_holdout(spark, folder, settings)
+    return metrics_by_segment(model.errors(holdout), model.problem.categorical)
+
+
 def permutation_importance(spark: SparkSession, folder: str, settings: Settings = Tree()) -> DataFrame:
     """How much each of the 43 predictors matters to a saved model, on the whole holdout."""
     return importance.permutation_importance(*_model_and_holdout(spark, folder, settings))

@@ -8,7 +8,7 @@ from cohortcast.errors import DataCheckError, MissingInputError
 from cohortcast.learning.importance import permutation_importance, top_features
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.regressors import Boosting, Forest, Tree
-from cohortcast.learning.training import fit_model
+from cohortcast.learning.training import TrainingSet, fit_model
 from cohortcast.operators.metrics import regression_metrics
 from cohortcast.operators.sampling import permute_column
 from cohortcast.queries import models
@@ -45,6 +45,14 @@ def test_a_fit_depends_on_the_seed_but_not_on_the_layout(spark):
     assert sorted(predictions(fit_model(rows, SIGNAL, settings, seed=1), rows).collect()) != first
 
 
+def test_a_fit_is_the_same_after_its_cached_rows_were_lost(spark):
+    rows, settings = signal_rows(spark, 0, 12_000), Forest(n_trees=2, max_depth=2)
+    with TrainingSet.of(rows, SIGNAL) as training:
+        first = predictions(training.fit(settings), rows).collect()
+        spark.catalog.clearCache()
+        assert_rows(predictions(training.fit(settings), rows), first)
+
+
 def test_no_node_smaller_than_min_split_is_split(spark):
     rows = signal_rows(spark, 0, 400)
     leaves = fit_model(rows, SIGNAL, Tree(max_depth=None, min_split=61)).score(rows).groupBy("prediction").count()

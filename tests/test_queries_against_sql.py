@@ -20,6 +20,7 @@ from tests.comparing import assert_matches_sql
 
 SQL_OF = {
     assembly.assemble_labeled_features: assembly_sql.LABELED_FEATURES,
+    assembly.assemble_reconciled_features: assembly_sql.RECONCILED_FEATURES,
     assembly.count_sport_clubs: assembly_sql.CLUB_COUNTS,
     assembly.flatten_geography: assembly_sql.FLAT_GEOGRAPHY,
     assembly.attach_geography: assembly_sql.PERSON_GEOGRAPHY,
@@ -35,6 +36,7 @@ SQL_OF = {
     quality.resolve_source_conflicts: quality_sql.RESOLVED_EMPLOYMENT,
     quality.code_cardinality_reduction: quality_sql.CODE_REDUCTION,
     preprocessing.feature_roles: preprocessing_sql.FEATURE_ROLES,
+    preprocessing.project_features: preprocessing_sql.PROJECTED_FEATURES,
     preprocessing.fit_fill_values: preprocessing_sql.FILL_VALUES,
     preprocessing.impute_median: preprocessing_sql.FILLED_NUMBERS,
     preprocessing.impute_mode: preprocessing_sql.FILLED_CATEGORIES,

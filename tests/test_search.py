@@ -157,6 +157,12 @@ def test_the_census_baseline_beats_the_mean_on_every_fold(spark, medium_folder):
     assert all(0 < row.rmse < 0.75 * spread for row in folds)
 
 
+def test_category_sets_need_far_fewer_slots_for_a_similar_error(spark, medium_folder):
+    sets, one_hot = sorted(models.compare_category_encodings(spark, medium_folder).collect())
+    assert sets.n_slots == 43 < one_hot.n_slots / 10
+    assert sets.cv_rmse == pytest.approx(one_hot.cv_rmse, rel=0.1)
+
+
 def test_the_census_searches_agree_with_each_other(spark, small_folder):
     forest, boosting = (
         tune(spark, small_folder).orderBy("cv_rmse").collect()

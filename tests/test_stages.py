@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.census.tables import KEY, SCHEMAS, SIDE_TABLES, SourceTables
 from cohortcast.errors import DataCheckError, MissingInputError
@@ -246,6 +247,9 @@ def test_census_diagnostics_agree_with_the_separate_analyses(spark, medium_folde
 
     fit = (summary.n_holdout, summary.rmse, summary.mae, summary.r2)
     assert_rows(stages.evaluate_holdout(spark, medium_folder).select("n_holdout", "rmse", "mae", "r2"), [fit])
+    segments = stages.holdout_metrics_by_segment(spark, medium_folder).groupBy("feature")
+    pooled = segments.agg(F.sum("n_rows"), F.expr("sqrt(sum(mse * n_rows) / sum(n_rows))")).drop("feature")
+    assert_rows(pooled, [fit[:2]] * 29)
     importance = stages.permutation_importance(spark, medium_folder).orderBy("rank_rmse").collect()
     assert_rows([row[1:5] for row in importance], [fit] * 43)
     assert sorted(row.rank_mae for row in importance) == list(range(1, 44))
