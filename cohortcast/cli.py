@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast.census.tables import KEY, SIDE_TABLES, SourceTables
 from cohortcast.errors import CohortcastError
 from cohortcast.operators.sampling import SEED
-from cohortcast.plans.build import QUICK_BUILD, BuildSettings, build
+from cohortcast.plans.build import QUICK_BUILD, WIDE_BUILD, BuildSettings, build
 from cohortcast.plans.diagnose import diagnose
 from cohortcast.plans.ingest import Delivery, inferred_types, ingest
 from cohortcast.plans.late_records import merge_late_table, save_labeled_features
@@ -107,9 +107,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         raise CohortcastError(f"The {args.job} stream needs --model.")
     source = {"club-counts": "sport_memberships", "errors": "learn_persons"}.get(args.job, "scoring_persons")
     rows, tables = arrivals(spark, args.sources, source, args.files_per_batch), SourceTables(spark, args.sources)
-    report, every = VersionedTable(spark, args.output), args.interval
+    counts, report, every = UpsertTable(spark, args.output, KEY), VersionedTable(spark, args.output), args.interval
     start = {
-        "club-counts": lambda: features.start_club_counts(rows, UpsertTable(spark, args.output, KEY), every),
+        "club-counts": lambda: features.start_club_counts(rows, counts, every),
         "features": lambda: features.start_feature_assembly(rows, tables, args.output, every),
         "score": lambda: features.start_scoring(rows, tables, args.model, args.output, every),
         "errors": lambda: monitors.start_model_monitor(rows, tables, args.model, report, interval=every),
@@ -117,6 +117,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "intake": lambda: monitors.start_intake_checks(rows, tables, report, every),
     }
     start[args.job]().awaitTermination()
+    if args.job == "club-counts":
+        counts.compact()
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -129,8 +131,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def _build_settings(args: Arguments) -> BuildSettings:
-    preset = replace(QUICK_BUILD if args.quick else BuildSettings(), trial=args.trial, seed=args.seed)
-    return preset.overridden(args.settings)
+    return replace(args.preset or BuildSettings(), trial=args.trial, seed=args.seed).overridden(args.settings)
 
 
 def _json_file(path: str) -> dict:
@@ -172,7 +173,9 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--layout", type=_json_file, default={}, help="JSON file that describes the delivery")
     for each in (running, building):
         each.add_argument("--settings", type=_json_file, default={}, help="JSON file with model settings and grids")
-        each.add_argument("--quick", action="store_true", help="start from small models instead of full-size ones")
+        presets = each.add_mutually_exclusive_group()
+        presets.add_argument("--quick", dest="preset", action="store_const", const=QUICK_BUILD, help="small models")
+        presets.add_argument("--wide", dest="preset", action="store_const", const=WIDE_BUILD, help="two wide grids")
         each.add_argument("--trial", action="store_true", help="train on 5,000 sampled rows")
     for each in (running, preparing, building, diagnosing):
         each.add_argument("--seed", type=int, default=SEED)

@@ -19,36 +19,46 @@ Result = TypeVar("Result")
 # Fusing a stage over some 40 columns yields a method that the JVM compiles slowly or, above 8,000 bytes,
 # never. With this limit such a stage runs as separately compiled operators, several times faster.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
+# Without this, a cached table keeps every shuffle partition, however little each of them holds.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-SESSION_DEFAULTS = {
-    **WIDE_ROWS,
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing rather than sorting whenever the measured partitions are this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_SET = {
+    **WIDE_ROWS,
+    # Join by hashing rather than sorting whenever the measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Cluster size and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cohortcast").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Cluster size, memory and partition counts are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("cohortcast").config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_set(spark, _UNLESS_SET)
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, until the block ends."""
+def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, until the block ends."""
+    applied = _set_unless_set(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
@@ -78,7 +88,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
         return
     try:
-        with default_settings(frame.sparkSession, WIDE_ROWS):
+        with default_settings(frame.sparkSession, WIDE_ROWS | _COALESCED_CACHE):
             yield frame.persist()
     finally:
         frame.unpersist()

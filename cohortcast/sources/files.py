@@ -8,6 +8,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortcast.errors import CohortcastError
+
+_JOB_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "__magic", ".spark-staging", ".part-", "._SUCCESS")
 _TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
@@ -44,6 +47,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Stop unless ``folder`` is absent or holds only a Spark job's output, so that a wrong path destroys nothing."""
+    foreign = [name for name in children(spark, folder) if not name.startswith(_JOB_OUTPUT_PREFIXES)]
+    if foreign:
+        raise CohortcastError(f"{folder} holds {foreign[0]}, which no earlier run wrote; choose another location.")
+
+
 def total_bytes(spark: SparkSession, path: Any) -> int:
     """The size of a file, or of everything below a folder."""
     system, hadoop_path = resolve(spark, path)

@@ -11,6 +11,7 @@ from cohortcast.sources import files
 
 def save_table(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as Parquet in place of any earlier table at ``path``."""
+    files.require_replaceable(frame.sparkSession, path)
     with default_settings(frame.sparkSession, WIDE_ROWS):
         frame.write.mode("overwrite").parquet(path)
 

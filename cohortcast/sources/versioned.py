@@ -8,6 +8,7 @@ number tells a restarted writer which updates have been applied.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,12 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return files.join(self.folder, f"version-{version:010d}")
 
-    def versions(self) -> list[int]:
+    def versions(self, after: int = -1) -> list[int]:
         """The committed versions, ascending."""
-        matches = map(_VERSION_NAME.fullmatch, files.children(self.spark, self.folder))
-        numbers = sorted(int(match[1]) for match in matches if match)
-        return [number for number in numbers if files.is_committed(self.spark, self.path(number))]
+        return sorted(self._newest_first(after))
 
     def latest(self) -> int | None:
-        return max(self.versions(), default=None)
+        return next(self._newest_first(), None)
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
@@ -62,6 +61,11 @@ class VersionedTable:
             system, superseded = files.resolve(self.spark, self.path(self._written.pop(0)))
             system.delete(superseded, True)
 
+    def _newest_first(self, after: int = -1) -> Iterator[int]:
+        matches = map(_VERSION_NAME.fullmatch, files.children(self.spark, self.folder))
+        numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
+        return (number for number in numbers if number > after and files.is_committed(self.spark, self.path(number)))
+
 
 class UpsertTable:
     """A large table with one row per key that takes frequent small updates.
@@ -76,7 +80,8 @@ class UpsertTable:
         self.changes = VersionedTable(spark, files.join(folder, "changes"), keep=2 * compact_every)
 
     def latest(self) -> int | None:
-        return max(self.rows.versions() + self.changes.versions(), default=None)
+        version = self.rows.latest()
+        return max(self._pending(version), default=version)
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         """Insert the new keys of ``changed`` and replace the rows of its known ones."""
@@ -106,4 +111,4 @@ class UpsertTable:
             self.rows.publish(self.read(), pending[-1])
 
     def _pending(self, version: int | None) -> list[int]:
-        return [] if version is None else [number for number in self.changes.versions() if number > version]
+        return [] if version is None else self.changes.versions(after=version)

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from cohortcast.errors import CohortcastError, MissingInputError
 from cohortcast.session import cached, default_settings, run_concurrently
 from cohortcast.sources import files, scratch
+from cohortcast.sources.csv import write_csv
 from cohortcast.sources.parquet import load_table, stage_table
 from cohortcast.sources.versioned import UpsertTable, VersionedTable
 from tests.comparing import assert_rows
@@ -22,6 +23,15 @@ def test_a_staged_table_keeps_its_types_and_a_half_written_one_is_refused(spark,
         load_table(spark, str(path))
 
 
+@pytest.mark.parametrize("save", [stage_table, write_csv])
+def test_a_location_with_other_files_is_never_overwritten(spark, tmp_path, save):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(CohortcastError, match="notes.txt"):
+            save(spark.range(1), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_record_that_was_cut_off_counts_as_absent(spark, tmp_path):
     path = tmp_path / "record.json"
     files.write_record(spark, str(path), {"city": "Évry"})
