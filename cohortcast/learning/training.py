@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from threading import BoundedSemaphore
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import DataCheckError
@@ -19,12 +21,34 @@ from cohortcast.learning.regressors import Settings
 from cohortcast.operators.checks import Check, require_checks
 from cohortcast.operators.columns import drop_missing
 from cohortcast.operators.sampling import SEED
-from cohortcast.session import cached
+from cohortcast.session import cached, storage_bytes
 from cohortcast.sources.scratch import shared_folder
 
-# MLlib holds one integer per row and slot, a few kilobytes per row, and scans them once per tree level.
+# Each MLlib fit caches one integer per row and slot, and scans them once per tree level.
+_FIT_BYTES_PER_ROW = 4_096
 _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 100_000
+_MOST_FITS_AT_ONCE = 20
+
+
+class FitCapacity:
+    """How fits on ``n_rows`` rows share a cluster with that many ``cores`` and bytes of cache ``memory``.
+
+    Small fits get few partitions each and overlap, which fills the gaps between their short jobs. Large
+    ones get the whole cluster and take ``turns``, so that their caches don't push each other to disk.
+    """
+
+    def __init__(self, n_rows: int, cores: int, memory: int):
+        self._n_rows, self._cores = n_rows, cores
+        self.most_at_once = min(max(memory // (n_rows * _FIT_BYTES_PER_ROW), 1), cores + 1, _MOST_FITS_AT_ONCE)
+        self.turns = BoundedSemaphore(self.most_at_once)
+
+    def partitions(self, n_fits: int = 1) -> int:
+        """One task per core of a fit's share; for more rows than that can take, whole waves over all cores."""
+        share = math.ceil(self._cores / min(n_fits, self.most_at_once))
+        if self._n_rows <= share * _MOST_ROWS_PER_TASK:
+            return min(share, math.ceil(self._n_rows / _FEWEST_ROWS_PER_TASK))
+        return self._cores * math.ceil(self._n_rows / (self._cores * _MOST_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -39,6 +63,7 @@ class TrainingSet:
     n_rows: int
     problem: Problem
     seed: int
+    capacity: FitCapacity
 
     @classmethod
     @contextmanager
@@ -46,16 +71,16 @@ class TrainingSet:
         cls, train: DataFrame, problem: Problem, seed: int = SEED, n_rows: int | None = None
     ) -> Iterator[TrainingSet]:
         """Cache ``train`` until the block ends. Give its ``n_rows`` where counting them would be costly."""
-        n_rows = train.count() if n_rows is None else n_rows
+        spark, n_rows = train.sparkSession, train.count() if n_rows is None else n_rows
         if not n_rows:
             raise DataCheckError("There are no training rows.")
         # Long fits checkpoint their running state, but only if the session has a folder for it.
-        shared_folder(train.sparkSession)
-        n_partitions = _partitions(train.sparkSession, n_rows, concurrent_fits=1)
-        with cached(_laid_out(project_features(train, problem), problem.key, n_partitions)) as rows:
+        shared_folder(spark)
+        capacity = FitCapacity(n_rows, spark.sparkContext.defaultParallelism, storage_bytes(spark))
+        with cached(_laid_out(project_features(train, problem), problem.key, capacity.partitions())) as rows:
             n_labeled = drop_missing(rows, problem.label).count()
             require_checks([Check(f"training rows with a {problem.label}", n_labeled, n_rows)])
-            yield cls(rows, n_rows, problem, seed)
+            yield cls(rows, n_rows, problem, seed, capacity)
 
     @property
     def spark(self) -> SparkSession:
@@ -73,18 +98,17 @@ class TrainingSet:
     def fit(self, settings: Settings) -> FittedModel:
         """Fit a model on all rows."""
         with cached(self.encoder.transform(self.rows).select(FEATURES, self.problem.label)) as vectors:
-            trees = settings.fit(vectors, self.problem.label, self.seed)
-        return FittedModel(self.encoder, trees, self.problem, settings, self.n_rows)
+            return FittedModel(self.encoder, self.fit_trees(settings, vectors), self.problem, settings, self.n_rows)
 
-    def shared_between(self, n_fits: int) -> tuple[DataFrame, int]:
-        """The rows as laid out for ``n_fits`` fits that share the cluster, and how many to run at a time.
+    def fit_trees(self, settings: Settings, vectors: DataFrame) -> Model:
+        """Fit trees to some of the rows, already encoded, as soon as the cluster has room for another fit."""
+        with self.capacity.turns:
+            return settings.fit(vectors, self.problem.label, self.seed)
 
-        Small fits get few partitions each and overlap, which fills the gaps between their short jobs.
-        Large ones run singly, because each holds its own binned copy of the rows.
-        """
-        alone, shared = (_partitions(self.spark, self.n_rows, fits) for fits in (1, n_fits))
-        rows = self.rows if shared == alone else _laid_out(self.rows, self.problem.key, shared)
-        return rows, self.spark.sparkContext.defaultParallelism // shared + 1
+    def rows_for(self, n_fits: int) -> DataFrame:
+        """The rows as laid out for ``n_fits`` fits that share the cluster."""
+        shared = self.capacity.partitions(n_fits)
+        return self.rows if shared == self.capacity.partitions() else _laid_out(self.rows, self.problem.key, shared)
 
     def fingerprint(self) -> str:
         """A name for these rows, their encoding and the seed, so that other results are never taken for theirs."""
@@ -94,20 +118,11 @@ class TrainingSet:
         return f"{self.n_rows}-rows-{checksum}-{'one-hot' if self.problem.one_hot else 'sets'}-seed-{self.seed}"
 
 
-def _partitions(spark: SparkSession, n_rows: int, concurrent_fits: int) -> int:
-    """One task per core of a fit's share; for more rows than that can take, whole waves over all cores."""
-    cores = spark.sparkContext.defaultParallelism
-    share = math.ceil(cores / concurrent_fits)
-    if n_rows <= share * _MOST_ROWS_PER_TASK:
-        return min(share, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-    return cores * math.ceil(n_rows / (cores * _MOST_ROWS_PER_TASK))
-
-
-def _laid_out(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
-    return rows.repartition(n_partitions, key).sortWithinPartitions(key)
-
-
 def fit_model(train: DataFrame, problem: Problem, settings: Settings, seed: int = SEED) -> FittedModel:
     """Learn fill values, categories and trees from ``train`` and nothing else."""
     with TrainingSet.of(train, problem, seed) as training:
         return training.fit(settings)
+
+
+def _laid_out(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
+    return rows.repartition(n_partitions, key).sortWithinPartitions(key)

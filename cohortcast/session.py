@@ -68,6 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def storage_bytes(spark: SparkSession) -> int:
+    """The memory that the present executors can use for cached data."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, which the optimizer can size and which needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -8,7 +8,7 @@ from cohortcast.errors import DataCheckError, MissingInputError
 from cohortcast.learning.importance import permutation_importance, top_features
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.regressors import Boosting, Forest, Tree
-from cohortcast.learning.training import TrainingSet, fit_model
+from cohortcast.learning.training import FitCapacity, TrainingSet, fit_model
 from cohortcast.operators.metrics import regression_metrics
 from cohortcast.operators.sampling import permute_column
 from cohortcast.queries import models
@@ -53,6 +53,15 @@ def test_a_fit_is_the_same_after_its_cached_rows_were_lost(spark):
         assert_rows(predictions(training.fit(settings), rows), first)
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "cores", "gigabytes", "at_once", "partitions"),
+    [(10_000, 8, 9, 9, 2), (100_000, 8, 0.4, 1, 8), (1_000_000, 8, 9, 2, 16), (10**10, 8_000, 16_000, 1, 104_000)],
+)
+def test_fits_overlap_only_while_their_caches_fit_in_memory(n_rows, cores, gigabytes, at_once, partitions):
+    capacity = FitCapacity(n_rows, cores, int(gigabytes * 1e9))
+    assert (capacity.most_at_once, capacity.partitions(n_fits=5)) == (at_once, partitions)
+
+
 def test_no_node_smaller_than_min_split_is_split(spark):
     rows = signal_rows(spark, 0, 400)
     leaves = fit_model(rows, SIGNAL, Tree(max_depth=None, min_split=61)).score(rows).groupBy("prediction").count()
