@@ -20,29 +20,33 @@ def audit_links(ends: Mapping[str, DataFrame], links: Sequence[tuple[str, str]])
     """
     numbers = {name: number for number, name in enumerate(ends)}
     stacked = union_all(frame.toDF("value").withColumn("end", F.lit(numbers[name])) for name, frame in ends.items())
-    per_value = stacked.groupBy("value").agg(
-        *[F.count_if(F.col("end") == number).alias(f"n{number}") for number in numbers.values()]
+    counts = F.array(*[F.count_if(F.col("end") == number) for number in numbers.values()])
+    per_value = stacked.groupBy("value").agg(counts.alias("counts"))
+    # Values with the same counts in every table behave alike, and there are few such patterns.
+    patterns = per_value.groupBy(F.col("value").isNotNull().alias("joinable"), "counts").count()
+
+    pairs = [{"left_table": one, "right_table": other, "l": numbers[one], "r": numbers[other]} for one, other in links]
+    every_link = F.inline(array_literal(pairs, "struct<left_table: string, right_table: string, l: int, r: int>"))
+    left, right = F.expr("counts[l]"), F.expr("counts[r]")
+    partners = F.when(F.col("joinable") & (left > 0), right).otherwise(0)
+    rows_per_value = {
+        "left_rows": left,
+        "matched_rows": F.when(partners > 0, left),
+        "unused_rows": F.when(partners == 0, right),
+        "joined_rows": left * F.greatest(partners, F.lit(1)),
+    }
+    sides = [F.when(F.bool_or(F.col("joinable") & (side > 1)), "m").otherwise("1") for side in (left, right)]
+    measured = patterns.select("*", every_link).groupBy("left_table", "right_table").agg(
+        *[F.sum(rows * F.col("count")).alias(name) for name, rows in rows_per_value.items()],
+        F.concat_ws(":", *sides).alias("cardinality"),
+    )
+    declared = local_frame(stacked.sparkSession, links, "left_table string, right_table string")
+    return complete_rows(declared, measured, zero=list(rows_per_value)).select(
+        *declared.columns,
+        *rows_per_value,
+        (F.col("joined_rows") == F.col("left_rows")).alias("rows_kept"),
+        F.coalesce("cardinality", F.lit("1:1")).alias("cardinality"),
     )
-
-    def audit(left_table: str, right_table: str) -> Column:
-        left, right = f"n{numbers[left_table]}", f"n{numbers[right_table]}"
-        matched = f"value IS NOT NULL AND {left} > 0 AND {right} > 0"
-        totals = {
-            "left_rows": left,
-            "matched_rows": f"IF({matched}, {left}, 0)",
-            "unused_rows": f"IF({matched}, 0, {right})",
-            "joined_rows": f"IF({matched}, {left} * {right}, {left})",
-        }
-        multiplicity = [f"IF(any(value IS NOT NULL AND {side} > 1), 'm', '1')" for side in (left, right)]
-        return F.struct(
-            F.lit(left_table).alias("left_table"),
-            F.lit(right_table).alias("right_table"),
-            *[F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in totals.items()],
-            F.expr(f"count_if({matched} AND {right} > 1) = 0 AS rows_kept"),
-            F.concat_ws(":", *map(F.expr, multiplicity)).alias("cardinality"),
-        )
-
-    return per_value.agg(F.array(*[audit(*link) for link in links]).alias("links")).select(F.inline("links"))
 
 
 def unmatched_codes(frame: DataFrame, code: str, known: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -59,11 +59,17 @@ class _Tally(NamedTuple):
     variance: float
 
 
-class _Rank(NamedTuple):
-    """A wanted value: the one at ``place``, from 0, among a column's ascending values in some groups."""
+class _Series(NamedTuple):
+    """The values of one column in some groups."""
 
     groups: tuple
     column: str
+
+
+class _Rank(NamedTuple):
+    """A wanted value: the one at ``place``, from 0, in the ascending series."""
+
+    series: _Series
     place: int
 
 
@@ -102,27 +108,29 @@ def summarise_pools(
     pooled = frame.where(F.col(by).isin({group for groups in pools.values() for group in groups}))
     counted = _tally(long_numbers(pooled, columns, keep=[by]), [by, "ordinal"], _logarithmic_bucket(F.col("value")))
     tallies = {
-        (tuple(groups), column): [row for group in groups for row in counted[group, ordinal]]
+        _Series(tuple(groups), column): [row for group in groups for row in counted[group, ordinal]]
         for groups in pools.values()
         for ordinal, column in enumerate(columns)
     }
     buckets = {
-        _Rank(*series, index): _locate(rows, index)
+        rank: _locate(rows, rank.place)
         for series, rows in tallies.items()
         for position in _positions(rows, probabilities).values()
-        for index in (math.floor(position), math.ceil(position))
+        for rank in _ranks_beside(series, position)
     }
     value_at = _select(frame, by, buckets, max_sorted)
 
-    def summary(*series: tuple | str) -> Summary:
+    def summary(series: _Series) -> Summary:
         rows, quantiles = tallies[series], {}
         for probability, position in _positions(rows, probabilities).items():
-            below, above = (value_at[_Rank(*series, index)] for index in (math.floor(position), math.ceil(position)))
+            below, above = (value_at[rank] for rank in _ranks_beside(series, position))
             weight = position % 1
             quantiles[probability] = below if below == above else below * (1 - weight) + above * weight
         return Summary(*_moments(rows), quantiles) if rows else Summary()
 
-    return {name: {column: summary(tuple(groups), column) for column in columns} for name, groups in pools.items()}
+    return {
+        name: {column: summary(_Series(tuple(groups), column)) for column in columns} for name, groups in pools.items()
+    }
 
 
 def approximate_quantiles(
@@ -156,6 +164,10 @@ def _positions(rows: Sequence[_Tally], probabilities: Iterable[float]) -> dict[f
     return {probability: probability * last for probability in probabilities if rows}
 
 
+def _ranks_beside(series: _Series, position: float) -> tuple[_Rank, _Rank]:
+    return _Rank(series, math.floor(position)), _Rank(series, math.ceil(position))
+
+
 def _moments(rows: Sequence[_Tally]) -> tuple[int, float, float, float]:
     n_values = sum(row.size for row in rows)
     mean = math.fsum(row.size * row.mean for row in rows) / n_values
@@ -192,11 +204,11 @@ def _select(frame: DataFrame, by: str, buckets: dict[_Rank, _Bucket], max_sorted
 
 def _values_within(frame: DataFrame, by: str, buckets: Mapping[_Rank, _Bucket]) -> DataFrame:
     """The values in each rank's bucket, with the rank's ``number`` and the bucket's fields."""
-    columns = list(dict.fromkeys(rank.column for rank in buckets))
+    columns = list(dict.fromkeys(rank.series.column for rank in buckets))
     rows = [
-        (group, columns.index(rank.column), number, bucket.low, bucket.high, bucket.offset)
+        (group, columns.index(rank.series.column), number, bucket.low, bucket.high, bucket.offset)
         for number, (rank, bucket) in enumerate(buckets.items())
-        for group in rank.groups
+        for group in rank.series.groups
     ]
     group_type = frame.schema[by].dataType.simpleString()
     schema = f"{by} {group_type}, ordinal int, number int, low double, high double, offset bigint"
