@@ -138,6 +138,6 @@ def require_keys(tables: Tables, names: Iterable[str]) -> dict[str, int]:
     return require_unique_keys(keyed(tables, names), not_null=COHORTS.values())
 
 
-def all_persons(tables: Tables, cohorts: Iterable[str] = tuple(COHORTS)) -> DataFrame:
+def all_persons(tables: Tables) -> DataFrame:
     """The cohorts stacked under a ``cohort`` column, so that side tables are joined once for both."""
-    return tagged_union({cohort: tables[COHORTS[cohort]] for cohort in cohorts}, "cohort")
+    return tagged_union({cohort: tables[name] for cohort, name in COHORTS.items()}, "cohort")

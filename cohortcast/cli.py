@@ -20,7 +20,7 @@ from cohortcast.plans.build import QUICK_BUILD, WIDE_BUILD, BuildSettings, build
 from cohortcast.plans.diagnose import diagnose
 from cohortcast.plans.ingest import Delivery, inferred_types, ingest
 from cohortcast.plans.late_records import merge_late_table, save_labeled_features
-from cohortcast.plans.prepare import check_saved_datasets, prepare
+from cohortcast.plans.prepare import prepare
 from cohortcast.plans.produce import produce
 from cohortcast.plans.run import Run
 from cohortcast.queries import assembly, drift, models, preprocessing, quality, sampling, stages, streams
@@ -64,8 +64,7 @@ def _infer_types(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Assemble the predictors and save train, holdout and scoring tables."""
-    prepare(spark, args.sources, args.datasets, args.seed)
-    return check_saved_datasets(spark, args.sources, args.datasets)
+    return prepare(spark, args.sources, args.datasets, args.seed)
 
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -88,10 +88,11 @@ def require_unique_keys(tables: Mapping[str, Keyed], not_null: Collection[str] =
     return {row.table_name: row.n_rows for row in report}
 
 
-def require_disjoint(frame: DataFrame, key: str, part: str) -> None:
-    """Stop if a key occurs under more than one value of ``part``, such as train and holdout."""
-    parts_per_key = frame.groupBy(key).agg(F.count_distinct(part).alias("n_parts"))
-    require_checks([Check(f"keys in more than one {part}", parts_per_key.where("n_parts > 1").count(), 0)])
+def require_disjoint(first: DataFrame, second: DataFrame, key: str) -> None:
+    """Stop if two tables, such as train and holdout, share a key."""
+    keys = first.select(key, F.lit(1).alias("side")).union(second.select(key, F.lit(2)))
+    shared = keys.groupBy(key).agg(F.bit_or("side").alias("sides")).where("sides = 3")
+    require_checks([Check("the number of keys in both tables", shared.count(), 0)])
 
 
 def missing_cell_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,51 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.census.features import person_features
-from cohortcast.census.tables import COHORTS, KEY, TARGET, UNIQUE_TABLES, SourceTables, all_persons, require_keys
+from cohortcast.census.features import labeled_features, person_features
+from cohortcast.census.tables import COHORTS, KEY, TARGET, UNIQUE_TABLES, SourceTables, require_keys
 from cohortcast.errors import MissingInputError
 from cohortcast.operators.checks import Check, check_report, require_checks
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.operators.sampling import HOLDOUT, SEED, TRAIN, holdout_label, holdout_size
-from cohortcast.session import cached, map_concurrently, run_concurrently
+from cohortcast.session import map_concurrently, run_concurrently
 from cohortcast.sources import files
-from cohortcast.sources.parquet import save_table
+from cohortcast.sources.parquet import save_parts, save_table
 
 log = logging.getLogger(__name__)
 
 SCORING = "scoring"
 DATASETS = (TRAIN, HOLDOUT, SCORING)
-_MANIFEST = "datasets.json"
-
-
-def saved_dataset_names(spark: SparkSession, dataset_folder: str) -> list[str]:
-    """The complete tables of the last preparation, or none if that was stopped.
-
-    After a stop, a new train table may lie beside an old holdout, and the two may share persons.
-    """
-    manifest = files.read_record(spark, files.join(dataset_folder, _MANIFEST)) or {}
-    listed = manifest.get("datasets", [])
-    return [name for name in listed if files.is_committed(spark, files.join(dataset_folder, name))]
-
-
-def load_dataset(spark: SparkSession, dataset_folder: str, name: str) -> DataFrame:
-    if name not in saved_dataset_names(spark, dataset_folder):
-        raise MissingInputError(f"{dataset_folder} holds no finished {name} table; run the prepare stage first.")
-    return spark.read.parquet(files.join(dataset_folder, name))
+_LABELED, _MANIFEST = "labeled", "datasets.json"
 
 
 def prepare(
     spark: SparkSession, source_folder: str, dataset_folder: str, seed: int = SEED, with_scoring: bool = True
-) -> None:
-    """Assemble the predictors, set a fifth of the labeled persons aside and save the tables.
+) -> DataFrame:
+    """Assemble the predictors, set a fifth of the labeled persons aside, save the tables and check them.
 
-    Earlier tables are replaced, but only after the sources and the new tables have passed their checks.
-    Without ``with_scoring`` the unlabeled cohort is neither read nor saved.
+    Earlier tables are replaced, but only once the sources have passed their checks. Without
+    ``with_scoring`` the unlabeled cohort is neither read nor saved. Returns the checks on the new tables.
     """
     tables = SourceTables(spark, source_folder)
     cohorts, names = (tuple(COHORTS), DATASETS) if with_scoring else (("learn",), (TRAIN, HOLDOUT))
@@ -58,32 +42,60 @@ def prepare(
         lambda: require_keys(tables, keyed_tables),
         lambda: holdout_label(tables["learn_persons"], KEY, seed=seed),
     )
-    dataset = F.when(F.col("cohort") == "learn", split).otherwise(SCORING)
-    persons = all_persons(tables, cohorts).withColumn("dataset", dataset).drop("cohort")
-
-    with cached(person_features(persons, tables)) as features:
-        datasets = {name: features.where(F.col("dataset") == name).drop("dataset") for name in names}
-        if with_scoring:
-            datasets[SCORING] = datasets[SCORING].drop(TARGET)
-        checks = {check.name: check for check in dataset_checks(datasets, source_rows)}
-        # A person in both cohorts is suspicious but harms neither table.
-        shared = checks.pop("cohort_overlap")
-        if not shared.ok:
-            log.warning("%d person(s) are in both cohorts", shared.actual)
-        require_checks(checks.values())
-        _save_datasets(spark, datasets, dataset_folder)
-
-
-def _save_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str) -> None:
-    files.write_record(spark, files.join(folder, _MANIFEST), {})
-    map_concurrently(spark, lambda name: save_table(datasets[name], files.join(folder, name)), datasets)
-    files.write_record(spark, files.join(folder, _MANIFEST), {"datasets": list(datasets)})
-    log.info("Saved %s in %s", ", ".join(datasets), folder)
-
-
-def dataset_checks(datasets: Mapping[str, DataFrame], source_rows: Mapping[str, int]) -> list[Check]:
+
+    def save(cohort: str) -> None:
+        if cohort == "learn":
+            labeled = labeled_features(tables).withColumn("dataset", split)
+            save_parts(labeled, files.join(dataset_folder, _LABELED), "dataset", (TRAIN, HOLDOUT))
+        else:
+            save_table(person_features(tables["scoring_persons"], tables), dataset_path(dataset_folder, SCORING))
+
+    manifest = files.join(dataset_folder, _MANIFEST)
+    files.write_record(spark, manifest, {})
+    map_concurrently(spark, save, cohorts)
+    checks = _dataset_checks(spark, dataset_folder, names, source_rows)
+    # A person in both cohorts is suspicious but harms neither table.
+    require_checks(check for check in checks if check.name != "cohort_overlap")
+    if not all(check.ok for check in checks):
+        log.warning("Some persons are in both cohorts")
+    files.write_record(spark, manifest, {"datasets": list(names)})
+    return check_report(spark, checks)
+
+
+def dataset_path(dataset_folder: str, name: str) -> str:
+    """Train and holdout are the two partitions of the labeled table, which lets one pass write both."""
+    return files.join(dataset_folder, SCORING if name == SCORING else f"{_LABELED}/dataset={name}")
+
+
+def saved_dataset_names(spark: SparkSession, dataset_folder: str) -> list[str]:
+    """The tables of the last preparation that are still there; none if it stopped or failed its checks."""
+    listed = (files.read_record(spark, files.join(dataset_folder, _MANIFEST)) or {}).get("datasets", [])
+    return [name for name in listed if files.exists(spark, dataset_path(dataset_folder, name))]
+
+
+def load_dataset(spark: SparkSession, dataset_folder: str, name: str) -> DataFrame:
+    if name not in saved_dataset_names(spark, dataset_folder):
+        raise MissingInputError(f"{dataset_folder} holds no finished {name} table; run the prepare stage first.")
+    return spark.read.parquet(dataset_path(dataset_folder, name))
+
+
+def check_saved_datasets(
+    spark: SparkSession, source_folder: str, dataset_folder: str, strict: bool = False
+) -> DataFrame:
+    """Check tables that were saved earlier against their sources; with ``strict``, stop on a failure."""
+    tables = SourceTables(spark, source_folder)
+    checks = _dataset_checks(spark, dataset_folder, DATASETS, {name: tables[name].count() for name in COHORTS.values()})
+    if strict:
+        require_checks(checks)
+    return check_report(spark, checks)
+
+
+def _dataset_checks(
+    spark: SparkSession, dataset_folder: str, names: Sequence[str], source_rows: Mapping[str, int]
+) -> list[Check]:
     """No lost or repeated persons, disjoint tables, and the target in the labeled ones only."""
-    keys = tagged_union({name: frame.select(KEY) for name, frame in datasets.items()}, "dataset")
+    saved = {name: spark.read.parquet(dataset_path(dataset_folder, name)) for name in names}
+    keys = tagged_union({name: frame.select(KEY) for name, frame in saved.items()}, "dataset")
     per_key = keys.groupBy(KEY).agg(*[F.count_if(F.col("dataset") == name).alias(name) for name in DATASETS])
     train, holdout, scoring = map(F.col, DATASETS)
     n_labeled = source_rows["learn_persons"]
@@ -96,21 +108,9 @@ def dataset_checks(datasets: Mapping[str, DataFrame], source_rows: Mapping[str,
         "repeated_keys": (F.sum(sum(F.greatest(rows - 1, F.lit(0)) for rows in (train, holdout, scoring))), 0),
     }
     found = per_key.agg(*[measure.alias(name) for name, (measure, _) in measures.items()]).first()
-    with_target = {name for name, frame in datasets.items() if TARGET in frame.columns}
+    with_target = {name for name, frame in saved.items() if TARGET in frame.columns}
     return [
         *(Check(name, found[name] or 0, expected) for name, (_, expected) in measures.items()),
         Check("label_in_labeled", int(with_target >= {TRAIN, HOLDOUT}), 1),
         Check("label_in_scoring", int(SCORING in with_target), 0),
     ]
-
-
-def check_saved_datasets(
-    spark: SparkSession, source_folder: str, dataset_folder: str, strict: bool = False
-) -> DataFrame:
-    """Report :func:`dataset_checks` on the saved tables; with ``strict``, stop on a failed check."""
-    tables = SourceTables(spark, source_folder)
-    datasets = {name: load_dataset(spark, dataset_folder, name) for name in DATASETS}
-    checks = dataset_checks(datasets, {name: tables[name].count() for name in COHORTS.values()})
-    if strict:
-        require_checks(checks)
-    return check_report(spark, checks)

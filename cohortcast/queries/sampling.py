@@ -17,7 +17,8 @@ def _labeled(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every labeled person's side of the 80/20 split, the same that the prepare stage saves."""
     split = sampling.holdout_split(_labeled(spark, folder).select(KEY, TARGET), KEY)
-    require_disjoint(split, KEY, "dataset")
+    train, holdout = (split.where(split["dataset"] == name) for name in (sampling.TRAIN, sampling.HOLDOUT))
+    require_disjoint(train, holdout, KEY)
     return split
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -47,9 +48,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
+def require_replaceable(spark: SparkSession, folder: str, parts: Collection[str] = ()) -> None:
     """Stop unless ``folder`` is absent or holds only a Spark job's output, so that a wrong path destroys nothing."""
-    foreign = [name for name in children(spark, folder) if not name.startswith(_JOB_OUTPUT_PREFIXES)]
+    names = children(spark, folder)
+    foreign = [name for name in names if name not in parts and not name.startswith(_JOB_OUTPUT_PREFIXES)]
     if foreign:
         raise CohortcastError(f"{folder} holds {foreign[0]}, which no earlier run wrote; choose another location.")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import MissingInputError
@@ -16,6 +18,17 @@ def save_table(frame: DataFrame, path: str) -> None:
         frame.write.mode("overwrite").parquet(path)
 
 
+def save_parts(frame: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
+    """As :func:`save_table`, with one readable table ``column=value`` for each of a few ``values``."""
+    spark, parts = frame.sparkSession, [f"{column}={value}" for value in values]
+    files.require_replaceable(spark, path, parts)
+    # With a file open for every part, tasks needn't sort their rows first.
+    with default_settings(spark, WIDE_ROWS | {"spark.sql.maxConcurrentOutputFileWriters": str(len(parts) + 1)}):
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    for empty in set(parts) - set(files.children(spark, path)):
+        save_table(frame.drop(column).limit(0), files.join(path, empty))
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved table, refusing one whose write didn't finish."""
     if not files.is_committed(spark, path):

@@ -16,10 +16,9 @@ def test_key_report_treats_all_nulls_as_one_key_and_reports_empty_tables(spark):
 
 
 def test_a_key_on_both_sides_of_a_split_stops_the_job(spark):
-    split = spark.createDataFrame([("a", "train"), ("b", "holdout"), ("a", "holdout")], "k string, side string")
-    checks.require_disjoint(split.limit(2), "k", "side")
+    checks.require_disjoint(spark.range(5).union(spark.range(5)), spark.range(5, 9), "id")
     with pytest.raises(DataCheckError, match="is 1, expected 0"):
-        checks.require_disjoint(split, "k", "side")
+        checks.require_disjoint(spark.range(5), spark.range(4, 9), "id")
 
 
 def test_link_audit_counts_a_many_to_many_join_without_running_it(spark):

@@ -17,7 +17,7 @@ from cohortcast.plans.build import BuildSettings, build
 from cohortcast.plans.diagnose import diagnose
 from cohortcast.plans.ingest import Delivery, ingest
 from cohortcast.plans.late_records import merge_late_table, save_labeled_features
-from cohortcast.plans.prepare import check_saved_datasets, prepare
+from cohortcast.plans.prepare import check_saved_datasets, dataset_path, load_dataset, prepare
 from cohortcast.plans.produce import produce
 from cohortcast.plans.run import STAGES, Run
 from cohortcast.queries import assembly_sql, sampling, stages
@@ -89,14 +89,21 @@ def test_a_leaked_target_or_an_absent_column_or_table_stops_preparation(spark, t
             prepare(spark, folder, str(tmp_path / "out"))
 
 
+def test_preparing_again_replaces_the_tables_even_with_an_empty_one(spark, run, tmp_path):
+    census = odd_census()
+    census["learn_persons"] = census["learn_persons"][-1:]
+    assert prepare(spark, write_census(tmp_path / "in", census), run.dataset_folder).where("NOT ok").isEmpty()
+    assert [load_dataset(spark, run.dataset_folder, name).count() for name in ("train", "holdout")] == [0, 1]
+
+
 def test_checks_on_saved_tables_find_mixed_up_tables(spark, run):
-    datasets, sources = Path(run.dataset_folder), f"{run.output_folder}/sources"
-    stray = spark.read.parquet(str(datasets / "train")).orderBy(KEY).limit(1)
-    stray.union(stray).write.mode("append").parquet(str(datasets / "holdout"))
-    found = {row[0]: row.actual - row.expected for row in check_saved_datasets(spark, sources, str(datasets)).collect()}
+    datasets, sources = run.dataset_folder, f"{run.output_folder}/sources"
+    stray = load_dataset(spark, datasets, "train").orderBy(KEY).limit(1)
+    stray.union(stray).write.mode("append").parquet(dataset_path(datasets, "holdout"))
+    found = {row[0]: row.actual - row.expected for row in check_saved_datasets(spark, sources, datasets).collect()}
     assert [found[name] for name in ("labeled_rows", "holdout_rows", "split_overlap", "repeated_keys")] == [2, 2, 1, 1]
     with pytest.raises(DataCheckError, match="split_overlap"):
-        check_saved_datasets(spark, sources, str(datasets), strict=True)
+        check_saved_datasets(spark, sources, datasets, strict=True)
 
 
 def test_a_run_from_csv_saves_models_export_and_reports(spark, finished_run):
@@ -154,7 +161,7 @@ def test_a_stage_started_alone_names_what_it_lacks(spark, run, tmp_path):
 
 
 def test_diagnostics_do_without_train_table_and_export_and_change_no_input(spark, run, tmp_path):
-    (Path(run.dataset_folder) / "train" / "_SUCCESS").unlink()
+    shutil.rmtree(dataset_path(run.dataset_folder, "train"))
     before, reports = file_times(run.output_folder), tmp_path / "reports"
     summary = diagnose(spark, run.model_path, run.dataset_folder, str(tmp_path / "no export"), str(reports)).first()
     assert (summary.n_exported, summary.file_ok) == (None, False)
@@ -163,7 +170,7 @@ def test_diagnostics_do_without_train_table_and_export_and_change_no_input(spark
 
 
 def test_a_trial_build_samples_the_train_rows_and_never_needs_the_holdout(spark, run, tmp_path, caplog):
-    (Path(run.dataset_folder) / "holdout" / "_SUCCESS").unlink()
+    shutil.rmtree(dataset_path(run.dataset_folder, "holdout"))
     changes = {"trial": True, "trial_rows": 60, "one_hot": False, "tolerance": 9.0, "forest": {"max_depth": [1, 2]}}
     comparison = build(spark, run.dataset_folder, str(tmp_path / "models"), TINY.overridden(changes))
     assert_rows(
