@@ -26,6 +26,9 @@ _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds and reports repeat the same plans; keeping their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
