@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import MissingInputError
@@ -16,6 +17,8 @@ from cohortcast.operators.metrics import residuals
 from cohortcast.sources import files
 
 _CARD, _TREES = "model.json", "trees"
+# From here on, expanding a sparse vector once is cheaper than searching it at every split.
+_MANY_TREES = 100
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,10 @@ class FittedModel:
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with the :attr:`used_predictors`. No other column is read, and none shuffled."""
-        return self.trees.transform(self.encoder.encode(frame, self.used_predictors)).drop(FEATURES)
+        encoded = self.encoder.encode(frame, self.used_predictors)
+        if self.settings.n_trees >= _MANY_TREES:
+            encoded = encoded.withColumn(FEATURES, array_to_vector(vector_to_array(FEATURES)))
+        return self.trees.transform(encoded).drop(FEATURES)
 
     def errors(self, labeled: DataFrame) -> DataFrame:
         """Score labeled rows and add their residuals."""

@@ -169,9 +169,11 @@ def attach_donor(
     """Add the struct ``out`` with ``columns`` of the row that a uniform random permutation pairs it with."""
     donors = frame.select(shuffled_index(frame, key, seed, "donor").alias("_place"), F.struct(*columns).alias(out))
     recipients = frame.withColumn("_place", shuffled_index(frame, key, seed, "recipient"))
-    # Naming the join's partition count keeps Spark from merging small partitions that are costly to score.
-    spread = recipients.repartition(shuffle_partitions(frame.sparkSession), "_place")
-    return spread.join(donors, "_place").drop("_place")
+    # A named partition count keeps Spark from merging small partitions that are costly to score. Both sides
+    # need it, because either may end up broadcast.
+    n_partitions = shuffle_partitions(frame.sparkSession)
+    recipients, donors = (side.repartition(n_partitions, "_place") for side in (recipients, donors))
+    return recipients.join(donors, "_place").drop("_place")
 
 
 def permute_column(frame: DataFrame, key: str, column: str, seed: int = SEED, out: str | None = None) -> DataFrame:

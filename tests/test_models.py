@@ -15,7 +15,7 @@ from cohortcast.queries import models
 from tests.comparing import assert_rows
 from tests.signal_rows import SIGNAL, signal_rows
 
-SETTINGS = [Tree(), Forest(n_trees=10), Boosting(n_trees=10, learning_rate=0.5, max_depth=2, min_split=10)]
+SETTINGS = [Tree(), Forest(n_trees=100), Boosting(n_trees=10, learning_rate=0.5, max_depth=2, min_split=10)]
 
 
 def predictions(model, rows):

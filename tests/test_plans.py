@@ -8,7 +8,6 @@ from cohortcast.census.features import PROBLEM, labeled_features, person_feature
 from cohortcast.census.tables import KEY, SIDE_TABLES, SourceTables
 from cohortcast.learning.regressors import Tree
 from cohortcast.learning.training import fit_model
-from cohortcast.operators.sampling import attach_donor
 from cohortcast.queries import assembly, drift, preprocessing, quality, sampling
 from cohortcast.session import default_settings
 from cohortcast.sources.parquet import stage_table
@@ -60,11 +59,6 @@ def test_draws_and_lookups_shuffle_no_person(spark, small_folder, query):
     assert shuffle_keys(query(spark, small_folder)) == []
 
 
-def test_rows_paired_with_donors_stay_spread_over_all_partitions(tables):
-    paired = attach_donor(tables["learn_persons"], KEY, ["age_2020"])
-    assert paired.rdd.getNumPartitions() == 8 and len(shuffle_keys(paired)) == 4
-
-
 def test_scoring_reads_only_the_predictors_in_use_and_shuffles_nothing(tables, tmp_path):
     features = stage_table(labeled_features(tables), str(tmp_path / "features"))
     model = fit_model(features, PROBLEM, Tree(max_depth=1))

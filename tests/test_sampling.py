@@ -8,7 +8,7 @@ from cohortcast.errors import DataCheckError
 from cohortcast.operators import sampling
 from cohortcast.operators.ranking import number_rows
 from cohortcast.queries import sampling as queries
-from cohortcast.session import default_settings
+from cohortcast.session import cached, default_settings
 from tests.comparing import assert_rows, run_sql
 
 
@@ -88,6 +88,12 @@ def test_a_permutation_keeps_all_values_and_mixes_a_sorted_table(spark):
     assert abs(np.corrcoef(pairs.T)[0, 1]) < 0.03
 
 
+@pytest.mark.parametrize("donated", [["id"], ["key", "id", "text"]], ids=["donors narrower", "donors wider"])
+def test_paired_rows_stay_spread_whichever_side_is_broadcast(spark, donated):
+    with cached(persons(spark, 500).withColumn("text", F.md5("key"))) as frame:
+        assert sampling.attach_donor(frame, "key", donated).rdd.getNumPartitions() == 8
+
+
 def test_rows_are_numbered_across_ranges(spark):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(persons(spark, 5_000).repartition(4), ["key"], "place", start=14)
