@@ -124,7 +124,8 @@ class SourceTables(Tables):
 
     def _existing_path(self, name: str) -> str:
         path = table_path(self._folder, name)
-        if not files.exists(self._spark, path):
+        # A failed write leaves a folder without data, which a declared schema would read as a table without rows.
+        if not files.exists(self._spark, path) or not files.total_bytes(self._spark, path):
             raise MissingInputError(f"The source table {name} is absent: expected {path}.")
         return path
 

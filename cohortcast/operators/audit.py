@@ -17,7 +17,7 @@ def audit_links(ends: Mapping[str, DataFrame], links: Sequence[tuple[str, str]])
     """Coverage, fan-out and cardinality of left joins between tables that share one kind of code.
 
     ``ends`` gives each table as the single column that it is joined by, and ``links`` the (left, right)
-    pairs to judge. All of them are answered from one shuffle of per-value counts.
+    pairs to audit. All of them are answered from one shuffle of per-value counts.
     """
     numbers = {name: number for number, name in enumerate(ends)}
     stacked = union_all(frame.toDF("value").withColumn("end", F.lit(numbers[name])) for name, frame in ends.items())

@@ -157,6 +157,15 @@ def test_the_census_baseline_beats_the_mean_on_every_fold(spark, medium_folder):
     assert all(0 < row.rmse < 0.75 * spread for row in folds)
 
 
+def test_the_census_boosting_curves_fall_and_beat_the_mean(spark, medium_folder):
+    [(spread,)] = run_sql(medium_folder, "SELECT stddev_pop(target) FROM learn_persons")[1]
+    curves = models.boosting_round_curve(spark, medium_folder).toPandas().sort_values("round_no")
+    for pace in ("slow", "fast"):
+        curve = curves[curves.pace == pace]
+        assert 0 < curve.fit_rmse.iloc[-1] < curve.fit_rmse.iloc[0]
+        assert curve.validation_rmse[curve.best].item() < 0.75 * spread
+
+
 def test_category_sets_need_far_fewer_slots_for_a_similar_error(spark, medium_folder):
     sets, one_hot = sorted(models.compare_category_encodings(spark, medium_folder).collect())
     assert sets.n_slots == 43 < one_hot.n_slots / 10

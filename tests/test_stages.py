@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortcast.census.tables import KEY, SCHEMAS, SIDE_TABLES, SourceTables
@@ -210,6 +211,15 @@ def test_a_delivery_may_split_tables_over_files_and_name_columns_its_own_way(spa
         assert_rows(saved[name], plain.read(spark, name).collect())
 
 
+def test_a_table_whose_ingestion_failed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    census, sources = odd_census(), str(tmp_path / "sources")
+    census["retired_pensions"].append(("someone", "a lot"))
+    with pytest.raises(PySparkException, match="retirement_pay should hold double values but has: a lot"):
+        ingest(spark, Delivery(write_delivery(tmp_path / "delivery", census)), sources)
+    with pytest.raises(MissingInputError, match="retired_pensions"):
+        SourceTables(spark, sources)["retired_pensions"].count()
+
+
 @pytest.mark.parametrize("late", SIDE_TABLES)
 def test_merging_a_late_table_equals_assembling_with_it(spark, tmp_path, odd_folder, late):
     tables, saved = SourceTables(spark, odd_folder), VersionedTable(spark, str(tmp_path))
