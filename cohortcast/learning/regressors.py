@@ -10,7 +10,7 @@ import json
 import math
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
@@ -32,6 +32,8 @@ from cohortcast.learning.encoding import FEATURES
 DEEPEST = 30
 # Beyond this depth, remembering each row's node is cheaper than sending the trees to every task.
 _SHALLOW = 10
+# Cutting a forest off adds a plan step per tree left out, so only forests of similar size share a fit.
+_MOST_TREES_CUT_OFF = 400
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,6 +66,15 @@ class Settings(ABC):
     def leaf_size(self) -> int:
         return max(self.min_leaf, math.ceil(self.min_split / 2))
 
+    def fit_key(self) -> Hashable:
+        """Equal for settings that one fit, that with the most trees, can score.
+
+        Node-size rules that come to the same leaf size grow the same trees, and the first trees of an
+        ensemble are a smaller ensemble.
+        """
+        grown = {**asdict(self), "n_trees": None, "min_split": None, "min_leaf": self.leaf_size}
+        return (self.family, *grown.values())
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 
@@ -109,6 +120,9 @@ class Forest(Settings):
             numTrees=self.n_trees, featureSubsetStrategy="all", bootstrap=True, **self._tree_parameters(label, seed)
         )
 
+    def fit_key(self) -> Hashable:
+        return super().fit_key(), (self.n_trees - 1) // _MOST_TREES_CUT_OFF
+
     def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
         scored, fewest = model.transform(rows), min(sizes)
         for index, tree in enumerate(model.trees[fewest:] if fewest < self.n_trees else [], fewest):

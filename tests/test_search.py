@@ -67,6 +67,11 @@ def test_candidates_with_the_same_trees_share_one_fit(training):
     assert Folds(training, 2).fit_pending(grid.combinations()) == 2 * 2
 
 
+def test_forests_of_very_different_sizes_are_fitted_separately():
+    assert Forest(n_trees=200).fit_key() == Forest(n_trees=400).fit_key() != Forest(n_trees=2_500).fit_key()
+    assert Boosting(n_trees=200).fit_key() == Boosting(n_trees=2_500).fit_key()
+
+
 def test_a_stopped_search_repeats_only_unfinished_and_half_written_fits(tmp_path, training):
     candidates, ledger = [Tree(max_depth=1), Tree(max_depth=2)], str(tmp_path)
     assert Folds(training, 3, ledger).fit_pending(candidates, budget=3) == 3
