@@ -11,7 +11,7 @@ from cohortcast.llm.arrays import offsets_of, run_heads, run_offsets, sort_with_
 
 # A rule stores two symbols and a length, so it pays from its fourth use on.
 MIN_USES = 4
-MIN_GAIN = 0.02
+MIN_GAIN = 0.05
 
 
 @dataclass(frozen=True)

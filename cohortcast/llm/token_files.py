@@ -33,7 +33,7 @@ from cohortcast.llm.tokenization import TOKEN, Encoder, broadcast_encoder
 from cohortcast.sources import files
 from cohortcast.sources.parquet import load_table
 
-SHARD_TOKENS = 1 << 19
+SHARD_TOKENS = 1 << 18
 _MAGIC = b"RPG1"
 _ARRAY_HEADER = struct.Struct("<2sQ")
 _SHARDS = "start long, n_tokens long, first_doc_id long, last_doc_id long, content binary"

@@ -1,26 +1,27 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker rather than once per use."""
+"""Token ids from a ``tokenizers`` file, through a cache that spares it the words it has seen."""
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-from array import array
 from functools import cached_property
+from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from cohortcast.errors import MissingInputError
-from cohortcast.llm.arrays import binary_array, bytes_of, offsets_of, ranges
+from cohortcast.llm.arrays import binary_array, bytes_of, mix, offsets_of, ranges
 
 TOKEN = np.dtype("<u4")
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
 # The normalizers and pre-tokenizers of the two byte-level BPE families whose tokens never cross a word boundary.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -41,6 +42,11 @@ _WORD_LEVEL = {
     ],
 }
 _WORDWISE_SETUPS = ((None, _BYTE_LEVEL), (_LOWER_CASE, _WORD_LEVEL))
+# A blank and then Latin-1 letters, as UTF-8 bytes.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
+# Byte-level models spell the bytes without a visible Latin-1 character as the characters from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,7 +74,6 @@ class Encoder:
         self._definition = definition
         self._end_id = end_id
         self.wordwise = _works_word_by_word(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. Null counts as the empty text."""
@@ -77,14 +82,13 @@ class Encoder:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, starts, sizes = self._encode_words(words.dictionary)
 
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        used = words.indices.to_numpy()
-        lengths = sizes[used]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(sizes)[used], lengths)]
+        used = words.indices.to_numpy().astype(np.int64)
+        lengths = sizes.take(used)
+        ids = ids.take(ranges(starts.take(used), lengths))
         offsets = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, offsets[1:], self._end_id).astype(TOKEN, copy=False), offsets + np.arange(len(offsets))
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -93,24 +97,96 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        if self.wordwise:
+            # The model's own cache would see only words that are new, and cost more than their encoding.
+            model = json.loads(tokenizer.to_str())["model"]
+            options = {name: value for name, value in model.items() if name != "type" and value is not None}
+            tokenizer.model = BPE(**options | {"merges": [*map(tuple, model["merges"])], "cache_capacity": 0})
         return tokenizer
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        cache = self._cache
-        encoded = list(map(cache.get, words))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[first : first + _WORDS_PER_CALL]
-            texts = [words[number].decode(errors="replace") for number in numbers]
-            for number, encoding in zip(numbers, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[number] = array("I", encoding.ids).tobytes()
-                if len(words[number]) <= _CACHED_WORD_BYTES:
-                    cache[words[number]] = encoded[number]
-        # Frequent words are met early, so the latest arrivals are the ones to forget.
-        if len(cache) > _CACHED_WORDS:
-            for _ in range(len(cache) - _CACHED_WORDS * 3 // 4):
-                cache.popitem()
-        return encoded
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache()
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words in one array, and each word's start and size in it."""
+        keys = self._cache.keys_of(words)
+        known, sizes = self._cache.look_up(keys)
+        unknown = np.flatnonzero(sizes < 0)
+        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(False) & self.wordwise
+        plain, other = unknown[is_plain], unknown[~is_plain]
+        unknown = np.concatenate([plain, other])
+        encoded = self._through_model(words.take(plain)) + self._through_tokenizer(words.take(other))
+        sizes[unknown] = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        new_ids = np.fromiter(chain.from_iterable(encoded), TOKEN)
+        self._cache.store(keys[unknown], new_ids, sizes[unknown])
+
+        starts = np.arange(len(words)) * _WordCache.MAX_IDS
+        starts[unknown] = known.size + offsets_of(sizes[unknown])[:-1]
+        return np.concatenate([known.ravel(), new_ids]), starts, sizes
+
+    def _through_tokenizer(self, words: pa.Array) -> list[list[int]]:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        batches = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
+        encode = self._tokenizer.encode_batch_fast
+        return [encoding.ids for batch in batches for encoding in encode(batch, add_special_tokens=False)]
+
+    def _through_model(self, plain_words: pa.Array) -> list[list[int]]:
+        """A plain word is a single pre-token, so it can skip the steps before the model, which cost most of the time."""
+        joined = bytes_of(plain_words)[0].tobytes().decode()
+        joined, lead = (joined.lower(), "") if self._tokenizer.normalizer else (joined, _BYTE_ALPHABET[ord(" ")])
+        spelled = codecs.charmap_decode(joined.encode(), "strict", _BYTE_ALPHABET)[0].split(_BYTE_ALPHABET[ord(" ")])
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(lead + word)] for word in spelled[1:]]
+
+
+class _WordCache:
+    """The ids of short words in a table of fixed size, 74 MB.
+
+    A new word takes the slot of an old one, unless that has been found there more often than it was challenged.
+    """
+
+    SLOTS, KEY_BYTES, MAX_IDS, MAX_CREDIT = 1 << 20, 24, 12, 4
+
+    def __init__(self) -> None:
+        self._keys = np.zeros((self.SLOTS, self.KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((self.SLOTS, self.MAX_IDS), TOKEN)
+        self._sizes = np.full(self.SLOTS, -1, np.int8)
+        self._credits = np.zeros(self.SLOTS, np.int8)
+
+    def keys_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's bytes, padded with zeros and followed by its length; all zeros for one that is too long."""
+        data, bounds = bytes_of(words)
+        lengths = np.diff(bounds)
+        lengths[lengths >= self.KEY_BYTES] = 0
+        padded = np.append(data, np.zeros(self.KEY_BYTES, np.uint8))
+        keys = np.lib.stride_tricks.sliding_window_view(padded, self.KEY_BYTES)[bounds[:-1]]
+        keys *= np.tri(self.KEY_BYTES, k=-1, dtype=np.uint8).take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return keys.view("<u8")
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of ids for each key, and how many of them count: -1 where the word isn't here."""
+        slots = self._slots(keys)
+        differs = np.bitwise_or.reduce((self._keys.take(slots, axis=0) ^ keys).T.copy()) != 0
+        hits = np.compress(~differs, slots)
+        self._credits[hits] = np.minimum(self._credits[hits] + 1, self.MAX_CREDIT)
+        return self._ids.take(slots, axis=0), np.where(differs, -1, self._sizes.take(slots)).astype(np.int64)
+
+    def store(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        fitting = np.flatnonzero((keys[:, -1] != 0) & (sizes <= self.MAX_IDS))
+        slots, firsts = np.unique(self._slots(keys[fitting]), return_index=True)
+        defended = self._credits[slots] > 0
+        self._credits[slots[defended]] -= 1
+        slots, chosen = slots[~defended], fitting[firsts[~defended]]
+        self._keys[slots], self._sizes[slots] = keys[chosen], sizes[chosen]
+        self._ids.put(ranges(slots * self.MAX_IDS, sizes[chosen]), ids[ranges(offsets_of(sizes)[chosen], sizes[chosen])])
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            hashes = mix(hashes + part)
+        return (hashes & self.SLOTS - 1).view(np.int64)
 
 
 def _works_word_by_word(definition: dict[str, Any]) -> bool:
@@ -120,6 +196,7 @@ def _works_word_by_word(definition: dict[str, Any]) -> bool:
 
     return (
         (definition.get("normalizer"), definition.get("pre_tokenizer")) in _WORDWISE_SETUPS
+        and definition["model"].get("type") == "BPE"
         and not definition["model"].get("dropout")
         and all(map(stays_whole, definition.get("added_tokens", [])))
     )
