@@ -8,13 +8,15 @@ disguise to that of the letters under a character language model of the corpus.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortcast.llm.arrays import bytes_of
+from cohortcast.llm.arrays import bytes_of, merge_intervals, offsets_of
 from cohortcast.llm.documents import text_or_empty
 from cohortcast.llm.tasks import count_over
 
@@ -48,6 +50,9 @@ _SUSPICIOUS = re.compile(
     )""",
     re.VERBOSE,
 )
+_LETTER, _SIGN, _MARK, _SEPARATOR, _GAP = (1 << bit for bit in range(5))
+_KINDS = {_LETTER: ascii_lowercase, _SIGN: digits + "@$_", _MARK: "!.*-", _SEPARATOR: " .*-", _GAP: " \n"}
+_KIND_OF_CODE = bytes(sum(kind for kind, members in _KINDS.items() if chr(code) in members) for code in range(256))
 _CACHED_READINGS = 200_000
 _CACHED_LENGTH = 64
 
@@ -71,7 +76,24 @@ class Deobfuscator:
 
     def restore(self, text: str) -> str:
         """``text`` in lower case, with each suspicious stretch replaced by its likeliest reading."""
-        return _SUSPICIOUS.sub(self._reading, text.lower())
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: Sequence[str]) -> list[str]:
+        """:meth:`restore` for many texts. Array operations first narrow down where the slow pattern has to look."""
+        lowered = [text.lower() for text in texts]
+        bounds = offsets_of(np.array([len(text) + 1 for text in lowered], np.int64))
+        starts, stops = _places_to_examine("\n".join(lowered))
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        parts, done = [[] for _ in texts], [0] * len(texts)
+        for row, start, stop in zip(rows.tolist(), (starts - bounds[rows]).tolist(), (stops - bounds[rows]).tolist()):
+            parts[row] += lowered[row][done[row] : start], _SUSPICIOUS.sub(self._reading, lowered[row][start:stop])
+            done[row] = stop
+        return ["".join([*own, text[position:]]) for own, text, position in zip(parts, lowered, done)]
+
+    def text_cost(self, text: str) -> float:
+        """How surprising the words of ``text`` are to the language model."""
+        ngrams = _ngrams(pa.array([text]))
+        return float(self._costs[ngrams[ngrams != 0]].sum())
 
     def decode(self, stretch: str) -> tuple[float, str]:
         """The cheapest path through the lattice of ``stretch``, and its cost."""
@@ -123,12 +145,36 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield choices
 
 
+def _places_to_examine(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of whole words, within lines, outside of which nothing is suspicious."""
+    codes = np.frombuffer(f"\n\n{text}\n\n\n\n".encode("utf-32-le"), "<u4")
+    kinds = np.frombuffer(np.minimum(codes, 128).astype(np.uint8).tobytes().translate(_KIND_OF_CODE), np.uint8)
+    size = len(text)
+
+    def at(values: np.ndarray, shift: int) -> np.ndarray:
+        return values[2 + shift : 2 + shift + size]
+
+    separator, is_letter, is_gap = (kinds & _SEPARATOR) != 0, kinds == _LETTER, (kinds & _GAP) != 0
+    odd = (at(kinds, 0) == _SIGN) | (((at(kinds, 0) & _MARK) != 0) & ~at(is_gap, 1))
+    odd |= (at(codes, 0) == at(codes, 1)) & (at(codes, 0) == at(codes, 2)) & ~at(is_gap, 0)
+    spaced = np.flatnonzero(at(separator, 0) & at(separator, 2) & ~at(is_letter, -2) & ~at(is_letter, 4) & ~at(is_gap, 1))
+    odd, gaps = np.flatnonzero(odd), np.flatnonzero(is_gap) - 2
+    firsts, lasts = np.concatenate([odd, spaced]), np.concatenate([odd, spaced + 2])
+    return merge_intervals(gaps[np.searchsorted(gaps, firsts) - 1] + 1, gaps[np.searchsorted(gaps, lasts, "right")])
+
+
+@cache
 def _symbol(character: str) -> int:
     return int(_SYMBOL_OF_BYTE[character.encode()[0]])
 
 
 def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
-    """Count each letter, and the break after each word, in the context of the same word's letters before it."""
+    np.add.at(counts, _ngrams(texts), 1)
+    counts[0] = 0
+
+
+def _ngrams(texts: pa.Array) -> np.ndarray:
+    """The number of each symbol together with the same word's letters before it; 0 for a break after a break."""
     data, bounds = bytes_of(texts)
     data = np.insert(data, bounds, ord(" "))
     symbols = np.concatenate([np.zeros(_ORDER, np.int32), _SYMBOL_OF_BYTE.take(data[data >> 6 != 2])])
@@ -137,4 +183,4 @@ def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
         earlier = symbols[_ORDER - back : -back]
         in_word = in_word & (earlier != _BREAK)
         ngrams += earlier * in_word * _ALPHABET**back
-    counts[1:] += np.bincount(ngrams, minlength=len(counts))[1:]
+    return ngrams

@@ -126,7 +126,7 @@ def _strength(counts: np.ndarray) -> np.ndarray:
 
 def _restored(deobfuscator: Deobfuscator, texts: pa.Array) -> pa.Array:
     contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return pa.array([deobfuscator.restore(content.decode(errors="replace")) for content in contents], pa.string())
+    return pa.array(deobfuscator.restore_all([content.decode(errors="replace") for content in contents]), pa.string())
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
