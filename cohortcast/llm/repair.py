@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 
-from cohortcast.llm.arrays import offsets_of, run_heads, run_offsets, sort_with_order
+from cohortcast.llm.arrays import mix, offsets_of, run_heads, run_offsets, sort_with_order
 
 # A rule stores two symbols and a length, so it pays from its fourth use on.
 MIN_USES = 4
@@ -83,7 +83,8 @@ def _replace_pairs(sequence: np.ndarray, n_symbols: int, min_uses: int) -> tuple
     offsets = run_offsets(run_heads(ordered))
     counts = np.diff(offsets)
     frequent = np.flatnonzero(counts >= min_uses)
-    frequent = frequent[sort_with_order(counts[frequent])[1]]
+    # Ties go by a hash: in the order of their symbols, all pairs of a rising passage would yield to its last.
+    frequent = frequent[sort_with_order(counts[frequent] << 16 | (mix(frequent) >> 48).view(np.int64))[1]]
 
     # A pair's priority is twice its rank by count. The spare bit lets every other pair of a run "a a a a" win.
     pair_priorities = np.zeros(len(counts), np.int32)
