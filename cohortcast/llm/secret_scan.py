@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.names import named
 from cohortcast.llm.documents import text_or_empty
+from cohortcast.llm.expressions import let
 from cohortcast.llm.joins import join_narrow
 from cohortcast.llm.workspace import Workspace, stage_result
 from cohortcast.session import local_frame
@@ -79,8 +80,8 @@ class BlobLedger:
         return self._spark.read.schema(self.SCHEMA).parquet(*finished)
 
     def by_blob(self) -> DataFrame:
-        """One row per blob, with the rules and findings of all runs."""
-        merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("rules", "findings"))
+        """One row per blob, with the rules and findings of all runs. Runs that overlapped may repeat some."""
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("rules", "findings"))
         return self.entries().groupBy("blob").agg(*merged)
 
     def append(self, entries: DataFrame) -> None:
@@ -165,5 +166,8 @@ def _reported(findings: Column, rules: Sequence[Rule]) -> Column:
         kind = F.element_at(kinds, finding["rank"])
         return F.struct(kind.alias("kind"), finding["start"].alias("start"), finding["stop"].alias("stop"))
 
+    def once_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda finding, i: ~finding.eqNullSafe(F.get(ordered, i - 1)))
+
     current = F.filter(F.transform(findings, ranked), lambda finding: finding["rank"] > 0)
-    return F.transform(F.sort_array(current), with_kind)
+    return F.transform(let(F.sort_array(current), once_each), with_kind)
