@@ -9,7 +9,7 @@ import numpy as np
 HIDDEN_UNITS = 32
 _STEPS = 1200
 _BATCH_ROWS = 256
-_LEARNING_RATE = 0.02
+_LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
 _CALIBRATION_FOLDS = 3
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
@@ -58,10 +58,9 @@ def fit_calibrated_network(features: np.ndarray, labels: np.ndarray, seed: int =
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the least log loss. Platt's softened targets keep it finite on separable data."""
-    n_positive = labels.sum()
-    targets = np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (len(labels) - n_positive + 2))
-    losses = [np.mean(np.logaddexp(0, logits / value) - targets * logits / value) for value in _TEMPERATURES]
+    """The temperature with the least log loss. A weak prior around 1 keeps it from vanishing on separable data."""
+    margins = np.where(labels == 1, logits, -logits)
+    losses = [np.logaddexp(0, -margins / value).sum() + np.log(value) ** 2 for value in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
@@ -70,7 +69,7 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     random = np.random.default_rng(seed)
     width = features.shape[1]
     parameters = [
-        random.normal(0, width**-0.5, (width, HIDDEN_UNITS)),
+        random.normal(0, 0.3 * width**-0.5, (width, HIDDEN_UNITS)),
         np.zeros(HIDDEN_UNITS),
         random.normal(0, HIDDEN_UNITS**-0.5, HIDDEN_UNITS),
         np.zeros(1),
@@ -79,11 +78,11 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
         gradients = _gradients(network, features[rows], labels[rows])
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
+            square += 0.02 * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
     return network
 

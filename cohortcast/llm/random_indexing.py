@@ -24,9 +24,11 @@ DIMENSIONS = 64
 N_FEATURES = DIMENSIONS + 2
 _SIGNS_PER_WORD = 4
 _SIGNS_PER_SHAPE = 4
+_SHAPE_PRIOR = 20.0
 # A text is pooled as if it also had this many average words, so that a few words can't make it look extreme.
 _PRIOR_WORDS = 4
 _POOLED_AT_ONCE = 2048
+_FEATURE_SCALE = np.array([4.0] * DIMENSIONS + [1.0, 8.0])
 
 _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = (1 << bit for bit in range(5))
 _N_SHAPES = 32
@@ -63,7 +65,8 @@ class WordVectors:
         def add_contexts(counters: np.ndarray, texts: pa.Array) -> None:
             rows, offsets = _table_rows(texts)
             np.add.at(counters, rows * width + DIMENSIONS, 1)
-            seconds = np.flatnonzero(~run_heads(owners_of(offsets)))
+            # A word is never its own context, or one stuttering page would reshape its vector.
+            seconds = np.flatnonzero(~run_heads(owners_of(offsets)) & run_heads(rows))
             words = np.concatenate([rows[seconds - 1], rows[seconds]]) * width
             neighbours = np.concatenate([rows[seconds], rows[seconds - 1]])
             for places, signs in zip(*_index_vectors(seed)):
@@ -74,11 +77,16 @@ class WordVectors:
         index = np.zeros((N_ROWS, DIMENSIONS))
         for places, signs in zip(*_index_vectors(seed)):
             index[np.arange(N_ROWS), places] += signs
-        table = _unit(index) + _unit(contexts.astype(np.float64))
+        # A word that was seen rarely or never leans on the contexts of its shape.
+        of_shape = np.repeat(_unit(np.add.reduceat(contexts, _FIRST_ROW_OF_SHAPE)), _ROWS_OF_SHAPE, axis=0)
+        table = _unit(index) + _unit(contexts + _SHAPE_PRIOR * of_shape)
         return cls((table - occurrences @ table / max(occurrences.sum(), 1)).astype(np.float32))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean of its word vectors, of their squared lengths and of the products of neighbours."""
+        """Per text, the mean of its word vectors, of their squared lengths and of the products of neighbours.
+
+        The means are scaled so that the differences between ordinary texts are well below 1.
+        """
         rows, offsets = _table_rows(texts)
         sums = np.zeros((len(texts), N_FEATURES))
         for total, first, last in zip(sums, offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -88,7 +96,7 @@ class WordVectors:
                 own = vectors[:_POOLED_AT_ONCE]
                 total[:DIMENSIONS] += own.sum(axis=0)
                 total[DIMENSIONS:] += np.vdot(own, own), np.vdot(vectors[:-1], vectors[1:])
-        return sums / (np.diff(offsets)[:, None] + _PRIOR_WORDS)
+        return _FEATURE_SCALE * sums / (np.diff(offsets)[:, None] + _PRIOR_WORDS)
 
 
 def _table_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
