@@ -27,7 +27,7 @@ LOOKALIKES = {
 }
 SEPARATORS = " .-_*"
 _LOOKALIKE_COST = 1.5
-_LITERAL_COST = 3.0
+_LITERAL_COST = 6.0
 _SEPARATOR_COST = 1.0
 _DOUBLING_COST = 2.5
 _FURTHER_REPEAT_COST = 0.2

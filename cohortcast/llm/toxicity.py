@@ -1,7 +1,8 @@
 """A toxicity score that disguised spelling doesn't escape: texts are restored first, and then scored.
 
 A few words make a document toxic, however long it is. The score is therefore a logistic model with non-negative
-weights on the counts of *terms*, which are whole words and their beginnings, so harmless text can't dilute it.
+weights on *terms*, which are whole words and their beginnings. A term counts as far as it occurs more often than
+it might by chance in a clean text of that length, so length neither dilutes insults nor adds up to them.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 2_000
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_LOG_RATIO = 1.5
+# A term must be about ten times as frequent in toxic documents, and by a log-likelihood ratio beyond chance.
+_MIN_LOG_RATIO = 2.3
+_MIN_SIGNIFICANCE = 10.0
+_MAX_COUNT = 3
+_CHANCE_MARGIN = 3.0
 _COPY_SHINGLE_WORDS = 5
 _FIT_STEPS = 400
-_SPARSITY = 0.3
 _SHRINKAGE = 0.3
 
 
@@ -45,10 +49,14 @@ class TermCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model and the weighted terms; about 4 MB, whatever the corpus."""
+    """The character model, and the terms with their weights and their ``rates`` per byte of clean text.
+
+    It takes about 4 MB, whatever the corpus.
+    """
 
     deobfuscator: Deobfuscator
     terms: pa.Array
+    rates: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -66,25 +74,26 @@ class ToxicityModel:
         sample = restore_texts(labelled_sample(docs, labels, max_training_rows), deobfuscator, "text")
         with Workspace(docs.sparkSession, "toxicity") as workspace:
             examples = workspace.stage(_without_copies(sample))
-            known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
-            doc_ids, targets = (column.to_numpy() for column in known.columns)
+            known = examples.select("doc_id", "label", F.octet_length("text")).toArrow().sort_by("doc_id")
+            doc_ids, targets, sizes = (column.to_numpy() for column in known.columns)
             typical = _typical_terms(examples, int(targets.sum()), int((1 - targets).sum()), max_terms)
-            terms, log_ratios = typical["term"].combine_chunks(), typical["log_ratio"].to_numpy()
+            terms = typical["term"].combine_chunks()
+            rates = typical["clean_occurrences"].to_numpy() / max(sizes[targets == 0].sum(), 1)
 
-            def count(batch: pa.RecordBatch) -> Columns:
-                found = _count_terms(batch["text"], terms)[1]
+            def cells_of(batch: pa.RecordBatch) -> Columns:
+                found = _evidence(batch["text"], terms, rates)
                 return batch["doc_id"].take(found.rows), found.terms, found.counts
 
-            cells = map_slices(examples, count, "doc_id long, term long, count long").toArrow()
+            cells = map_slices(examples, cells_of, "doc_id long, term long, count double").toArrow()
         cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
         owners, numbers, counts = (column.to_numpy() for column in cells.columns)
-        weights, bias = fit_weights(TermCounts(np.searchsorted(doc_ids, owners), numbers, counts), targets, log_ratios)
-        return cls(deobfuscator, terms.filter(weights > 0), weights[weights > 0], bias)
+        scales = np.log(typical["significance"].to_numpy())
+        weights, bias = fit_weights(TermCounts(np.searchsorted(doc_ids, owners), numbers, counts), targets, scales)
+        return cls(deobfuscator, terms.filter(weights > 0), rates[weights > 0], weights[weights > 0], bias)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        found = _count_terms(_restored(self.deobfuscator, texts), self.terms)[1]
-        evidence = np.bincount(found.rows, self.weights[found.terms] * _strength(found.counts), len(texts))
-        return sigmoid(self.bias + evidence)
+        found = _evidence(_restored(self.deobfuscator, texts), self.terms, self.rates)
+        return sigmoid(self.bias + np.bincount(found.rows, self.weights[found.terms] * found.counts, len(texts)))
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """``docs`` with ``column``, the probability that the whole text is toxic. Nothing but the text counts.
@@ -104,14 +113,14 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator, column: str = "re
 
 
 def fit_weights(cells: TermCounts, labels: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative elastic-net logistic regression by projected Adam. A term of larger scale is penalised less."""
-    values = _strength(cells.counts) * scales[cells.terms]
+    """Non-negative ridge logistic regression by projected Adam. A term of larger scale is penalised less."""
+    values = cells.counts * scales[cells.terms]
     parameters = np.append(np.zeros(len(scales)), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     weights = parameters[:-1]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _FIT_STEPS + 1 if len(scales) else 0):
         errors = sigmoid(parameters[-1] + np.bincount(cells.rows, weights[cells.terms] * values, len(labels))) - labels
-        slopes = np.bincount(cells.terms, errors[cells.rows] * values, len(scales)) + _SPARSITY + _SHRINKAGE * weights
+        slopes = np.bincount(cells.terms, errors[cells.rows] * values, len(scales)) + _SHRINKAGE * weights
         gradient = np.append(slopes, errors.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
@@ -120,8 +129,12 @@ def fit_weights(cells: TermCounts, labels: np.ndarray, scales: np.ndarray) -> tu
     return weights * scales, float(parameters[-1])
 
 
-def _strength(counts: np.ndarray) -> np.ndarray:
-    return np.log2(1 + counts)
+def _evidence(texts: pa.Array, terms: pa.Array, rates: np.ndarray) -> TermCounts:
+    """The counts of ``terms`` less what chance could explain, and no higher than a few."""
+    found = _count_terms(texts, terms)[1]
+    expected = rates[found.terms] * pc.binary_length(texts).to_numpy()[found.rows]
+    excess = found.counts - _CHANCE_MARGIN * (expected + np.sqrt(expected))
+    return found._replace(counts=np.clip(excess, 0, _MAX_COUNT))
 
 
 def _restored(deobfuscator: Deobfuscator, texts: pa.Array) -> pa.Array:
@@ -165,23 +178,30 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def _typical_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> pa.Table:
-    """``term`` and ``log_ratio``, which compares its shares of the toxic and of the clean examples."""
+    """``term``, ``significance`` and ``clean_occurrences`` of the terms that lean most surely to the toxic side."""
 
-    def documents_per_term(batch: pa.RecordBatch) -> Columns:
+    def tallies(batch: pa.RecordBatch) -> Columns:
         terms, found = _count_terms(batch["text"])
-        toxic = batch["label"].to_numpy()[found.rows] == 1
-        return terms, *(np.bincount(found.terms[side], minlength=len(terms)) for side in (toxic, ~toxic))
-
-    # Smoothing adds one document that is toxic and clean in the proportion of the sample.
-    prior = 1 / max(n_toxic + n_clean, 1)
-    log_ratio = F.log((F.col("toxic") / max(n_toxic, 1) + prior) / (F.col("clean") / max(n_clean, 1) + prior))
+        toxic, capped = batch["label"].to_numpy()[found.rows], np.minimum(found.counts, _MAX_COUNT)
+        measures = (toxic, toxic * capped, (1 - toxic) * capped, (1 - toxic) * found.counts)
+        return terms, *(np.bincount(found.terms, measure, len(terms)).astype(np.int64) for measure in measures)
+
+    names = ("toxic_documents", "toxic", "clean", "clean_occurrences")
+    per_slice = map_slices(examples, tallies, ", ".join(["term string", *(f"{name} long" for name in names)]))
+    toxic, clean, share = F.col("toxic"), F.col("clean"), (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+    # Smoothing adds one occurrence that is toxic and clean in the proportion of the examples.
+    log_ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
+    significance = sum(
+        F.when(count > 0, count * F.log(count / (toxic + clean) / expected)).otherwise(0.0)
+        for count, expected in ((toxic, share), (clean, 1 - share))
+    )
     return (
-        map_slices(examples, documents_per_term, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("log_ratio", log_ratio)
-        .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("log_ratio") >= _MIN_LOG_RATIO))
-        .orderBy(F.desc(F.col("toxic") * F.col("log_ratio")), "term")
-        .limit(max_terms if n_clean else 0)
+        per_slice.groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .withColumn("significance", significance)
+        .where(F.col("toxic_documents") >= _MIN_TOXIC_DOCUMENTS)
+        .where((log_ratio >= _MIN_LOG_RATIO) & (F.col("significance") >= _MIN_SIGNIFICANCE))
+        .orderBy(F.desc("significance"), "term")
+        .limit(max_terms)
         .toArrow()
     )
