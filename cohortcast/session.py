@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,31 +40,39 @@ _UNLESS_SET = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# How many running blocks of default_settings rely on each session and setting.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster size, memory and partition counts are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("cohortcast").config(map={**_AT_START, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unless_set(spark, _UNLESS_SET)
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, until the block ends."""
-    applied = _set_unless_set(spark, settings)
+    """Apply those of ``settings`` that the session leaves unset, until the last block that wants them ends."""
+    with _holders_lock:
+        held = [name for name in settings if (spark, name) in _holders or spark.conf.get(name, None) is None]
+        for name in held:
+            if (spark, name) not in _holders:
+                spark.conf.set(name, settings[name])
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -90,7 +100,7 @@ def local_row(spark: SparkSession, fields: Mapping[str, Any]) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, disk_only: bool = False) -> Iterator[DataFrame]:
     """Keep ``frame`` in memory or on disk while it is read repeatedly. Lost blocks are recomputed."""
     level = frame.storageLevel
     if level.useMemory or level.useDisk:
@@ -98,7 +108,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         return
     try:
         with default_settings(frame.sparkSession, WIDE_ROWS | _COALESCED_CACHE):
-            yield frame.persist()
+            yield frame.persist(StorageLevel.DISK_ONLY) if disk_only else frame.persist()
     finally:
         frame.unpersist()
 

@@ -7,6 +7,9 @@ import pytest
 
 from cohortcast.census.tables import SCHEMAS
 
+# Keeps shuffles of a few test rows as wide as those of a large table.
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def _sort_key(row):
     exact = [(value is None, repr(value)) for value in row if not isinstance(value, float | list)]
