@@ -12,15 +12,15 @@ import math
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.errors import DataCheckError
-from cohortcast.functions.literals import array_literal
-from cohortcast.session import shuffle_partitions
+from cohortcast.functions.names import named
+from cohortcast.session import local_frame, shuffle_partitions
 
 SEED = 42
 HOLDOUT_FRACTION = 0.2
@@ -31,7 +31,8 @@ _HASH_BITS = 64
 # Each counting pass narrows a cut to one of 2**_STEP_BITS buckets, until at most _MAX_FETCH keys are left.
 _STEP_BITS = 10
 _MAX_FETCH = 4_096
-_MAX_INDEX_BITS = 20
+# A permutation sorts its rows in buckets of about this size, until there are 2**_MAX_PAIRING_BITS of them.
+_PAIRING_ROWS, _MAX_PAIRING_BITS = 1_024, 16
 
 
 class _Bucket(NamedTuple):
@@ -149,31 +150,52 @@ def sample_exact(frame: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int
     return frame.where(draw_blocks(frame, key, lambda _: [size], seed, "sample") == 0)
 
 
-def shuffled_index(frame: DataFrame, key: str, seed: int, purpose: str) -> Column:
-    """Each row's place, from 1 without gaps, in a random order of ``frame``.
-
-    Rows are numbered within hash buckets, many per shuffle partition, and shifted by the bucket's start.
-    """
-    bits = min((32 * shuffle_partitions(frame.sparkSession)).bit_length(), _MAX_INDEX_BITS)
-    position, half = _draw_hash(key, seed, purpose), 1 << (bits - 1)
-    sizes = dict(_bucket_sizes(frame.select(position.alias("hash")), bits))
-    starts = list(accumulate((sizes.get(prefix, 0) for prefix in range(-half, half)), initial=0))
-    bucket = (F.shiftright(position, _HASH_BITS - bits) + half).cast("int")
-    within = F.row_number().over(Window.partitionBy(bucket).orderBy(position, key))
-    return array_literal(starts, "bigint")[bucket] + within
-
-
 def attach_donor(
     frame: DataFrame, key: str, columns: Sequence[str], seed: int = SEED, out: str = "donor"
 ) -> DataFrame:
-    """Add the struct ``out`` with ``columns`` of the row that a uniform random permutation pairs it with."""
-    donors = frame.select(shuffled_index(frame, key, seed, "donor").alias("_place"), F.struct(*columns).alias(out))
-    recipients = frame.withColumn("_place", shuffled_index(frame, key, seed, "recipient"))
-    # A named partition count keeps Spark from merging small partitions that are costly to score. Both sides
-    # need it, because either may end up broadcast.
-    n_partitions = shuffle_partitions(frame.sparkSession)
-    recipients, donors = (side.repartition(n_partitions, "_place") for side in (recipients, donors))
-    return recipients.join(donors, "_place").drop("_place")
+    """Add the struct ``out`` with ``columns`` of the row that a uniform random permutation pairs it with.
+
+    Rows stand in one random order as donors and in another as recipients, and equal places are paired. Both orders
+    are cut into hash buckets. Donors are ranked within theirs and sent on to the recipients' bucket that holds
+    their place, so the full rows are shuffled only once.
+    """
+    spark = frame.sparkSession
+    bits = min(max((frame.count() // _PAIRING_ROWS).bit_length(), 6), _MAX_PAIRING_BITS)
+    giving, taking = (_draw_hash(key, seed, purpose) for purpose in ("donor", "recipient"))
+    source, target = (F.shiftright(position, _HASH_BITS - bits) for position in (giving, taking))
+    sizes = sorted(frame.select(F.posexplode(F.array(source, target))).groupBy("pos", "col").count().collect())
+    routes = _routes(*([(bucket, size) for side, bucket, size in sizes if side == wanted] for wanted in (0, 1)))
+
+    rank = F.row_number().over(Window.partitionBy("_source").orderBy("_order"))
+    donated = F.struct(*(named(name).alias(name) for name in columns)).alias(out)
+    donors = (
+        frame.select(source.alias("_source"), F.struct(giving.alias("hash"), key).alias("_order"), donated)
+        .withColumn("_rank", rank)
+        # At most two routes per bucket.
+        .join(F.broadcast(local_frame(spark, routes, "_source long, _first long, _last long, _bucket long")), "_source")
+        .where("_rank BETWEEN _first AND _last")
+        .select("_bucket", F.lit(False).alias("_takes"), "_order", out)
+    )
+    recipients = frame.withColumns(
+        {"_bucket": target, "_takes": F.lit(True), "_order": F.struct(taking.alias("hash"), key)}
+    )
+    # A named partition count keeps Spark from merging small partitions that are costly to score.
+    both = recipients.unionByName(donors, allowMissingColumns=True)
+    both = both.repartition(min(shuffle_partitions(spark), 1 << bits), "_bucket")
+    ranked = both.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket", "_takes").orderBy("_order")))
+    paired = ranked.withColumn(out, F.lag(out).over(Window.partitionBy("_bucket").orderBy("_rank", "_takes")))
+    return paired.where("_takes").drop("_bucket", "_takes", "_order", "_rank")
+
+
+def _routes(sources: Sequence[tuple[int, int]], targets: Sequence[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """For two lists of buckets and sizes: from which first to which last rank each source feeds which target."""
+    source_starts, target_starts = ([*accumulate((size for _, size in side), initial=0)] for side in (sources, targets))
+    routes = []
+    for start, stop in pairwise(sorted({*source_starts, *target_starts})):
+        source, target = bisect_right(source_starts, start) - 1, bisect_right(target_starts, start) - 1
+        before = source_starts[source]
+        routes.append((sources[source][0], start - before + 1, stop - before, targets[target][0]))
+    return routes
 
 
 def permute_column(frame: DataFrame, key: str, column: str, seed: int = SEED, out: str | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def test_a_permutation_keeps_all_values_and_mixes_a_sorted_table(spark):
 
 
 @pytest.mark.parametrize("donated", [["id"], ["key", "id", "text"]], ids=["donors narrower", "donors wider"])
-def test_paired_rows_stay_spread_whichever_side_is_broadcast(spark, donated):
+def test_paired_rows_stay_spread_however_few_they_are(spark, donated):
     with cached(persons(spark, 500).withColumn("text", F.md5("key"))) as frame:
         assert sampling.attach_donor(frame, "key", donated).rdd.getNumPartitions() == 8
 
