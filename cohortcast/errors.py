@@ -11,7 +11,3 @@ class DataCheckError(CohortcastError):
 
 class MissingInputError(CohortcastError):
     """A source file, saved table or saved model is absent or only half written."""
-
-
-class TooManyCategoriesError(DataCheckError):
-    """A predictor is too fine, like an identifier, to become part of a model."""

@@ -3,99 +3,133 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Hashable, Mapping, Sequence
-from typing import Any
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cohortcast.errors import TooManyCategoriesError
 from cohortcast.functions.literals import array_literal
 from cohortcast.functions.missing import as_category, as_number
 from cohortcast.learning.problem import Problem
+from cohortcast.learning.vocabulary import Vocabulary, fit_vocabularies
+from cohortcast.operators.joins import join_many_to_one
 from cohortcast.operators.quantiles import summarise_pools
-from cohortcast.operators.reshape import long_categories
 from cohortcast.session import run_concurrently
+from cohortcast.sources.parquet import load_table, save_table
 
 FEATURES = "features"
-# An encoder is part of the model and travels to every executor, which bounds its size.
-MAX_CATEGORIES = 100_000
+
+
+class Block(NamedTuple):
+    """The adjacent slots of one raw predictor, and the number of levels of each; 0 for a quantity."""
+
+    predictor: str
+    n_slots: int
+    n_levels: int
 
 
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the vector column ``features``. An unseen category gives all zeros in its predictor's slots.
 
     Learned values enter the plan as array constants rather than as one expression per column, which keeps
-    the generated code small enough for the JVM to compile.
+    the generated code small enough for the JVM to compile. The categories of a very fine predictor lie in a table
+    instead and are joined, with the same result.
     """
 
     medians = Param(Params._dummy(), "medians", "fill value by numeric predictor, in slot order")
     modes = Param(Params._dummy(), "modes", "fill value by categorical predictor")
-    categories = Param(Params._dummy(), "categories", "ascending categories by predictor, in slot order")
+    categories = Param(Params._dummy(), "categories", "by predictor in slot order, its categories or their number")
+    table = Param(Params._dummy(), "table", "where the categories lie that are given only by their number")
     one_hot = Param(Params._dummy(), "one_hot", "whether a category gets its own slot, or a number in one slot")
 
     @classmethod
     def from_statistics(
-        cls, medians: Mapping[str, float | None], counts: Mapping[str, Mapping[str, int]], one_hot: bool = True
+        cls, medians: Mapping[str, float | None], vocabulary: Vocabulary, one_hot: bool = True
     ) -> FeatureEncoderModel:
-        """Build the encoder from medians and category counts. A predictor without values gets no slot."""
-        categories = {name: sorted(tally) for name, tally in counts.items() if tally}
-        return cls()._set(
-            medians={name: median for name, median in medians.items() if median is not None},
-            modes={name: max(ascending, key=counts[name].get) for name, ascending in categories.items()},
-            categories=categories,
-            one_hot=one_hot,
-        )
+        """A predictor without values gets no slot."""
+        present = {name: median for name, median in medians.items() if median is not None}
+        return cls()._set(medians=present, one_hot=one_hot, **vocabulary._asdict())
 
     @classmethod
-    def from_record(cls, record: Mapping[str, Any]) -> FeatureEncoderModel:
-        return cls()._set(**record)
+    def from_record(cls, record: Mapping[str, Any], table: str) -> FeatureEncoderModel:
+        """The encoder of :meth:`to_record`, whose :meth:`copy_table` lies at ``table``."""
+        return cls()._set(**record, table=table)
 
     def to_record(self) -> dict[str, Any]:
-        """All that was learned, as plain JSON values."""
-        return {param.name: self.getOrDefault(param) for param in self.params}
-
-    def slots(self) -> list[tuple[str, int]]:
-        """For each slot of the vector: its raw predictor and its number of levels, 0 for a quantity."""
-        slots = [(name, 0) for name in self.getOrDefault(self.medians)]
-        for name, values in self.getOrDefault(self.categories).items():
-            slots += [(name, 2)] * len(values) if self.getOrDefault(self.one_hot) else [(name, len(values))]
-        return slots
-
-    def encode(self, dataset: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-        """Add the vectors. With ``only``, the other predictors aren't read and their slots stay 0."""
-        read = {name for name, _ in self.slots()} if only is None else set(only)
-        blocks = []
+        """All that was learned but the table, as plain JSON values."""
+        return {param.name: self.getOrDefault(param) for param in self.params if param.name != "table"}
+
+    def copy_table(self, spark: SparkSession, path: str) -> None:
+        """Save the table of categories at ``path``, if there is one."""
+        source = self.getOrDefault(self.table)
+        if source != path and any(isinstance(known, int) for known in self.getOrDefault(self.categories).values()):
+            save_table(load_table(spark, source), path)
+
+    def blocks(self) -> list[Block]:
+        """The layout of the vector."""
+        blocks = [Block(name, 1, 0) for name in self.getOrDefault(self.medians)]
+        for name, known in self.getOrDefault(self.categories).items():
+            size = known if isinstance(known, int) else len(known)
+            blocks.append(Block(name, size, 2) if self.getOrDefault(self.one_hot) else Block(name, 1, size))
+        return blocks
+
+    @property
+    def n_slots(self) -> int:
+        return sum(block.n_slots for block in self.blocks())
+
+    @property
+    def n_levels(self) -> int:
+        """The most levels that any slot has."""
+        return max((block.n_levels for block in self.blocks()), default=0)
+
+    def encode(self, dataset: DataFrame, only: Collection[str] | None = None, out: str = FEATURES) -> DataFrame:
+        """Add the vectors as ``out``. With ``only``, the other predictors aren't read and their slots stay 0."""
+        read = {block.predictor for block in self.blocks()} if only is None else set(only)
+        parts = []
+
+        def next_part() -> str:
+            parts.append(f"_part{len(parts)}")
+            return parts[-1]
+
         if self.getOrDefault(self.medians):
-            blocks.append("_numbers")
-            dataset = self._with_numbers(dataset, read, blocks[-1])
-        if self.getOrDefault(self.categories):
-            blocks.append("_categories")
-            add_block = self._with_indicators if self.getOrDefault(self.one_hot) else self._with_category_numbers
-            dataset = add_block(dataset, read, blocks[-1])
-        return VectorAssembler(inputCols=blocks, outputCol=FEATURES).transform(dataset).drop(*blocks)
+            dataset = self._with_numbers(dataset, read, next_part())
+        add_listed = self._with_indicators if self.getOrDefault(self.one_hot) else self._with_category_numbers
+        for in_table, run in groupby(self.getOrDefault(self.categories).items(), lambda item: isinstance(item[1], int)):
+            if in_table:
+                for name, size in run:
+                    dataset = self._with_joined(dataset, name, size, name in read, next_part())
+            else:
+                dataset = add_listed(dataset, dict(run), read, next_part())
+        return VectorAssembler(inputCols=parts, outputCol=out).transform(dataset.drop(out)).drop(*parts)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Encode for fitting. Given the levels, trees try every category, not just those in a sample of rows."""
-        slots, attributes = self.slots(), {}
-        for index, (_, levels) in enumerate(slots):
+        attributes = {}
+        for index, levels in enumerate(block.n_levels for block in self.blocks() for _ in range(block.n_slots)):
             kind, details = ("nominal", {"num_vals": levels}) if levels else ("numeric", {})
             attributes.setdefault(kind, []).append({"idx": index, **details})
-        return self.encode(dataset).withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(slots), "attrs": attributes}})
+        layout = {"ml_attr": {"num_attrs": self.n_slots, "attrs": attributes}}
+        return self.encode(dataset).withMetadata(FEATURES, layout)
 
     def _with_numbers(self, dataset: DataFrame, read: Collection[str], out: str) -> DataFrame:
         medians = self.getOrDefault(self.medians)
         numbers = F.array(*[as_number(name) if name in read else F.lit(0.0) for name in medians])
         filled = F.zip_with(numbers, array_literal(list(medians.values()), "double"), F.nvl)
-        return _with_vector(dataset, out, filled, len(medians))
+        return _with_vector(dataset, out, array_to_vector(filled), len(medians))
 
-    def _with_indicators(self, dataset: DataFrame, read: Collection[str], out: str) -> DataFrame:
-        """All predictors share one hash lookup of ``predictor number=category`` terms."""
-        categories, modes = self.getOrDefault(self.categories), self.getOrDefault(self.modes)
+    def _with_indicators(
+        self, dataset: DataFrame, categories: Mapping[str, list[str]], read: Collection[str], out: str
+    ) -> DataFrame:
+        """The predictors share one hash lookup of ``predictor number=category`` terms."""
+        modes = self.getOrDefault(self.modes)
         prefixes = {name: f"{number}=" for number, name in enumerate(categories)}
         rules = {name: {"prefix": prefixes[name], "fill": modes[name]} for name in categories if name in read}
         terms = F.zip_with(
@@ -107,9 +141,11 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         lookup = CountVectorizerModel.from_vocabulary(known, "_terms", out)
         return lookup.transform(dataset.withColumn("_terms", terms)).drop("_terms")
 
-    def _with_category_numbers(self, dataset: DataFrame, read: Collection[str], out: str) -> DataFrame:
+    def _with_category_numbers(
+        self, dataset: DataFrame, categories: Mapping[str, list[str]], read: Collection[str], out: str
+    ) -> DataFrame:
         """One slot per predictor with the category's place from 0, or -1 for an unseen one."""
-        categories, modes = self.getOrDefault(self.categories), self.getOrDefault(self.modes)
+        modes = self.getOrDefault(self.modes)
         places = F.zip_with(
             F.array(*[as_category(name) if name in read else F.lit(known[0]) for name, known in categories.items()]),
             array_literal(
@@ -118,55 +154,58 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             ),
             lambda value, rule: (F.array_position(rule["known"], F.coalesce(value, rule["fill"])) - 1).cast("double"),
         )
-        return _with_vector(dataset, out, places, len(categories))
+        return _with_vector(dataset, out, array_to_vector(places), len(categories))
+
+    def _with_joined(self, dataset: DataFrame, name: str, size: int, is_read: bool, out: str) -> DataFrame:
+        """The slots of a predictor whose categories lie in the table."""
+        one_hot = self.getOrDefault(self.one_hot)
+        place = F.lit(None if one_hot else 0).cast("int")
+        if is_read:
+            known = load_table(dataset.sparkSession, self.getOrDefault(self.table)).where(F.col("feature") == name)
+            lookup = known.select(F.col("category").alias("_category"), F.col("place").alias("_place"))
+            filled = F.coalesce(as_category(name), F.lit(self.getOrDefault(self.modes)[name]))
+            dataset = join_many_to_one(dataset.withColumn("_category", filled), lookup, "_category", validate=False)
+            place = F.col("_place")
+        vector = _indicator(place, size) if one_hot else array_to_vector(F.array(F.coalesce(place, F.lit(-1))))
+        return _with_vector(dataset, out, vector, size if one_hot else 1).drop("_category", "_place")
+
+
+def _with_vector(dataset: DataFrame, name: str, vector: Column, size: int) -> DataFrame:
+    """Declaring the size spares the assembler a job that would compute a first row to find it."""
+    return dataset.select("*", vector.alias(name, metadata={"ml_attr": {"num_attrs": size}}))
 
 
-def _with_vector(dataset: DataFrame, name: str, values: Column, size: int) -> DataFrame:
-    """Declaring the size spares the assembler a job that would compute a first row to find it."""
-    return dataset.select("*", array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}}))
+def _indicator(place: Column, size: int) -> Column:
+    """A sparse vector with 1 at ``place``, or none if that is null. Spark can build one only from its JSON form."""
+    indices = F.array_compact(F.array(place))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": F.array_repeat(F.lit(1.0), F.size(indices))}
+    spelled = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
+    return F.from_json(spelled, ArrayType(VectorUDT()))[0]
 
 
 class FeatureEncoder(Estimator):
     """Learns fill values and categories; usable as the first stage of any ``pyspark.ml`` pipeline."""
 
-    def __init__(self, problem: Problem, max_categories: int = MAX_CATEGORIES):
+    def __init__(self, problem: Problem):
         super().__init__()
-        self.problem, self.max_categories = problem, max_categories
+        self.problem = problem
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        rows = dataset.withColumn("_fold", F.lit(0))
-        return fit_encoders(rows, self.problem, "_fold", {"all": [0]}, self.max_categories)["all"]
+        return fit_encoders(dataset.withColumn("_fold", F.lit(0)), self.problem, "_fold", {"all": [0]})["all"]
 
 
 def fit_encoders(
-    rows: DataFrame,
-    problem: Problem,
-    fold: str,
-    pools: Mapping[Hashable, Sequence[int]],
-    max_categories: int = MAX_CATEGORIES,
+    rows: DataFrame, problem: Problem, fold: str, pools: Mapping[Hashable, Sequence[int]]
 ) -> dict[Hashable, FeatureEncoderModel]:
     """For each named pool of folds, the encoder learned from its rows alone. All come from the same scans."""
-
-    def count_categories() -> list[Row]:
-        cells = long_categories(rows, problem.categorical, keep=[fold]).where(F.col("value").isNotNull())
-        per_pool = [F.count_if(F.col(fold).isin(*folds)) for folds in pools.values()]
-        counts = cells.groupBy("ordinal", "value").agg(F.array(*per_pool))
-        tallies = counts.take(max_categories + 1)
-        if len(tallies) > max_categories:
-            finest = problem.categorical[counts.groupBy("ordinal").count().orderBy(F.desc("count")).first().ordinal]
-            raise TooManyCategoriesError(f"A model can't hold over {max_categories} categories; roll up {finest}.")
-        return tallies
-
-    summaries, tallies = run_concurrently(
-        rows.sparkSession, lambda: summarise_pools(rows, problem.numeric, fold, pools), count_categories
+    summaries, vocabularies = run_concurrently(
+        rows.sparkSession,
+        lambda: summarise_pools(rows, problem.numeric, fold, pools),
+        lambda: fit_vocabularies(rows, problem.categorical, fold, list(pools.values()), problem.listed_categories),
     )
-
-    def encoder(index: int, pool: Hashable) -> FeatureEncoderModel:
-        counts = {name: {} for name in problem.categorical}
-        for ordinal, category, n_rows in tallies:
-            if n_rows[index]:
-                counts[problem.categorical[ordinal]][category] = n_rows[index]
-        medians = {name: summary.median for name, summary in summaries[pool].items()}
-        return FeatureEncoderModel.from_statistics(medians, counts, problem.one_hot)
-
-    return {pool: encoder(index, pool) for index, pool in enumerate(pools)}
+    return {
+        pool: FeatureEncoderModel.from_statistics(
+            {name: summary.median for name, summary in summaries[pool].items()}, vocabulary, problem.one_hot
+        )
+        for pool, vocabulary in zip(pools, vocabularies, strict=True)
+    }

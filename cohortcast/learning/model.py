@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import MissingInputError
-from cohortcast.learning.encoding import FEATURES, FeatureEncoderModel
+from cohortcast.learning.encoding import FeatureEncoderModel
 from cohortcast.learning.problem import Problem
-from cohortcast.learning.regressors import FAMILIES, Settings
+from cohortcast.learning.regressors import FAMILIES, Settings, class_name, named_class
 from cohortcast.operators.metrics import residuals
 from cohortcast.sources import files
 
-_CARD, _TREES = "model.json", "trees"
+log = logging.getLogger(__name__)
+
+_CARD, _REGRESSOR, _CATEGORIES = "model.json", "regressor", "categories"
+_VECTOR = "_vector"
 # From here on, expanding a sparse vector once is cheaper than searching it at every split.
 _MANY_TREES = 100
 
 
 @dataclass(frozen=True)
 class FittedModel:
-    """An encoder and the trees behind it, with what they were fitted on."""
+    """An encoder and the regressor behind it, with what they were fitted on."""
 
     encoder: FeatureEncoderModel
-    trees: Model
+    regressor: Model
     problem: Problem
     settings: Settings
     n_train: int
 
     def as_pipeline(self) -> PipelineModel:
         """The same model for tools that expect an MLlib pipeline."""
-        return PipelineModel([self.encoder, self.trees])
+        return PipelineModel([self.encoder, self.regressor])
 
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows with the :attr:`used_predictors`. No other column is read, and none shuffled."""
-        encoded = self.encoder.encode(frame, self.used_predictors)
+    def score(self, frame: DataFrame, out: str = "prediction") -> DataFrame:
+        """Add the prediction ``out`` to rows with the :attr:`used_predictors`. No other column is read."""
+        encoded = self.encoder.encode(frame, self.used_predictors, _VECTOR).drop(out)
         if self.settings.n_trees >= _MANY_TREES:
-            encoded = encoded.withColumn(FEATURES, array_to_vector(vector_to_array(FEATURES)))
-        return self.trees.transform(encoded).drop(FEATURES)
+            encoded = encoded.withColumn(_VECTOR, array_to_vector(vector_to_array(_VECTOR)))
+        columns = {self.regressor.featuresCol: _VECTOR, self.regressor.predictionCol: out}
+        return self.regressor.transform(encoded, columns).drop(_VECTOR)
 
     def errors(self, labeled: DataFrame) -> DataFrame:
         """Score labeled rows and add their residuals."""
@@ -48,26 +55,33 @@ class FittedModel:
 
     @cached_property
     def used_predictors(self) -> list[str]:
-        """The raw predictors that some split reads, in column order."""
-        weights = zip(self.encoder.slots(), self.trees.featureImportances.toArray(), strict=True)
-        used = {name for (name, _), weight in weights if weight != 0}
+        """The raw predictors that a prediction depends on, in column order: for trees, those in some split."""
+        blocks = self.encoder.blocks()
+        weights = getattr(self.regressor, "featureImportances", None)
+        slots = np.arange(self.encoder.n_slots) if weights is None else np.flatnonzero(weights.toArray())
+        ends = np.cumsum([block.n_slots for block in blocks])
+        used = {blocks[index].predictor for index in np.unique(np.searchsorted(ends, slots, "right"))}
         return [name for name in self.problem.predictors if name in used]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``: the trees in MLlib's format and all else in a readable JSON card.
+        """Replace the model at ``path``: the regressor in MLlib's format, a JSON card and any table of categories.
 
-        The card is blanked first and filled last, so new trees are never loaded with an old encoder.
+        The card is blanked first and filled last, so a new regressor is never loaded with an old encoder.
         """
         card = {
             "family": self.settings.family,
             "settings": asdict(self.settings),
+            "settings_used": json.loads(self.settings.to_json(self.encoder.n_levels)),
+            "regressor": class_name(self.regressor),
             "n_train": self.n_train,
             "problem": asdict(self.problem),
             "encoder": self.encoder.to_record(),
         }
         files.write_record(spark, files.join(path, _CARD), {})
-        self.trees.write().overwrite().save(files.join(path, _TREES))
+        self.regressor.write().overwrite().save(files.join(path, _REGRESSOR))
+        self.encoder.copy_table(spark, files.join(path, _CATEGORIES))
         files.write_record(spark, files.join(path, _CARD), card)
+        log.info("Saved the %s model at %s", self.settings.family, path)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -81,8 +95,8 @@ class FittedModel:
         settings = FAMILIES[card["family"]](**card["settings"])
         problem = {name: tuple(value) if isinstance(value, list) else value for name, value in card["problem"].items()}
         return cls(
-            FeatureEncoderModel.from_record(card["encoder"]),
-            settings.model_type.load(files.join(path, _TREES)),
+            FeatureEncoderModel.from_record(card["encoder"], files.join(path, _CATEGORIES)),
+            named_class(card["regressor"], Model).load(files.join(path, _REGRESSOR)),
             Problem(**problem),
             settings,
             card["n_train"],

@@ -19,6 +19,9 @@ class Problem:
 
     With ``one_hot`` every category has a slot and a split asks for one category. Without it every predictor
     has a slot and a split asks for a set of categories, which makes large fits several times cheaper.
+
+    Up to ``listed_categories`` travel inside a model. Those of finer predictors are kept in a table and joined,
+    which changes the plan but no prediction.
     """
 
     key: str
@@ -27,6 +30,7 @@ class Problem:
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
     one_hot: bool = True
+    listed_categories: int = 100_000
 
     @classmethod
     def from_types(
@@ -50,6 +54,10 @@ class Problem:
             categorical=(*of_type(_CATEGORIES), *codes),
         )
 
+    def roles(self) -> dict[str, str]:
+        """``numeric`` or ``categorical`` by predictor, in the order of the model input."""
+        return dict.fromkeys(self.numeric, "numeric") | dict.fromkeys(self.categorical, "categorical")
+
     @property
     def categorical_in_column_order(self) -> list[str]:
         return [name for name in self.predictors if name in self.categorical]

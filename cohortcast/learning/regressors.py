@@ -1,102 +1,123 @@
-"""Settings of the three model families, and the MLlib estimators that they stand for.
-
-MLlib has no rule for the rows that a node needs in order to split, only one for the rows of a leaf.
-``min_split`` therefore asks for leaves of half that size, so that no smaller node is ever split.
-"""
+"""Settings of the model families, and the MLlib estimators that they stand for."""
 
 from __future__ import annotations
 
 import json
+import logging
 import math
-import operator
+import pkgutil
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.errors import CohortcastError
 from cohortcast.learning.encoding import FEATURES
 
+log = logging.getLogger(__name__)
+
 # The greatest depth that MLlib grows; it stands in for an unbounded one.
 DEEPEST = 30
 # Beyond this depth, remembering each row's node is cheaper than sending the trees to every task.
 _SHALLOW = 10
-# Cutting a forest off adds a plan step per tree left out, so only forests of similar size share a fit.
-_MOST_TREES_CUT_OFF = 400
 
 
-@dataclass(frozen=True, kw_only=True)
 class Settings(ABC):
-    """What all families share. ``max_depth=None`` is unbounded; ``max_bins`` bounds a number's thresholds."""
+    """An unfitted regressor as a hashable value, which a search can vary and a saved model can name."""
 
     family: ClassVar[str]
-    model_type: ClassVar[type]
-
-    max_depth: int | None = None
-    min_split: int = 2
-    min_leaf: int = 1
-    max_bins: int = 128
+    n_trees: int
 
     @abstractmethod
     def estimator(self, label: str, seed: int) -> Estimator:
         """An unfitted regressor from the ``features`` vector to ``label``."""
 
-    def fit(self, rows: DataFrame, label: str, seed: int) -> Model:
-        """Fit the trees to encoded rows. MLlib needs a bin for every level of a categorical slot."""
-        categorical = rows.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
-        bins = max([self.max_bins, *(slot["num_vals"] for slot in categorical)])
-        return self.estimator(label, seed).setMaxBins(bins).fit(rows)
+    @abstractmethod
+    def values(self) -> dict[str, Any]:
+        """The settings by name, as they were asked for."""
 
-    def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
-        """The RMSE on encoded ``rows`` of ``model`` cut off after each number of trees in ``sizes``, in one scan."""
-        return [model.transform(rows).agg(_rmse(F.col("prediction"), label)).first()[0]] * len(sizes)
+    @abstractmethod
+    def changed(self, values: Mapping[str, Any]) -> Settings:
+        """These settings with other ``values``. An unknown name is refused."""
 
-    @property
-    def leaf_size(self) -> int:
-        return max(self.min_leaf, math.ceil(self.min_split / 2))
+    def effective(self, n_levels: int = 0) -> Settings:
+        """The settings that a fit really uses, if no categorical slot of its input has more than ``n_levels``."""
+        return self
 
     def fit_key(self) -> Hashable:
-        """Equal for settings that one fit, that with the most trees, can score.
+        """Equal for settings that one fit, that with the most trees, can score exactly."""
+        return self.effective()
 
-        Node-size rules that come to the same leaf size grow the same trees, and the first trees of an
-        ensemble are a smaller ensemble.
-        """
-        grown = {**asdict(self), "n_trees": None, "min_split": None, "min_leaf": self.leaf_size}
-        return (self.family, *grown.values())
+    def fit(self, rows: DataFrame, label: str, seed: int, n_levels: int = 0) -> Model:
+        return self.effective(n_levels).estimator(label, seed).fit(rows)
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
+    def rmse_of(self, model: Model, rows: DataFrame, label: str, sharing: Sequence[Settings]) -> list[float]:
+        """The RMSE on encoded ``rows`` for each of the settings ``sharing`` this fitted ``model``."""
+        rmse = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(label), 2)))
+        return [model.transform(rows).agg(rmse).first()[0]] * len(sharing)
 
-    def _tree_parameters(self, label: str, seed: int) -> dict[str, Any]:
+    def to_json(self, n_levels: int = 0) -> str:
+        """The :meth:`effective` values, and under ``requested`` those that were asked for differently."""
+        used = self.effective(n_levels).values()
+        requested = {name: value for name, value in self.values().items() if value != used[name]}
+        return json.dumps(used | ({"requested": requested} if requested else {}), sort_keys=True)
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreeSettings(Settings):
+    """What the tree families share. ``max_depth=None`` is unbounded; ``max_bins`` bounds a number's thresholds.
+
+    MLlib has no rule for the rows that a node needs in order to split, only one for the rows of a leaf.
+    ``min_split`` therefore asks for leaves of half that size, so that no smaller node is ever split. MLlib also
+    stops at depth 30, and needs a bin for every level of a categorical slot.
+    """
+
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+    max_bins: int = 128
+
+    def values(self) -> dict[str, Any]:
+        return asdict(self)
+
+    def changed(self, values: Mapping[str, Any]) -> TreeSettings:
+        require_known(values, [field.name for field in fields(self)], type(self).__name__)
+        return replace(self, **values)
+
+    def effective(self, n_levels: int = 0) -> TreeSettings:
+        leaf = max(self.min_leaf, math.ceil(self.min_split / 2))
         depth = DEEPEST if self.max_depth is None else self.max_depth
+        return replace(self, max_depth=depth, min_leaf=leaf, min_split=2 * leaf, max_bins=max(self.max_bins, n_levels))
+
+    def fit(self, rows: DataFrame, label: str, seed: int, n_levels: int = 0) -> Model:
+        model = super().fit(rows, label, seed, n_levels)
+        if self.max_depth is None and any(tree.depth == DEEPEST for tree in getattr(model, "trees", [model])):
+            log.warning("%s: a tree that was to be unbounded stopped at depth %d", self.family, DEEPEST)
+        return model
+
+    def _tree_parameters(self, label: str, seed: int) -> dict[str, Any]:
+        used = self.effective()
         return {
             "featuresCol": FEATURES,
             "labelCol": label,
             "seed": seed,
-            "maxDepth": depth,
-            "maxBins": self.max_bins,
-            "minInstancesPerNode": self.leaf_size,
-            "cacheNodeIds": depth > _SHALLOW,
+            "maxDepth": used.max_depth,
+            "maxBins": used.max_bins,
+            "minInstancesPerNode": used.min_leaf,
+            "cacheNodeIds": used.max_depth > _SHALLOW,
         }
 
 
 @dataclass(frozen=True, kw_only=True)
-class Tree(Settings):
+class Tree(TreeSettings):
     """A single squared-error tree: the baseline that the ensembles have to beat."""
 
     family = "decision_tree"
-    model_type = DecisionTreeRegressionModel
     n_trees = 1
 
     max_depth: int | None = 5
@@ -106,11 +127,10 @@ class Tree(Settings):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Forest(Settings):
+class Forest(TreeSettings):
     """The mean of trees on bootstrap samples, with every input open to every split."""
 
     family = "random_forest"
-    model_type = RandomForestRegressionModel
 
     n_trees: int = 2_500
     min_split: int = 7
@@ -120,30 +140,15 @@ class Forest(Settings):
             numTrees=self.n_trees, featureSubsetStrategy="all", bootstrap=True, **self._tree_parameters(label, seed)
         )
 
-    def fit_key(self) -> Hashable:
-        return super().fit_key(), (self.n_trees - 1) // _MOST_TREES_CUT_OFF
-
-    def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
-        scored, fewest = model.transform(rows), min(sizes)
-        for index, tree in enumerate(model.trees[fewest:] if fewest < self.n_trees else [], fewest):
-            scored = tree.setPredictionCol(f"tree{index}").transform(scored)
-
-        def mean_of_first(size: int) -> Column:
-            later_trees = F.array(*[f"tree{index}" for index in range(size, self.n_trees)])
-            return (F.col("prediction") * self.n_trees - F.aggregate(later_trees, F.lit(0.0), operator.add)) / size
-
-        return list(scored.agg(*[_rmse(mean_of_first(size), label) for size in sizes]).first())
-
 
 @dataclass(frozen=True, kw_only=True)
-class Boosting(Settings):
+class Boosting(TreeSettings):
     """Squared-error boosting in which each tree sees a ``subsample`` of the rows.
 
     MLlib starts from a full first tree rather than from the mean; later trees are shrunk by the rate.
     """
 
     family = "gradient_boosting"
-    model_type = GBTRegressionModel
 
     n_trees: int = 2_000
     learning_rate: float = 0.04
@@ -160,16 +165,73 @@ class Boosting(Settings):
             **self._tree_parameters(label, seed),
         )
 
-    def rmse_of_first_trees(self, model: Model, rows: DataFrame, label: str, sizes: Sequence[int]) -> list[float]:
-        mse_by_round = model.evaluateEachIteration(rows, "squared")
-        return [math.sqrt(mse_by_round[size - 1]) for size in sizes]
+    def fit_key(self) -> Hashable:
+        """No round depends on how many follow, so the first trees of a longer fit are exactly a shorter one."""
+        return replace(self.effective(), n_trees=0)
+
+    def rmse_of(self, model: Model, rows: DataFrame, label: str, sharing: Sequence[Settings]) -> list[float]:
+        by_round = self.rmse_by_round(model, rows)
+        return [by_round[settings.n_trees - 1] for settings in sharing]
+
+    @staticmethod
+    def rmse_by_round(model: Model, rows: DataFrame) -> list[float]:
+        return list(map(math.sqrt, model.evaluateEachIteration(rows, "squared")))
+
+
+@dataclass(frozen=True)
+class Supplied(Settings):
+    """Any ``pyspark.ml`` regressor: the import name of its class, and its parameters as a JSON object."""
+
+    family = "supplied"
+    n_trees = 0
+
+    regressor: str
+    parameters: str = "{}"
+
+    @classmethod
+    def of(cls, estimator: Estimator) -> Supplied:
+        """The class of ``estimator`` with the parameters that are set on it."""
+        given = {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
+        return cls(class_name(estimator)).changed(given)
+
+    def values(self) -> dict[str, Any]:
+        return json.loads(self.parameters)
+
+    def changed(self, values: Mapping[str, Any]) -> Supplied:
+        require_known(values, [param.name for param in named_class(self.regressor, Estimator)().params], self.regressor)
+        return replace(self, parameters=json.dumps({**self.values(), **values}, sort_keys=True))
+
+    def estimator(self, label: str, seed: int) -> Estimator:
+        estimator = named_class(self.regressor, Estimator)()
+        columns = {"featuresCol": FEATURES, "labelCol": label, "predictionCol": "prediction"}
+        for name, value in {"seed": seed, **self.values(), **columns}.items():
+            if name != "seed" or estimator.hasParam(name):
+                estimator.set(estimator.getParam(name), value)
+        return estimator
+
+
+def class_name(instance: object) -> str:
+    return f"{type(instance).__module__}.{type(instance).__qualname__}"
+
+
+def named_class(name: str, base: type) -> type:
+    """The subclass of ``base`` with that import name."""
+    try:
+        found = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise CohortcastError(f"The class {name} can't be imported: {error}") from error
+    if not (isinstance(found, type) and issubclass(found, base)):
+        raise CohortcastError(f"{name} is no {base.__name__} of pyspark.ml.")
+    return found
 
 
-def _rmse(prediction: Column, label: str) -> Column:
-    return F.sqrt(F.avg(F.pow(prediction - F.col(label), 2)))
+def require_known(names: Iterable[str], known: Sequence[str], owner: str) -> None:
+    for name in names:
+        if name not in known:
+            raise CohortcastError(f"Unknown setting {name}; {owner} has {', '.join(known)}.")
 
 
-FAMILIES: dict[str, type[Settings]] = {kind.family: kind for kind in (Tree, Forest, Boosting)}
+FAMILIES: dict[str, type[Settings]] = {kind.family: kind for kind in (Tree, Forest, Boosting, Supplied)}
 
 # Small models for trial runs and the ready-made queries; they fit in seconds.
 QUICK_FOREST = Forest(n_trees=10, max_depth=5)

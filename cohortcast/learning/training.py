@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
-from threading import BoundedSemaphore
+from threading import Condition
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +24,46 @@ from cohortcast.operators.sampling import SEED
 from cohortcast.session import cached, storage_bytes
 from cohortcast.sources.scratch import shared_folder
 
-# Each MLlib fit caches one integer per row and slot, and scans them once per tree level.
-_FIT_BYTES_PER_ROW = 4_096
-_FEWEST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 100_000
+# A tree fit caches one integer per row and slot, and scans them once per tree level.
+_FIT_BYTES_PER_SLOT, _FIT_BYTES_PER_ROW = 4, 256
 _MOST_FITS_AT_ONCE = 20
+# Partitions hold the smaller number of rows until there are so many of them, and then grow to the larger.
+_FEWER_ROWS_PER_TASK, _MORE_ROWS_PER_TASK, _MANY_PARTITIONS = 25_000, 100_000, 64
+
+
+def training_partitions(n_rows: int) -> int:
+    """How many partitions a fit has. Its random draws follow them, so they must not depend on the cluster."""
+    fine = min(math.ceil(n_rows / _FEWER_ROWS_PER_TASK), _MANY_PARTITIONS)
+    return max(fine, math.ceil(n_rows / _MORE_ROWS_PER_TASK))
 
 
 class FitCapacity:
-    """How fits on ``n_rows`` rows share a cluster with that many ``cores`` and bytes of cache ``memory``.
+    """How many fits on ``n_rows`` rows may overlap on a cluster with that many ``cores`` and bytes of cache ``memory``.
 
-    Small fits get few partitions each and overlap, which fills the gaps between their short jobs. Large
-    ones get the whole cluster and take ``turns``, so that their caches don't push each other to disk.
+    Small fits overlap, which fills the gaps between their short jobs. Large ones take turns, so that their caches
+    don't push each other to disk. This decides when a fit runs, never what it gives.
     """
 
     def __init__(self, n_rows: int, cores: int, memory: int):
-        self._n_rows, self._cores = n_rows, cores
-        self.most_at_once = min(max(memory // (n_rows * _FIT_BYTES_PER_ROW), 1), cores + 1, _MOST_FITS_AT_ONCE)
-        self.turns = BoundedSemaphore(self.most_at_once)
+        self._n_rows, self._cores, self._memory = n_rows, cores, memory
+        self._running, self._changed = 0, Condition()
 
-    def partitions(self, n_fits: int = 1) -> int:
-        """One task per core of a fit's share; for more rows than that can take, whole waves over all cores."""
-        share = math.ceil(self._cores / min(n_fits, self.most_at_once))
-        if self._n_rows <= share * _MOST_ROWS_PER_TASK:
-            return min(share, math.ceil(self._n_rows / _FEWEST_ROWS_PER_TASK))
-        return self._cores * math.ceil(self._n_rows / (self._cores * _MOST_ROWS_PER_TASK))
+    def most_at_once(self, n_slots: int) -> int:
+        fit_bytes = self._n_rows * (n_slots * _FIT_BYTES_PER_SLOT + _FIT_BYTES_PER_ROW)
+        return min(max(self._memory // fit_bytes, 1), self._cores + 1, _MOST_FITS_AT_ONCE)
+
+    @contextmanager
+    def turn(self, n_slots: int) -> Iterator[None]:
+        """Wait until there is room for one more fit of that width."""
+        with self._changed:
+            self._changed.wait_for(lambda: self._running < self.most_at_once(n_slots))
+            self._running += 1
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._running -= 1
+                self._changed.notify_all()
 
 
 @dataclass(frozen=True)
@@ -56,7 +71,7 @@ class TrainingSet:
     """Training rows, partitioned and sorted by key alone.
 
     MLlib draws bootstrap samples by partition and row order. Fixing both makes a fit independent of the
-    file layout, and gives a partition that is recomputed after an executor loss the same draws again.
+    file layout and the cluster, and gives a partition that is recomputed after an executor loss the same draws.
     """
 
     rows: DataFrame
@@ -77,7 +92,8 @@ class TrainingSet:
         # Long fits checkpoint their running state, but only if the session has a folder for it.
         shared_folder(spark)
         capacity = FitCapacity(n_rows, spark.sparkContext.defaultParallelism, storage_bytes(spark))
-        with cached(_laid_out(project_features(train, problem), problem.key, capacity.partitions())) as rows:
+        dealt = project_features(train, problem).repartition(training_partitions(n_rows), problem.key)
+        with cached(dealt.sortWithinPartitions(problem.key)) as rows:
             n_labeled = drop_missing(rows, problem.label).count()
             require_checks([Check(f"training rows with a {problem.label}", n_labeled, n_rows)])
             yield cls(rows, n_rows, problem, seed, capacity)
@@ -97,32 +113,26 @@ class TrainingSet:
 
     def fit(self, settings: Settings) -> FittedModel:
         """Fit a model on all rows."""
-        with cached(self.encoder.transform(self.rows).select(FEATURES, self.problem.label)) as vectors:
-            return FittedModel(self.encoder, self.fit_trees(settings, vectors), self.problem, settings, self.n_rows)
+        encoder = self.encoder
+        with cached(encoder.transform(self.rows).select(FEATURES, self.problem.label), disk_only=True) as vectors:
+            regressor = self.fit_encoded(settings, encoder, vectors)
+        return FittedModel(encoder, regressor, self.problem, settings, self.n_rows)
 
-    def fit_trees(self, settings: Settings, vectors: DataFrame) -> Model:
-        """Fit trees to some of the rows, already encoded, as soon as the cluster has room for another fit."""
-        with self.capacity.turns:
-            return settings.fit(vectors, self.problem.label, self.seed)
-
-    def rows_for(self, n_fits: int) -> DataFrame:
-        """The rows as laid out for ``n_fits`` fits that share the cluster."""
-        shared = self.capacity.partitions(n_fits)
-        return self.rows if shared == self.capacity.partitions() else _laid_out(self.rows, self.problem.key, shared)
+    def fit_encoded(self, settings: Settings, encoder: FeatureEncoderModel, vectors: DataFrame) -> Model:
+        """Fit a regressor to some of the rows, as ``encoder`` gave them, once the cluster has room for another fit."""
+        with self.capacity.turn(encoder.n_slots):
+            return settings.fit(vectors, self.problem.label, self.seed, encoder.n_levels)
 
     def fingerprint(self) -> str:
-        """A name for these rows, their encoding and the seed, so that other results are never taken for theirs."""
+        """A name for these rows, their layout, encoding and seed, so that no other results are taken for theirs."""
         # The hash skips nulls, so their places are hashed too.
         cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, self.rows.columns))
         checksum = self.rows.selectExpr(f"hex(bit_xor(xxhash64({cells})))").first()[0]
-        return f"{self.n_rows}-rows-{checksum}-{'one-hot' if self.problem.one_hot else 'sets'}-seed-{self.seed}"
+        encoding = "one-hot" if self.problem.one_hot else "sets"
+        return f"{self.n_rows}-rows-in-{training_partitions(self.n_rows)}-{checksum}-{encoding}-seed-{self.seed}"
 
 
 def fit_model(train: DataFrame, problem: Problem, settings: Settings, seed: int = SEED) -> FittedModel:
-    """Learn fill values, categories and trees from ``train`` and nothing else."""
+    """Learn fill values, categories and a regressor from ``train`` and nothing else."""
     with TrainingSet.of(train, problem, seed) as training:
         return training.fit(settings)
-
-
-def _laid_out(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
-    return rows.repartition(n_partitions, key).sortWithinPartitions(key)

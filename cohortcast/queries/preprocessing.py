@@ -10,17 +10,12 @@ from cohortcast.census.tables import SourceTables
 from cohortcast.learning import design, imputation, problem
 from cohortcast.operators import profiles
 from cohortcast.operators.quantiles import approximate_quantiles
-from cohortcast.session import cached, local_frame
+from cohortcast.session import cached
 
 
 def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Each predictor's role, place in the model input, missing cells and distinct values."""
-    predictors = labeled_features(SourceTables(spark, folder)).select(*PROBLEM.predictors)
-    profile = profiles.column_profile({"predictors": predictors}).withColumnRenamed("column_name", "feature")
-    routed = dict.fromkeys(PROBLEM.numeric, "numeric") | dict.fromkeys(PROBLEM.categorical, "categorical")
-    rows = [(name, role, position) for position, (name, role) in enumerate(routed.items())]
-    roles = local_frame(spark, rows, "feature string, role string, position int")
-    return roles.join(profile.select("feature", "n_missing", "n_distinct"), "feature")
+    return design.predictor_profile(labeled_features(SourceTables(spark, folder)), PROBLEM)
 
 
 def project_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,26 @@
+import json
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
-from cohortcast.errors import DataCheckError, MissingInputError
+from cohortcast.errors import CohortcastError, DataCheckError, MissingInputError
 from cohortcast.learning.importance import permutation_importance, top_features
 from cohortcast.learning.model import FittedModel
-from cohortcast.learning.regressors import Boosting, Forest, Tree
-from cohortcast.learning.training import FitCapacity, TrainingSet, fit_model
+from cohortcast.learning.problem import Problem
+from cohortcast.learning.regressors import Boosting, Forest, Supplied, Tree
+from cohortcast.learning.ridge import Ridge
+from cohortcast.learning.training import FitCapacity, TrainingSet, fit_model, training_partitions
 from cohortcast.operators.metrics import regression_metrics
 from cohortcast.operators.sampling import permute_column
 from cohortcast.queries import models
 from tests.comparing import assert_rows
+from tests.seeded_fits import seeded_results
 from tests.signal_rows import SIGNAL, signal_rows
 
 SETTINGS = [Tree(), Forest(n_trees=100), Boosting(n_trees=10, learning_rate=0.5, max_depth=2, min_split=10)]
@@ -53,13 +61,74 @@ def test_a_fit_is_the_same_after_its_cached_rows_were_lost(spark):
         assert_rows(predictions(training.fit(settings), rows), first)
 
 
+def test_one_seed_gives_one_model_whatever_the_cores_and_the_memory(spark, tmp_path):
+    elsewhere = [sys.executable, "-m", "tests.seeded_fits", str(tmp_path)]
+    subprocess.run(elsewhere, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=600)
+    on_one_core = json.loads((tmp_path / "results.json").read_text())
+    next((tmp_path / "scores").rglob("*fold1.json")).unlink()
+
+    here = seeded_results(spark, str(tmp_path))
+    assert (on_one_core.pop("runs"), here.pop("runs")) == ([1, 1], [1, 2]) and here["partitions"] > 1
+    assert here == {name: pytest.approx(values, rel=1e-9) for name, values in on_one_core.items()}
+
+
+def test_partitions_grow_with_the_rows_alone():
+    assert [training_partitions(n_rows) for n_rows in (1, 98_000, 3_000_000, 10**10)] == [1, 4, 64, 100_000]
+
+
 @pytest.mark.parametrize(
-    ("n_rows", "cores", "gigabytes", "at_once", "partitions"),
-    [(10_000, 8, 9, 9, 2), (100_000, 8, 0.4, 1, 8), (1_000_000, 8, 9, 2, 16), (10**10, 8_000, 16_000, 1, 104_000)],
+    ("n_rows", "n_slots", "gigabytes", "at_once"),
+    [(10_000, 800, 9, 9), (100_000, 800, 0.4, 1), (1_000_000, 800, 9, 2), (1_000_000, 43, 9, 9)],
 )
-def test_fits_overlap_only_while_their_caches_fit_in_memory(n_rows, cores, gigabytes, at_once, partitions):
-    capacity = FitCapacity(n_rows, cores, int(gigabytes * 1e9))
-    assert (capacity.most_at_once, capacity.partitions(n_fits=5)) == (at_once, partitions)
+def test_fits_overlap_only_while_their_caches_fit_in_memory(n_rows, n_slots, gigabytes, at_once):
+    assert FitCapacity(n_rows, 8, int(gigabytes * 1e9)).most_at_once(n_slots) == at_once
+
+
+@pytest.mark.parametrize("one_hot", [True, False])
+def test_a_model_whose_categories_are_joined_predicts_the_same_also_once_saved(spark, tmp_path, one_hot):
+    def with_codes(rows):
+        return rows.selectExpr("key", "strong", "string(key % 150 + key DIV 650) AS code", "kind", "y + key % 150 AS y")
+
+    train, strangers = with_codes(signal_rows(spark, 0, 600)), with_codes(signal_rows(spark, 600, 800))
+    listed = replace(Problem.from_types(train.dtypes, "key", "y"), one_hot=one_hot)
+    expected, joined = (fit_model(train, replace(listed, listed_categories=n), Tree()) for n in (1_000, 10))
+    assert joined.encoder.to_record()["categories"] == {"code": 150, "kind": ["a", "b", "c"]}
+    assert joined.encoder.blocks() == expected.encoder.blocks() and "code" in joined.used_predictors
+    joined.save(spark, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "categories")).count() == 150
+    loaded = FittedModel.load(spark, str(tmp_path))
+    assert_rows(predictions(loaded, strangers), predictions(expected, strangers).collect())
+
+
+def test_the_reported_settings_are_those_of_the_fitted_estimator(spark):
+    rows = signal_rows(spark, 0, 400).withColumn("kind", (F.col("key") % 40).cast("string"))
+    model = fit_model(rows, replace(SIGNAL, one_hot=False), Forest(n_trees=2, min_split=99, max_bins=8))
+    reported, fitted = json.loads(model.settings.to_json(model.encoder.n_levels)), model.regressor
+    used = (fitted.getMinInstancesPerNode(), fitted.getMaxDepth(), fitted.getMaxBins())
+    assert (reported["min_leaf"], reported["max_depth"], reported["max_bins"]) == used == (50, 30, 40)
+    assert reported["requested"] == {"min_split": 99, "min_leaf": 1, "max_depth": None, "max_bins": 8}
+
+
+def test_ridge_equals_its_closed_form(spark):
+    rows = signal_rows(spark, 0, 300)
+    model = fit_model(rows, SIGNAL, Supplied.of(Ridge()).changed({"penalty": 0.7}))
+    found = model.score(model.encoder.transform(rows)).collect()
+    x, y = np.array([row.features.toArray() for row in found]), np.array([row.y for row in found])
+    x = x[:, x.std(axis=0) > 0]
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    weights = np.linalg.solve(x.T @ x / len(y) + 0.7 * np.eye(x.shape[1]), x.T @ y / len(y))
+    assert [row.prediction for row in found] == pytest.approx(y.mean() + x @ weights, abs=1e-6)
+
+
+def test_any_supplied_regressor_is_fitted_saved_and_loaded(spark, tmp_path):
+    rows, settings = signal_rows(spark, 0, 300), Supplied.of(GeneralizedLinearRegression(regParam=0.01))
+    fit_model(rows, SIGNAL, settings).save(spark, str(tmp_path))
+    loaded = FittedModel.load(spark, str(tmp_path))
+    assert loaded.settings == settings and regression_metrics(loaded.errors(rows)).first().r2 > 0.9
+    with pytest.raises(CohortcastError, match="Unknown setting penalty"):
+        settings.changed({"penalty": 1})
+    with pytest.raises(CohortcastError, match="no Estimator"):
+        Supplied("pathlib.Path").changed({})
 
 
 def test_no_node_smaller_than_min_split_is_split(spark):
@@ -103,7 +172,7 @@ def test_saving_replaces_an_earlier_model_and_a_stopped_save_is_refused(spark, t
     later.save(spark, path)
     assert FittedModel.load(spark, path).settings == later.settings
     with pytest.raises(AttributeError):
-        replace(later, trees=None).save(spark, path)
+        replace(later, regressor=None).save(spark, path)
     with pytest.raises(MissingInputError, match="half written"):
         FittedModel.load(spark, path)
 
@@ -122,6 +191,12 @@ def test_importance_equals_shuffling_and_scoring_one_predictor_at_a_time(spark):
     assert permutation_importance(model, holdout, sample_size=50).first().n_rows == 50
 
 
+def test_importance_copes_with_predictors_named_like_its_results(spark):
+    rows = signal_rows(spark, 0, 300).toDF("key", "target", "prediction", "error", "features", "y")
+    model = fit_model(rows, Problem.from_types(rows.dtypes, "key", "y"), Tree())
+    assert [row.feature for row in top_features(permutation_importance(model, rows), 2).collect()] == ["error", "prediction"]
+
+
 def test_a_model_without_splits_ranks_predictors_in_column_order(spark):
     rows = signal_rows(spark, 0, 50).withColumn("y", F.lit(2.0))
     report = permutation_importance(fit_model(rows, SIGNAL, Tree()), rows).select("feature", "delta_r2", "rank_mae")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cohortcast.census.features import PROBLEM, labeled_features, person_features
 from cohortcast.census.tables import KEY, TARGET, SourceTables
-from cohortcast.errors import TooManyCategoriesError
 from cohortcast.learning import design, imputation
 from cohortcast.learning.encoding import FeatureEncoder, fit_encoders
 from cohortcast.learning.problem import Problem, project_features
@@ -83,15 +82,18 @@ def test_each_fold_encoder_equals_one_fitted_without_that_fold(spark, odd_folder
     assert encoders[0].to_record() != encoders[1].to_record()
 
 
-def test_a_predictor_too_fine_for_a_model_is_named(train, problem):
-    with pytest.raises(TooManyCategoriesError, match="roll up letter"):
-        FeatureEncoder(problem, max_categories=4).fit(train)
+@pytest.mark.parametrize("one_hot", [True, False])
+def test_joined_categories_give_the_same_vectors_as_listed_ones(train, problem, new_rows, one_hot):
+    listed, joined = (FeatureEncoder(replace(problem, one_hot=one_hot, listed_categories=n)).fit(train) for n in (9, 2))
+    assert joined.to_record()["categories"] == {"letter": 3, "code": ["10", "2"]}
+    for only in (None, ["code"]):
+        assert vectors(joined.encode(new_rows, only)) == vectors(listed.encode(new_rows, only))
 
 
 def test_the_design_matrix_is_the_same_when_its_vocabulary_has_to_be_joined(spark, odd_folder):
     tables = SourceTables(spark, odd_folder)
     scoring = person_features(tables["scoring_persons"], tables)
-    joined = design.design_matrix(labeled_features(tables), scoring, PROBLEM, max_categories=1)
+    joined = design.design_matrix(labeled_features(tables), scoring, replace(PROBLEM, listed_categories=1))
     assert [kind for _, kind in joined.dtypes] == ["string", "int", "array<int>", "array<double>"]
     assert_matches_sql(joined, odd_folder, preprocessing_sql.DESIGN_MATRIX)
 
