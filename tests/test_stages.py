@@ -30,7 +30,7 @@ TINY = BuildSettings().overridden(TINY_MODELS)
 REPORTS = {
     "summary", "metrics", "residual_summary", "worst_predictions", "worst_numeric_contrast", "worst_category_modes",
     "residual_histogram", "prediction_histograms", "fit_grid", "residual_grid", "target_drift", "feature_densities",
-    "permutation_importance", "export_check",
+    "permutation_importance", "export_check", "export_findings", "watched_predictors",
 }
 
 
