@@ -1,4 +1,7 @@
-"""The recipe for a person's 43 predictors. Both cohorts, in batch and in streams, go through it."""
+"""The recipe for a person's predictors. Both cohorts, in batch and in streams, go through it.
+
+The declared columns give 43 predictors. A delivery may lack some of them and bring new ones.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.census.tables import CITY, KEY, SCHEMAS, SIDE_TABLES, TARGET, Tables
+from cohortcast.census.tables import (
+    CITY,
+    GEOGRAPHY_TABLES,
+    KEY,
+    RECORD_TABLES,
+    SCHEMAS,
+    SIDE_TABLES,
+    TARGET,
+    Tables,
+    changes_of,
+)
+from cohortcast.functions.names import named, quoted
 from cohortcast.learning.problem import Problem
 from cohortcast.operators.assembly import assemble_features
 from cohortcast.operators.checks import Keyed
 from cohortcast.operators.columns import count_by_key, nan_to_null, prefix_key, presence_flags
-from cohortcast.operators.joins import flatten_dimension, rollup_code, suffix_collisions
+from cohortcast.operators.joins import flatten_dimension, join_one_to_one, rollup_code, suffix_collisions
+from cohortcast.operators.reshape import union_all
 
 RETIRED = "_retired"
 OWN_PREDICTORS = ("age_2020", "sex", "family_type", "occupation_42", "qualification", "activity_type", "is_student")
@@ -55,11 +70,12 @@ _TYPES = {
     "n_sport_clubs": "bigint",
     "job_desc_n2": "string",
 }
+_CATEGORY_CODES = ("city_type",)
 PROBLEM = Problem.from_types(
     [(name, _TYPES.get(name) or _TYPES[name.removesuffix(RETIRED)]) for name in PREDICTORS],
     KEY,
     TARGET,
-    category_codes=["city_type"],
+    _CATEGORY_CODES,
 )
 # The predictors whose distributions are watched for drift.
 KEY_PREDICTORS = ("age_2020", "working_hours", "remuneration", "community_size", "n_sport_clubs")
@@ -67,12 +83,49 @@ KEY_PREDICTORS = ("age_2020", "working_hours", "remuneration", "community_size",
 # Up to this many persons, their keys are broadcast to filter the side tables ahead of the shuffle.
 FEW_PERSONS = 100_000
 
+# The tables whose new columns become predictors, and the names that the jobs need for columns of their own.
+_EXTENSIBLE = ("learn_persons", *RECORD_TABLES, *GEOGRAPHY_TABLES)
+_RESERVED = ("cohort", "dataset", "batch", "dep_from_code", "prediction", "error", "abs_error", "position")
+
+
+def problem_of(table: DataFrame) -> Problem:
+    """The regression problem of an assembled table: every column but key and target is a predictor."""
+    return Problem.from_types(table.dtypes, KEY, TARGET, _CATEGORY_CODES)
+
+
+def new_predictors(tables: Tables) -> dict[str, dict[str, str]]:
+    """By table, the predictor that each new column becomes.
+
+    It keeps its name unless that is taken. Then a retired job's column ends in ``_retired``, and any other in the
+    name of its table.
+    """
+    taken, names = {*_TYPES, *PREDICTORS, *_RESERVED}, {table: {} for table in _EXTENSIBLE}
+    for table in _EXTENSIBLE:
+        for column in changes_of(tables, table).new:
+            name = column
+            while name.lower() in taken:
+                name += RETIRED if table == "retired_jobs" else f"_{table}"
+            taken.add(name.lower())
+            names[table][column] = name
+    return names
+
+
+def delivered_predictors(tables: Tables) -> list[str]:
+    """The usual predictors whose source columns have been delivered, and then the new ones."""
+    lost = set()
+    for table in _EXTENSIBLE:
+        for column in changes_of(tables, table).absent:
+            suffix = RETIRED if table == "retired_jobs" and column in SCHEMAS["current_jobs"] else ""
+            lost.update({CITY: CITY_PREDICTORS, "job_desc": [_JOB_GROUPS.get(table)]}.get(column, [column + suffix]))
+    usual = [name for name in PREDICTORS if name not in lost and FLAGS.get(name) not in lost]
+    return [*usual, *(name for names in new_predictors(tables).values() for name in names.values())]
+
 
 def geography(tables: Tables, population: bool = True) -> DataFrame:
     """One row per city with its population and the department and region that its code names."""
-    cities = Keyed(prefix_key(tables["city_adm"], CITY, "dep_from_code"), CITY)
-    departments = ("dep_from_code", Keyed(tables["departments"], "dep"))
-    return flatten_dimension(cities, [tables["city_pop"]] if population else [], [departments], validate=False)
+    cities, sizes, departments = (_with_predictor_names(tables, name) for name in GEOGRAPHY_TABLES)
+    base, parent = Keyed(prefix_key(cities, CITY, "dep_from_code"), CITY), ("dep_from_code", Keyed(departments, "dep"))
+    return flatten_dimension(base, [sizes] if population else [], [parent], validate=False)
 
 
 def with_job_group(jobs: DataFrame, tables: Tables) -> DataFrame:
@@ -92,32 +145,48 @@ def predictors_from(side_table: str) -> list[str]:
 
 
 def person_features(
-    persons: DataFrame, tables: Tables, predictors: Sequence[str] = PREDICTORS, n_persons: int | None = None
+    persons: DataFrame,
+    tables: Tables,
+    predictors: Sequence[str] = PREDICTORS,
+    n_persons: int | None = None,
+    sides: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each person's raw attributes by ``predictors``; other columns of ``persons`` pass through.
 
     Only the tables behind the requested predictors are read. Their keys are taken to be unique, which
     jobs establish with ``require_keys``. Give ``n_persons`` where the row count of ``persons`` is known:
-    for a few persons, the side tables are then filtered while they are scanned.
+    for a few persons, the side tables are then filtered while they are scanned. ``sides`` is a saved result of
+    :func:`joined_side_tables`, to be used in their place.
     """
     wanted = set(predictors)
     few = n_persons is not None and n_persons <= FEW_PERSONS
     only = F.broadcast(persons.select(KEY)) if few else None
-    satellites = {
-        name: _satellite(tables, name, only) for name in SIDE_TABLES if wanted.intersection(predictors_from(name))
-    }
-    needs_city = wanted.intersection(CITY_PREDICTORS)
+    satellites = _satellites(tables, predictors, only) if sides is None else {"the side tables": sides}
+    new = new_predictors(tables)
+    of_city = [*CITY_PREDICTORS, *(name for table in GEOGRAPHY_TABLES for name in new[table].values())]
     wide = assemble_features(
-        persons,
+        persons.withColumnsRenamed(new["learn_persons"]),
         KEY,
         satellites,
-        dimensions={CITY: geography(tables).select(CITY, *CITY_PREDICTORS)} if needs_city else {},
+        dimensions={CITY: geography(tables).select(CITY, *map(named, of_city))} if wanted.intersection(of_city) else {},
         flags={flag: witness for flag, witness in FLAGS.items() if flag in wanted},
         counts=[name for name in COUNTS if name in wanted],
         validate=False,
     )
-    carried = [name for name in persons.columns if name != CITY and name not in OWN_PREDICTORS]
-    return wide.select(*carried, *predictors)
+    carried = [name for name in persons.columns if name not in (CITY, *OWN_PREDICTORS, *new["learn_persons"])]
+    return wide.selectExpr(*map(quoted, [*carried, *predictors]))
+
+
+def joined_side_tables(tables: Tables, predictors: Sequence[str]) -> DataFrame | None:
+    """The side tables behind ``predictors`` as one, with a row for everyone in any of them; None if there are none."""
+    satellites = _satellites(tables, predictors, None).values()
+    if not satellites:
+        return None
+    joined = union_all(satellite.select(KEY) for satellite in satellites).distinct()
+    for satellite in satellites:
+        joined = join_one_to_one(joined, satellite, KEY, validate=False)
+    needed = {KEY, *predictors, *map(FLAGS.get, predictors)}
+    return joined.selectExpr(*[quoted(name) for name in joined.columns if name in needed])
 
 
 def labeled_features(tables: Tables, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -132,14 +201,29 @@ def sources_of(side_table: str) -> list[str]:
 
 def side_features(tables: Tables, side_table: str) -> DataFrame:
     """The key and the :func:`predictors_from` one side table, for the persons who occur in it."""
-    predictors = predictors_from(side_table)
+    predictors = _all_predictors_from(tables, side_table)
     flags = {flag: witness for flag, witness in FLAGS.items() if flag in predictors}
-    return presence_flags(nan_to_null(_satellite(tables, side_table, None)), flags).select(KEY, *predictors)
+    return presence_flags(nan_to_null(_satellite(tables, side_table, None)), flags).selectExpr(KEY, *map(quoted, predictors))
+
+
+def _all_predictors_from(tables: Tables, side_table: str) -> list[str]:
+    return [*predictors_from(side_table), *new_predictors(tables).get(side_table, {}).values()]
+
+
+def _with_predictor_names(tables: Tables, name: str) -> DataFrame:
+    renamed = new_predictors(tables).get(name)
+    return tables[name].withColumnsRenamed(renamed) if renamed else tables[name]
+
+
+def _satellites(tables: Tables, predictors: Sequence[str], only: DataFrame | None) -> dict[str, DataFrame]:
+    needed = [name for name in SIDE_TABLES if set(predictors).intersection(_all_predictors_from(tables, name))]
+    return {name: _satellite(tables, name, only) for name in needed}
 
 
 def _satellite(tables: Tables, name: str, only: DataFrame | None) -> DataFrame:
     """A side table with at most one row per person and its columns under their predictor names."""
-    side = tables[name] if only is None else tables[name].join(only, KEY, "left_semi")
+    side = _with_predictor_names(tables, name)
+    side = side if only is None else side.join(only, KEY, "left_semi")
     if name == "sport_memberships":
         return club_counts(side)
     if name in _JOB_GROUPS:

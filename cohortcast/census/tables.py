@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.errors import DataCheckError, MissingInputError
+from cohortcast.functions.names import quoted
 from cohortcast.operators.checks import Keyed, require_unique_keys
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.session import map_concurrently
 from cohortcast.sources import files
 
+log = logging.getLogger(__name__)
+
 KEY = "primary_key"
 TARGET = "target"
 CITY = "insee_code"
@@ -74,9 +79,19 @@ LOOKUP_TABLES = (*GEOGRAPHY_TABLES, "job_desc_map")
 # The tables around a cohort in which a repeated key would double a person's row.
 UNIQUE_TABLES = (*RECORD_TABLES, *LOOKUP_TABLES)
 
+# Besides its key, the columns without which a table can't serve its purpose. Any other may be absent.
+_ESSENTIAL = {"learn_persons": (TARGET,), "sport_memberships": ("club",), "job_desc_map": ("n2",)}
+
 Tables = Mapping[str, DataFrame]
 
 
+class ColumnChanges(NamedTuple):
+    """How a delivered table differs from its declaration."""
+
+    new: list[str]
+    absent: list[str]
+
+
 def ddl(name: str) -> str:
     """The declared schema of a source table as a DDL string."""
     return ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
@@ -86,22 +101,29 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
-def require_columns(name: str, columns: Iterable[str]) -> None:
-    """Stop if a source lacks a declared column, or has the target without being the labeled cohort."""
-    found = {column.lower() for column in columns}
+def require_columns(name: str, columns: Iterable[str]) -> ColumnChanges:
+    """Stop if a source lacks an essential column, or has the target without being the labeled cohort."""
+    found = {column.lower(): column for column in columns}
     absent = [column for column in SCHEMAS[name] if column not in found]
-    if absent:
-        raise DataCheckError(f"{name} lacks the column(s) {', '.join(absent)}")
+    lacking = [column for column in (next(iter(SCHEMAS[name])), *_ESSENTIAL.get(name, ())) if column in absent]
+    if lacking:
+        raise DataCheckError(f"{name} lacks the column(s) {', '.join(lacking)}")
     if TARGET in found and TARGET not in SCHEMAS[name]:
         raise DataCheckError(f"{name} has a {TARGET} column, which only the labeled cohort may have")
+    return ColumnChanges([column for lowered, column in found.items() if lowered not in SCHEMAS[name]], absent)
 
 
 class SourceTables(Tables):
-    """The tables of a folder of ``NAME.parquet`` files or directories, each opened on first use."""
+    """The tables of a folder of ``NAME.parquet`` files or directories, each opened on first use.
+
+    A table has its declared columns, which are null where the files lack them. Once it has been through
+    :meth:`inspect`, it also has its new ones, and ``changes`` tells which are which.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._opened: dict[str, DataFrame] = {}
+        self.changes: dict[str, ColumnChanges] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -114,22 +136,39 @@ class SourceTables(Tables):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def require_stored_columns(self, names: Iterable[str]) -> None:
-        """Apply :func:`require_columns` to the files, whose columns a declared schema would cover up."""
+    def inspect(self, names: Iterable[str] = SCHEMAS) -> SourceTables:
+        """Look at the columns that the files really have: check them, log the changes and take up the new ones."""
 
-        def inspect(name: str) -> None:
-            require_columns(name, self._spark.read.parquet(self._existing_path(name)).columns)
+        def inspect_table(name: str) -> None:
+            path = self._existing_path(name)
+            stored = dict(self._spark.read.parquet(path).dtypes)
+            new, absent = self.changes[name] = require_columns(name, stored)
+            if new or absent:
+                log.warning("%s has the new columns %s and lacks %s", name, new, absent)
+            schema = ", ".join([ddl(name), *(f"{quoted(column)} {stored[column]}" for column in new)])
+            self._opened[name] = self._spark.read.schema(schema).parquet(path)
 
-        map_concurrently(self._spark, inspect, names)
+        map_concurrently(self._spark, inspect_table, names)
+        return self
+
+    def is_present(self, name: str) -> bool:
+        # A failed write leaves a folder without data, which a declared schema would read as a table without rows.
+        path = table_path(self._folder, name)
+        return files.exists(self._spark, path) and files.total_bytes(self._spark, path) > 0
 
     def _existing_path(self, name: str) -> str:
         path = table_path(self._folder, name)
-        # A failed write leaves a folder without data, which a declared schema would read as a table without rows.
-        if not files.exists(self._spark, path) or not files.total_bytes(self._spark, path):
+        if not self.is_present(name):
             raise MissingInputError(f"The source table {name} is absent: expected {path}.")
         return path
 
 
+def changes_of(tables: Tables, name: str) -> ColumnChanges:
+    """The known changes of a table's columns; none unless it has been inspected."""
+    inspected = tables.changes if isinstance(tables, SourceTables) else {}
+    return inspected.get(name, ColumnChanges([], []))
+
+
 def keyed(tables: Tables, names: Iterable[str]) -> dict[str, Keyed]:
     return {name: Keyed(tables[name], next(iter(SCHEMAS[name]))) for name in names}
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import as_category
-from cohortcast.functions.names import named
+from cohortcast.functions.names import named, quoted
 from cohortcast.operators.checks import Keyed, require_unique_keys
 from cohortcast.operators.columns import prune_columns
 from cohortcast.session import shuffle_partitions
@@ -23,6 +23,8 @@ BROADCAST_BYTES = 64 << 20
 FILE_EXPANSION = 32
 # In a shuffled lookup, a code with more than this share of the rows is spread over all partitions.
 HOT_SHARE = 0.001
+# The frequent codes of a stream aren't known in advance, so each of its codes is spread over this many partitions.
+STREAM_SALTS = 32
 
 _CODE, _SALT, _LOOKUP_SALT = "_lookup_code", "_salt", "_lookup_salt"
 
@@ -52,10 +54,11 @@ def join_one_to_one(
 def update_matched(frame: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Overwrite the columns of ``updates``, nulls included, in the rows that its unique ``key`` matches."""
     columns = [name for name in updates.columns if name != key]
-    paired = join_one_to_one(frame, updates.select(key, F.struct(*columns).alias("_new")), key, validate=False)
+    packed = updates.select(key, F.struct(*map(quoted, columns)).alias("_new"))
+    paired = join_one_to_one(frame, packed, key, validate=False)
     new = F.col("_new")
     replaced = {name: F.when(new.isNotNull(), new[name]).otherwise(named(name)) for name in columns}
-    return paired.withColumns(replaced).select(frame.columns)
+    return paired.withColumns(replaced).select(*map(quoted, frame.columns))
 
 
 def fits_broadcast(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -93,13 +96,14 @@ def join_many_to_one(
 def _join_salted(left: DataFrame, lookup: DataFrame, left_on: str) -> DataFrame:
     """Scatter the rows of frequent and null codes, and copy only the lookup rows that they need."""
     code, salts = named(left_on), shuffle_partitions(left.sparkSession)
-    codes = left.select(code.alias("code")).dropna()
-    # The codes of a stream aren't known in advance, but the size of its batches bounds their skew.
-    frequent = [] if left.isStreaming else codes.freqItems(["code"], HOT_SHARE).first()[0]
+    if left.isStreaming:
+        salts, is_hot, has_copies = min(salts, STREAM_SALTS), F.lit(True), F.lit(True)
+    else:
+        frequent = left.select(code.alias("code")).dropna().freqItems(["code"], HOT_SHARE).first()[0]
+        is_hot, has_copies = code.isNull() | code.isin(frequent), F.col(_CODE).isin(frequent)
     # Salting by input partition separates even identical rows, and a retried task repeats its salts.
-    scattered = F.spark_partition_id() % salts
-    salted = left.withColumn(_SALT, F.when(code.isNull() | code.isin(frequent), scattered).otherwise(0))
-    last_salt = F.when(F.col(_CODE).isin(frequent), salts - 1).otherwise(0)
+    salted = left.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(has_copies, salts - 1).otherwise(0)
     copies = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     matches = (code == F.col(_CODE)) & (F.col(_SALT) == F.col(_LOOKUP_SALT))
     return salted.join(copies, matches, "left").drop(_CODE, _SALT, _LOOKUP_SALT)

@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.census.features import labeled_features, person_features
-from cohortcast.census.tables import COHORTS, KEY, TARGET, UNIQUE_TABLES, SourceTables, require_keys
-from cohortcast.errors import MissingInputError
+from cohortcast.census.features import delivered_predictors, person_features
+from cohortcast.census.tables import COHORTS, KEY, TARGET, UNIQUE_TABLES, SourceTables, changes_of, require_keys
+from cohortcast.errors import DataCheckError, MissingInputError
+from cohortcast.functions.names import named
 from cohortcast.operators.checks import Check, check_report, require_checks
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.operators.sampling import HOLDOUT, SEED, TRAIN, holdout_label, holdout_size
-from cohortcast.session import map_concurrently, run_concurrently
+from cohortcast.session import cached, run_concurrently
 from cohortcast.sources import files
 from cohortcast.sources.parquet import save_parts, save_table
 
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 SCORING = "scoring"
 DATASETS = (TRAIN, HOLDOUT, SCORING)
-_LABELED, _MANIFEST = "labeled", "datasets.json"
+_LABELED, _MANIFEST, _COHORT = "labeled", "datasets.json", "_cohort"
 
 
 def prepare(
@@ -32,36 +33,62 @@ def prepare(
 
     Earlier tables are replaced, but only once the sources have passed their checks. Without
     ``with_scoring`` the unlabeled cohort is neither read nor saved. Returns the checks on the new tables.
+
+    New columns of the sources become predictors and absent ones are done without; ``datasets.json`` lists both.
     """
-    tables = SourceTables(spark, source_folder)
+    tables, declared = SourceTables(spark, source_folder), SourceTables(spark, source_folder)
     cohorts, names = (tuple(COHORTS), DATASETS) if with_scoring else (("learn",), (TRAIN, HOLDOUT))
     keyed_tables = [*(COHORTS[cohort] for cohort in cohorts), *UNIQUE_TABLES]
     _, source_rows, split = run_concurrently(
         spark,
-        lambda: tables.require_stored_columns([*keyed_tables, "sport_memberships"]),
-        lambda: require_keys(tables, keyed_tables),
-        lambda: holdout_label(tables["learn_persons"], KEY, seed=seed),
+        lambda: tables.inspect([*keyed_tables, "sport_memberships"]),
+        lambda: require_keys(declared, keyed_tables),
+        lambda: holdout_label(declared["learn_persons"], KEY, seed=seed),
     )
+    assembled = assemble_cohorts(tables, cohorts)
+
+    def save_labeled() -> None:
+        labeled = assembled.where(F.col(_COHORT) == "learn").drop(_COHORT).withColumn("dataset", split)
+        save_parts(labeled, files.join(dataset_folder, _LABELED), "dataset", (TRAIN, HOLDOUT))
 
-    def save(cohort: str) -> None:
-        if cohort == "learn":
-            labeled = labeled_features(tables).withColumn("dataset", split)
-            save_parts(labeled, files.join(dataset_folder, _LABELED), "dataset", (TRAIN, HOLDOUT))
-        else:
-            save_table(person_features(tables["scoring_persons"], tables), dataset_path(dataset_folder, SCORING))
+    def save_scoring() -> None:
+        scoring = assembled.where(F.col(_COHORT) == "scoring").drop(_COHORT, TARGET)
+        save_table(scoring, dataset_path(dataset_folder, SCORING))
 
     manifest = files.join(dataset_folder, _MANIFEST)
     files.write_record(spark, manifest, {})
-    map_concurrently(spark, save, cohorts)
+    if with_scoring:
+        with cached(assembled, disk_only=True):
+            run_concurrently(spark, save_labeled, save_scoring)
+    else:
+        save_labeled()
     checks = _dataset_checks(spark, dataset_folder, names, source_rows)
     # A person in both cohorts is suspicious but harms neither table.
     require_checks(check for check in checks if check.name != "cohort_overlap")
     if not all(check.ok for check in checks):
         log.warning("Some persons are in both cohorts")
-    files.write_record(spark, manifest, {"datasets": list(names)})
+    changes = {name: change._asdict() for name, change in sorted(tables.changes.items()) if any(change)}
+    files.write_record(spark, manifest, {"datasets": list(names), "column_changes": changes})
     return check_report(spark, checks)
 
 
+def assemble_cohorts(tables: SourceTables, cohorts: Sequence[str]) -> DataFrame:
+    """The delivered predictors of the stacked ``cohorts``, for which every side table is joined once."""
+    persons = {cohort: tables[COHORTS[cohort]] for cohort in cohorts}
+    if "scoring" in persons:
+        labeled, scoring = (changes_of(tables, name) for name in COHORTS.values())
+        lacking = (set(labeled.new) - set(scoring.new)) | (set(scoring.absent) - set(labeled.absent))
+        if lacking:
+            raise DataCheckError(f"scoring_persons lacks the labeled cohort's column(s) {', '.join(sorted(lacking))}")
+        # Types were inferred cohort by cohort; those of the labeled one are what a model will know.
+        shared = [(name, data_type) for name, data_type in persons["learn"].dtypes if name != TARGET]
+        own_types = dict(persons["scoring"].dtypes)
+        persons["scoring"] = persons["scoring"].select(
+            [named(name).cast(kind) if "string" in (kind, own_types[name]) else named(name) for name, kind in shared]
+        )
+    return person_features(tagged_union(persons, _COHORT), tables, delivered_predictors(tables))
+
+
 def dataset_path(dataset_folder: str, name: str) -> str:
     """Train and holdout are the two partitions of the labeled table, which lets one pass write both."""
     return files.join(dataset_folder, SCORING if name == SCORING else f"{_LABELED}/dataset={name}")

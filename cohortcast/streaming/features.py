@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortcast.census.features import club_counts, person_features
+from cohortcast.census.features import club_counts, delivered_predictors
 from cohortcast.census.tables import KEY, TARGET, UNIQUE_TABLES, Tables, require_keys
 from cohortcast.learning.model import FittedModel
 from cohortcast.session import default_settings
@@ -13,6 +13,7 @@ from cohortcast.sources.export import write_predictions
 from cohortcast.sources.parquet import save_table
 from cohortcast.sources.versioned import UpsertTable
 from cohortcast.streaming import runner
+from cohortcast.streaming.standing import standing_features
 
 
 def start_club_counts(memberships: DataFrame, table: UpsertTable, interval: str | None = None) -> StreamingQuery:
@@ -27,9 +28,10 @@ def start_feature_assembly(
 ) -> StreamingQuery:
     """Append the predictors of arriving persons to the table in ``folder``, given the standing ``tables``."""
     require_keys(tables, UNIQUE_TABLES)
+    features_of = standing_features(tables, delivered_predictors(tables))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        save_table(person_features(batch, tables, n_persons=batch.count()), runner.batch_folder(folder, batch_id))
+        save_table(features_of(batch), runner.batch_folder(folder, batch_id))
 
     return runner.start(persons, append, folder, interval)
 
@@ -45,9 +47,9 @@ def start_scoring(
     """Append the saved model's predictions for arriving persons to the CSV export."""
     require_keys(tables, UNIQUE_TABLES)
     model = FittedModel.load(persons.sparkSession, model_path)
+    features_of = standing_features(tables, model.used_predictors)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(person_features(batch, tables, model.used_predictors, n_persons=batch.count()))
-        write_predictions(scored, KEY, TARGET, runner.batch_folder(export_path, batch_id))
+        write_predictions(model.score(features_of(batch)), KEY, TARGET, runner.batch_folder(export_path, batch_id))
 
     return runner.start(persons, append, export_path, interval)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortcast.census.features import FEW_PERSONS, KEY_PREDICTORS, labeled_features, person_features
+from cohortcast.census.features import FEW_PERSONS, KEY_PREDICTORS
 from cohortcast.census.tables import CITY, KEY, Tables
 from cohortcast.learning.model import FittedModel
 from cohortcast.operators.histograms import bin_counts, value_ranges
@@ -17,6 +17,7 @@ from cohortcast.operators.reshape import column_name, complete_rows
 from cohortcast.session import cached, default_settings, local_frame, run_concurrently
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming import runner
+from cohortcast.streaming.standing import standing_features
 
 
 def start_error_monitor(
@@ -38,7 +39,7 @@ def start_model_monitor(
 ) -> StreamingQuery:
     """Score arriving labeled persons with a saved model and track its errors per value of the predictors ``by``."""
     model = FittedModel.load(labeled.sparkSession, model_path)
-    features = person_features(labeled, tables, list(dict.fromkeys([*by, *model.used_predictors])))
+    features = standing_features(tables, list(dict.fromkeys([*by, *model.used_predictors])))(labeled)
     return start_error_monitor(model.errors(features), by, table, interval)
 
 
@@ -55,22 +56,25 @@ def start_drift_monitor(
     The saved table carries each predictor's range, so a restart keeps its bins whatever happens to the
     labeled cohort in between.
     """
+    features_of = standing_features(tables, predictors)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        so_far = _labeled_bins(tables, predictors, n_bins) if table.latest() is None else table.read()
-        ranges = so_far.where(F.col("bin") == 0).select("ordinal", "minimum", "maximum")
-        features = person_features(batch, tables, predictors, n_persons=batch.count())
-        counts = complete_rows(so_far, bin_counts(features, predictors, ranges, n_bins), zero=["n_rows"])
+        is_first = table.latest() is None
+        so_far = _labeled_bins(features_of(tables["learn_persons"]), predictors, n_bins) if is_first else table.read()
+        # One row per predictor.
+        ranges = F.broadcast(so_far.where(F.col("bin") == 0).select("ordinal", "minimum", "maximum"))
+        counts = complete_rows(so_far, bin_counts(features_of(batch), predictors, ranges, n_bins), zero=["n_rows"])
         table.publish(counts.withColumn("n_scoring", F.col("n_scoring") + F.col("n_rows")).drop("n_rows"), batch_id)
 
     return runner.start(persons, runner.skipping_saved(add, table.latest), table.folder, interval)
 
 
-def _labeled_bins(tables: Tables, predictors: Sequence[str], n_bins: int) -> DataFrame:
-    features = labeled_features(tables, predictors)
-    ranges = value_ranges(features, predictors).drop("n_values")
-    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(-1), F.lit(n_bins))))
-    counts = complete_rows(every_bin, bin_counts(features, predictors, ranges, n_bins), zero=["n_rows"])
+def _labeled_bins(labeled: DataFrame, predictors: Sequence[str], n_bins: int) -> DataFrame:
+    with cached(labeled.select(*predictors)) as features:
+        ranges = value_ranges(features, predictors).drop("n_values")
+        every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(-1), F.lit(n_bins))))
+        counts = complete_rows(every_bin, bin_counts(features, predictors, F.broadcast(ranges), n_bins), ["n_rows"])
+        counts = local_frame(labeled.sparkSession, counts.collect(), counts.schema)
     described = counts.withColumns({"feature": column_name(predictors), "n_scoring": F.lit(0).cast("bigint")})
     return described.withColumnRenamed("n_rows", "n_learn")
 

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cohortcast.census.tables import ddl, table_path
 from cohortcast.errors import MissingInputError
@@ -17,6 +18,8 @@ from cohortcast.sources import files
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+BATCH_BYTES = 64 << 30
+
 # For state with an entry per person, which would outgrow the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,16 +29,21 @@ STATE_ON_DISK = {
 }
 
 
-def arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream with its declared schema; each new file in its folder is an arrival."""
+def arrivals(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """A source table as a stream, by default with its declared schema; each new file in its folder is an arrival.
+
+    A batch takes ``files_per_batch`` files, or else as many as fit into ``BATCH_BYTES``.
+    """
     path = table_path(folder, name)
     if not files.exists(spark, path):
         raise MissingInputError(f"The source table {name} is absent: expected {path}.")
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = files.join(folder, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(ddl(name))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schema or ddl(name)).options(**limit).parquet(path)
 
 
 def start(

@@ -7,7 +7,7 @@ from cohortcast.operators.assembly import assemble_features
 from cohortcast.operators.checks import Keyed
 from cohortcast.operators.columns import prefix_key
 from cohortcast.session import default_settings
-from tests.comparing import assert_rows, executed_plan
+from tests.comparing import UNCOALESCED, assert_rows, executed_plan
 
 NO_AUTOMATIC_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -109,3 +109,16 @@ def test_an_update_overwrites_with_null_but_adds_no_rows(table):
     saved = table("v k other", ("old", "a", "x"), ("old", "b", "y"), ("old", "c", "z"))
     updated = joins.update_matched(saved, table("k v", ("a", "new"), ("b", None), ("d", "new")), "k")
     assert_rows(updated, [("new", "a", "x"), (None, "b", "y"), ("old", "c", "z")])
+
+
+def test_a_streams_hot_code_is_spread_over_tasks(spark, tmp_path):
+    spark.range(400, numPartitions=8).selectExpr("id", "'capital' AS code").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id long, code string").parquet(str(tmp_path / "in"))
+    lookup = spark.createDataFrame([("capital", 1), ("village", 2)], "code string, size int").hint("merge")
+    joined = joins.join_many_to_one(stream, lookup, "code", broadcast_bytes=0).withColumn("task", F.spark_partition_id())
+    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    with default_settings(spark, UNCOALESCED):
+        writer.start(str(tmp_path / "out")).awaitTermination()
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(row[:3] for row in rows) == [(number, "capital", 1) for number in range(400)]
+    assert len({row.task for row in rows}) > 1

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from cohortcast.census.features import PROBLEM, labeled_features, person_features
-from cohortcast.census.tables import KEY, SIDE_TABLES, SourceTables
+from cohortcast.census.features import PREDICTORS, PROBLEM, labeled_features, person_features
+from cohortcast.census.tables import COHORTS, KEY, SIDE_TABLES, SourceTables
 from cohortcast.learning.regressors import Tree
 from cohortcast.learning.training import fit_model
+from cohortcast.plans.prepare import assemble_cohorts
 from cohortcast.queries import assembly, drift, preprocessing, quality, sampling
 from cohortcast.session import default_settings
 from cohortcast.sources.parquet import stage_table
+from cohortcast.streaming.standing import standing_features
 from tests.comparing import executed_plan
 
 
@@ -42,6 +44,27 @@ def test_assembly_shuffles_each_person_table_once_and_never_by_a_code(tables):
     assert shuffle_keys(labeled_features(tables)) == [KEY] * (1 + len(SIDE_TABLES))
 
 
+def test_preparation_shuffles_each_side_table_once_for_both_cohorts(tables):
+    assert shuffle_keys(assemble_cohorts(tables, list(COHORTS))) == [KEY] * (1 + len(SIDE_TABLES))
+
+
+def test_a_stream_batch_shuffles_its_arrivals_and_no_standing_row(spark, tables):
+    assert shuffle_keys(standing_features(tables, PREDICTORS)(tables["scoring_persons"])) == [KEY]
+    assert spark.catalog.listTables() == []
+
+
+def test_a_permutation_has_a_small_plan_however_many_partitions_there_are(spark, small_folder):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "20000")
+    plan = executed_plan(sampling.permute_column(wide, small_folder))
+    assert len(plan) < 10_000 and len(re.findall(r"Exchange ", plan)) == 3
+
+
+@pytest.mark.parametrize("query", [drift.split_feature_densities, drift.cohort_feature_densities])
+def test_densities_leave_no_second_assembly_to_run(spark, small_folder, query):
+    assert query(spark, small_folder).inputFiles() == []
+
+
 def test_only_the_tables_behind_the_wanted_predictors_are_read(tables):
     read = labeled_features(tables, ["age_2020", "has_pension"]).inputFiles()
     assert sorted(path.rsplit("/", 1)[1] for path in read) == ["learn_persons.parquet", "retired_pensions.parquet"]
