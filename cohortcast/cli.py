@@ -10,21 +10,27 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.census.tables import KEY, SIDE_TABLES, SourceTables
+from cohortcast.census.tables import KEY, RECORD_TABLES, SIDE_TABLES, SourceTables
 from cohortcast.errors import CohortcastError
+from cohortcast.learning.regressors import Boosting, Forest, Settings, Supplied, Tree, require_known
+from cohortcast.learning.search import Grid
 from cohortcast.operators.sampling import SEED
+from cohortcast.plans.any_table import model_table
 from cohortcast.plans.build import QUICK_BUILD, WIDE_BUILD, BuildSettings, build
+from cohortcast.plans.corrections import apply_corrections
 from cohortcast.plans.diagnose import diagnose
 from cohortcast.plans.ingest import Delivery, inferred_types, ingest
 from cohortcast.plans.late_records import merge_late_table, save_labeled_features
 from cohortcast.plans.prepare import prepare
 from cohortcast.plans.produce import produce
 from cohortcast.plans.run import Run
+from cohortcast.plans.tune import grid_from_settings, tune
 from cohortcast.queries import assembly, drift, models, preprocessing, quality, sampling, stages, streams
-from cohortcast.session import build_session
+from cohortcast.session import build_session, local_frame
 from cohortcast.sources.versioned import UpsertTable, VersionedTable
 from cohortcast.streaming import features, monitors
 from cohortcast.streaming.runner import arrivals
@@ -39,6 +45,9 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The section of a settings file that applies to each model family.
+_SECTIONS = {Tree: "baseline", Forest: "forest", Boosting: "boosting", Supplied: "supplied"}
+
 _PATH_HELP = {
     "csv": "folder of the CSV delivery",
     "sources": "folder of the typed source tables",
@@ -48,6 +57,7 @@ _PATH_HELP = {
     "export": "folder of the predictions CSV",
     "reports": "folder for the diagnostic tables",
     "features": "folder of the versioned feature table",
+    "table": "a Parquet table",
     "output": "folder for everything that the job saves",
 }
 
@@ -72,6 +82,30 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     return build(spark, args.datasets, args.models, _build_settings(args))
 
 
+def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search the grid of one regressor and save the refitted winner."""
+    return tune(spark, args.datasets, grid_from_settings(args.settings), args.model, args.seed)
+
+
+def _model_table(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Select a model for any table and predict its rows."""
+    table = spark.read.parquet(args.table)
+    return model_table(table, args.key, args.label, args.output, _build_settings(args), args.codes)
+
+
+def _correct(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a later delivery of a side table to the scoring table and the export."""
+    tables = SourceTables(spark, args.sources).inspect([args.table])
+    outcome = apply_corrections(spark, args.datasets, args.model, args.export, tables, args.table)
+    return outcome.groupBy("changed").count()
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the old versions of a versioned table, which a retention job may remove."""
+    paths = VersionedTable(spark, args.folder, max(args.keep, 1)).superseded()
+    return local_frame(spark, [(path,) for path in paths], "path string")
+
+
 def _produce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure a saved model on the holdout and export its predictions."""
     return produce(spark, args.model, args.datasets, args.export, args.single_file)
@@ -105,7 +139,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.job in ("score", "errors") and not args.model:
         raise CohortcastError(f"The {args.job} stream needs --model.")
     source = {"club-counts": "sport_memberships", "errors": "learn_persons"}.get(args.job, "scoring_persons")
-    rows, tables = arrivals(spark, args.sources, source, args.files_per_batch), SourceTables(spark, args.sources)
+    tables = SourceTables(spark, args.sources)
+    tables.inspect(filter(tables.is_present, tables))
+    schema = tables[source].schema if tables.is_present(source) else None
+    rows = arrivals(spark, args.sources, source, args.files_per_batch, schema)
     counts, report, every = UpsertTable(spark, args.output, KEY), VersionedTable(spark, args.output), args.interval
     start = {
         "club-counts": lambda: features.start_club_counts(rows, counts, every),
@@ -122,13 +159,32 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a ready-made query on the source tables."""
-    result = QUERIES[args.name](spark, args.sources)
+    result = QUERIES[args.name](spark, args.sources, **_query_options(args))
     if args.output is None:
         return result
     result.write.parquet(args.output)
     return None
 
 
+def _query_options(args: Arguments) -> dict[str, Any]:
+    """The query's default models and grids as the settings file changes them, and where it is to save its model."""
+    parameters, options, sections = inspect.signature(QUERIES[args.name]).parameters, {}, []
+    for name, default in ((name, parameter.default) for name, parameter in parameters.items()):
+        if isinstance(default, BuildSettings):
+            options[name] = default.overridden(args.settings)
+            sections += args.settings
+        elif isinstance(default, Grid):
+            sections.append(_SECTIONS[type(default.base)])
+            options[name] = default.overridden(args.settings.get(sections[-1], {}))
+        elif isinstance(default, Settings):
+            sections.append(_SECTIONS[type(default)])
+            options[name] = default.changed(args.settings.get(sections[-1], {}))
+    require_known(args.settings, sections or ["none"], args.name)
+    if args.model and "model_path" not in parameters:
+        raise CohortcastError(f"{args.name} saves no model.")
+    return options | ({"model_path": args.model} if args.model else {})
+
+
 def _build_settings(args: Arguments) -> BuildSettings:
     return replace(args.preset or BuildSettings(), trial=args.trial, seed=args.seed).overridden(args.settings)
 
@@ -156,6 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     ingesting = command("ingest", _ingest, "csv", "sources")
     preparing = command("prepare", _prepare, "sources", "datasets")
     building = command("build", _build, "datasets", "models")
+    tuning = command("tune", _tune, "datasets", "model")
+    modelling = command("model-table", _model_table, "table", "output")
+    correcting = command("correct", _correct, "sources", "datasets", "model", "export")
+    listing = command("superseded", _superseded)
     producing = command("produce", _produce, "model", "datasets", "export")
     diagnosing = command("diagnose", _diagnose, "model", "datasets", "export", "reports")
     saving = command("save-features", _save_features, "sources", "features")
@@ -170,14 +230,21 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--fresh", action="store_true", help="redo finished stages too")
     for each in (running, ingesting):
         each.add_argument("--layout", type=_json_file, default={}, help="JSON file that describes the delivery")
-    for each in (running, building):
+    for each in (running, building, modelling, tuning, querying):
         each.add_argument("--settings", type=_json_file, default={}, help="JSON file with model settings and grids")
+    for each in (running, building, modelling):
         presets = each.add_mutually_exclusive_group()
         presets.add_argument("--quick", dest="preset", action="store_const", const=QUICK_BUILD, help="small models")
         presets.add_argument("--wide", dest="preset", action="store_const", const=WIDE_BUILD, help="two wide grids")
         each.add_argument("--trial", action="store_true", help="train on 5,000 sampled rows")
-    for each in (running, preparing, building, diagnosing):
+    for each in (running, preparing, building, modelling, tuning, diagnosing):
         each.add_argument("--seed", type=int, default=SEED)
+    modelling.add_argument("--key", required=True, help="the column that identifies a row")
+    modelling.add_argument("--label", required=True, help="the numeric column to predict")
+    modelling.add_argument("--codes", nargs="*", default=[], help="numeric columns that are categories")
+    correcting.add_argument("table", choices=RECORD_TABLES)
+    listing.add_argument("folder")
+    listing.add_argument("--keep", type=int, default=3, help="how many of the newest versions are still wanted")
     producing.add_argument("--single-file", action="store_true", help="write one part file; for small cohorts")
     diagnosing.add_argument("--importance-sample", type=int, metavar="ROWS", help="rank predictors on a sample")
     saving.add_argument("--awaited", nargs="*", default=[], choices=SIDE_TABLES, help="tables to treat as empty")
@@ -187,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", help="keep running at this pace, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    querying.add_argument("--model", help="where a query that fits a model saves it")
     querying.add_argument("--output", help="new folder to save the whole result in, instead of showing its start")
     return parser
 

@@ -25,7 +25,7 @@ class VersionedTable:
     """A table kept as complete numbered versions, for one writer at a time.
 
     Of the versions that this object wrote, the newest ``keep`` stay for readers still at work.
-    Versions from earlier runs are left alone.
+    Versions from earlier runs are never removed here; :meth:`superseded` lists them for a retention job.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep: int = 3):
@@ -42,6 +42,10 @@ class VersionedTable:
     def latest(self) -> int | None:
         return next(self._newest_first(), None)
 
+    def superseded(self) -> list[str]:
+        """The folders of all committed versions but the newest ``keep``, whichever run wrote them."""
+        return [self.path(version) for version in self.versions()[: -self._keep]]
+
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
         if version is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.errors import DataCheckError
 from cohortcast.learning import search
 from cohortcast.learning.ledger import FoldScore
+from cohortcast.learning.model import FittedModel
 from cohortcast.learning.regressors import Boosting, Forest, Tree
 from cohortcast.learning.search import Grid
 from cohortcast.learning.training import TrainingSet, fit_model
@@ -43,6 +44,7 @@ class FormulaFolds:
 
 def test_fold_scores_equal_separate_fits_on_the_other_folds(spark, training):
     candidates = [Tree(max_depth=3), BOOSTING, replace(BOOSTING, n_trees=2)]
+    candidates += [Forest(n_trees=n_trees, max_depth=2) for n_trees in (2, 3)]
     dealt = assign_folds(signal_rows(spark, 0, 302), "key", 3)
     for found in Folds(training, 3).cross_validate(candidates):
         for score in found.scores:
@@ -52,23 +54,14 @@ def test_fold_scores_equal_separate_fits_on_the_other_folds(spark, training):
         assert (found.cv_rmse, found.cv_std) == pytest.approx((np.mean(found.fold_rmse), np.std(found.fold_rmse)))
 
 
-def test_a_cut_off_forest_scores_like_the_mean_of_its_first_trees(training):
-    model = training.fit(Forest(n_trees=5, max_depth=3))
-    encoded = model.encoder.transform(training.rows).where("key < 40")
-    rows, trees = encoded.collect(), model.trees.trees
-    errors = np.array([[tree.predict(row.features) - row.y for tree in trees] for row in rows])
-    expected = [np.sqrt(np.mean(errors[:, :size].mean(axis=1) ** 2)) for size in (2, 3, 5)]
-    assert model.settings.rmse_of_first_trees(model.trees, encoded, "y", [2, 3, 5]) == pytest.approx(expected)
-
-
 def test_candidates_with_the_same_trees_share_one_fit(training):
     grid = Grid(Forest(max_depth=1), {"n_trees": (1, 2), "min_split": (2, 6), "min_leaf": (1, 3)})
     assert len(grid.combinations()) == 8
-    assert Folds(training, 2).fit_pending(grid.combinations()) == 2 * 2
+    assert Folds(training, 2).fit_pending(grid.combinations()) == 2 * 2 * 2
 
 
-def test_forests_of_very_different_sizes_are_fitted_separately():
-    assert Forest(n_trees=200).fit_key() == Forest(n_trees=400).fit_key() != Forest(n_trees=2_500).fit_key()
+def test_only_boosting_shares_a_fit_between_sizes():
+    assert Forest(n_trees=10).fit_key() != Forest(n_trees=12).fit_key()
     assert Boosting(n_trees=200).fit_key() == Boosting(n_trees=2_500).fit_key()
 
 
@@ -151,6 +144,25 @@ def test_boosting_must_lead_by_strictly_more_than_the_noise(forest, boosting, wi
     assert (selected.settings.family, margin) == (winner, pytest.approx(threshold))
 
 
+@pytest.mark.parametrize(
+    ("min_split", "leaves", "winner", "warns"), [(10, (1, 2, 4), 2, False), (10, (1, 4), 1, False), (2, (1, 2, 4), 1, True)]
+)
+def test_values_that_give_one_model_raise_no_edge_warning(caplog, min_split, leaves, winner, warns):
+    folds = FormulaFolds(lambda settings: settings.effective().min_leaf)
+    found = search.grid_search(folds, Grid(Forest(min_split=min_split), {"min_leaf": leaves}))
+    found.warn_about_edges()
+    assert (found.best.settings.min_leaf, "edge of its grid" in caplog.text) == (winner, warns)
+
+
+def test_a_supplied_ridge_is_tuned_on_the_agreed_folds(spark, odd_folder, tmp_path):
+    rows = models.tune_supplied_regressor(spark, odd_folder, model_path=str(tmp_path)).toPandas()
+    train = rows[rows.dataset == "train"]
+    assert sorted(train.fold.value_counts()) == [19, 19, 19, 19, 20] and rows.fold.count() == len(train)
+    scores, saved = rows.cv_rmse[0], FittedModel.load(spark, str(tmp_path))
+    assert set(rows.best_penalty) == {(0.01, 0.1, 1.0)[np.argmin(scores)]} == set(saved.settings.values().values())
+    assert saved.n_train == len(train) and train.prediction.mean() == pytest.approx(train.target.mean())
+
+
 def test_the_full_size_forest_grid_has_81_combinations():
     assert len(search.FOREST_GRID.combinations()) == 81
 
@@ -177,12 +189,15 @@ def test_category_sets_need_far_fewer_slots_for_a_similar_error(spark, medium_fo
     assert sets.cv_rmse == pytest.approx(one_hot.cv_rmse, rel=0.1)
 
 
-def test_the_census_searches_agree_with_each_other(spark, small_folder):
+def test_the_census_searches_agree_with_each_other(spark, small_folder, tmp_path):
     forest, boosting = (
-        tune(spark, small_folder).orderBy("cv_rmse").collect()
+        tune(spark, small_folder, model_path=str(tmp_path / tune.__name__)).orderBy("cv_rmse").collect()
         for tune in (models.tune_random_forest, models.tune_gradient_boosting)
     )
     assert [row.best for row in forest] == [row.best for row in boosting] == [True, False, False, False]
+    for name, best in {"tune_random_forest": forest[0], "tune_gradient_boosting": boosting[0]}.items():
+        refitted = FittedModel.load(spark, str(tmp_path / name))
+        assert (refitted.settings.to_json(), refitted.n_train) == (best.settings, best.n_train)
 
     resumed = models.resume_grid_search(spark, small_folder).collect()
     assert {row.run_no for row in resumed} == {1, 2} and sum(row.best for row in resumed) == 5

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from cohortcast.session import cached, default_settings, run_concurrently
 from cohortcast.sources import files, scratch
 from cohortcast.sources.csv import write_csv
 from cohortcast.sources.parquet import load_table, stage_table
+from cohortcast.sources.replacement import Replacement
 from cohortcast.sources.versioned import UpsertTable, VersionedTable
 from tests.comparing import assert_rows
 
@@ -60,6 +62,7 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     for _ in range(4):
         table.publish(spark.range(1))
     assert table.versions() == [0, 3, 4]
+    assert table.superseded() == [table.path(0)]
 
 
 def test_upserts_show_at_once_and_are_compacted_from_time_to_time(spark, tmp_path):
@@ -93,6 +96,33 @@ def test_default_settings_yield_to_the_session_and_end_with_their_block(spark):
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
 
 
+def test_a_default_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {name: "9"}))
+        with default_settings(spark, {name: "9"}):
+            first.close()
+            assert spark.conf.get(name) == "9"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_replacement_keeps_the_old_content_and_is_completed_after_a_stop(spark, tmp_path):
+    path = str(tmp_path / "table")
+    stage_table(spark.range(1), path)
+    replacement = Replacement(spark, path)
+    with pytest.raises(CohortcastError, match="incomplete"):
+        replacement.commit()
+    stage_table(spark.range(2), replacement.draft)
+    replacement.commit()
+    [earlier] = tmp_path.glob("table.before-*")
+    assert [load_table(spark, each).count() for each in (str(earlier), path)] == [1, 2]
+
+    # A draft without a table beside it is what a stop between the two renames leaves.
+    stage_table(spark.range(3), f"{tmp_path}/other.draft")
+    Replacement(spark, f"{tmp_path}/other")
+    assert load_table(spark, f"{tmp_path}/other").count() == 3
+
+
 def test_a_callers_cache_outlives_a_nested_use(spark):
     with cached(spark.range(17)) as outer:
         with cached(spark.range(17)):
