@@ -90,7 +90,8 @@ class BenchmarkIndex:
         for length in np.unique(lengths[lengths > 0]):
             members = np.flatnonzero(lengths == length)
             counts = sizes[members] - length + 1
-            windows = np.lib.stride_tricks.sliding_window_view(words.ids, length)[ranges(words.offsets[members], counts)]
+            starts = ranges(words.offsets[members], counts)
+            windows = np.lib.stride_tricks.sliding_window_view(words.ids, length)[starts]
             patterns, numbers = np.unique(windows, axis=0, return_inverse=True)
             numbers, sources = self._distinct_pairs(numbers.ravel(), np.repeat(members, counts))
             offsets = np.searchsorted(numbers, np.arange(len(patterns) + 1))

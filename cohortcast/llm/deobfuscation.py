@@ -157,7 +157,8 @@ def _places_to_examine(text: str) -> tuple[np.ndarray, np.ndarray]:
     separator, is_letter, is_gap = (kinds & _SEPARATOR) != 0, kinds == _LETTER, (kinds & _GAP) != 0
     odd = (at(kinds, 0) == _SIGN) | (((at(kinds, 0) & _MARK) != 0) & ~at(is_gap, 1))
     odd |= (at(codes, 0) == at(codes, 1)) & (at(codes, 0) == at(codes, 2)) & ~at(is_gap, 0)
-    spaced = np.flatnonzero(at(separator, 0) & at(separator, 2) & ~at(is_letter, -2) & ~at(is_letter, 4) & ~at(is_gap, 1))
+    enclosed = at(separator, 0) & ~at(is_gap, 1) & at(separator, 2)
+    spaced = np.flatnonzero(enclosed & ~at(is_letter, -2) & ~at(is_letter, 4))
     odd, gaps = np.flatnonzero(odd), np.flatnonzero(is_gap) - 2
     firsts, lasts = np.concatenate([odd, spaced]), np.concatenate([odd, spaced + 2])
     return merge_intervals(gaps[np.searchsorted(gaps, firsts) - 1] + 1, gaps[np.searchsorted(gaps, lasts, "right")])

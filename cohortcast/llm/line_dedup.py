@@ -47,7 +47,8 @@ def drop_boilerplate_lines(
         )
         dropped = stage_result(dropped, "dropped-lines")
 
-    pages = join_narrow(docs.select(page_id, page_key, F.struct("*").alias("row")), dropped, ["page_id", "page"], "left")
+    keyed = docs.select(page_id, page_key, F.struct("*").alias("row"))
+    pages = join_narrow(keyed, dropped, ["page_id", "page"], "left")
     text, positions = F.col("row.text"), F.col("positions")
     cleaned = F.when(positions.isNull(), text).otherwise(_without_lines(text, positions))
     row = F.col("row").withField("text", cleaned)
@@ -73,7 +74,8 @@ def _boilerplate(
 
 def _line_hashes() -> Column:
     """A hash for each line of the text; null for a blank one."""
-    return F.transform(F.split("text", "\n"), lambda line: F.when(F.btrim(line, F.lit(" \t\r")) != "", F.xxhash64(line)))
+    blanks = F.lit(" \t\r")
+    return F.transform(F.split("text", "\n"), lambda line: F.when(F.btrim(line, blanks) != "", F.xxhash64(line)))
 
 
 def _without_lines(text: Column, positions: Column) -> Column:

@@ -70,13 +70,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, their ``doc_ids`` and ``offsets``, and all their ``ids``."""
+    """One row per sequence: ``sequence_id``, the ``doc_ids`` and ``offsets`` of its pieces, and all its ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"), ids.alias("ids")
-    )
+    columns = sequences.select("sequence_id", "pieces.doc_id", "pieces.offset", ids)
+    return columns.toDF("sequence_id", "doc_ids", "offsets", "ids")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -32,10 +32,12 @@ WITH worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words, least(len(words), 10) AS width
-    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents)
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+        UNION ALL SELECT false, doc_id, text FROM documents)
 ), windows AS (
     SELECT id::VARCHAR AS item_id, width,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS passage
+        unnest([array_to_string(words[i:i + width - 1], ' ')
+            FOR i IN generate_series(1, len(words) - width + 1)]) AS passage
     FROM worded WHERE is_item AND width > 0
 ), stretches AS (
     SELECT id AS doc_id, unnest(generate_series(1, len(words) - w + 1)) AS start,
@@ -43,7 +45,8 @@ WITH worded AS (
     FROM worded, (SELECT DISTINCT width AS w FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM stretches JOIN windows USING (passage))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+        FROM stretches JOIN windows USING (passage))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
@@ -64,7 +67,8 @@ WITH lines AS (
         count(*) FILTER (dropped) AS n_dropped
     FROM judged GROUP BY doc_id
 )
-SELECT doc_id, source, pages.text, coalesce(n_dropped, 0) AS n_lines_dropped FROM documents LEFT JOIN pages USING (doc_id)
+SELECT doc_id, source, pages.text, coalesce(n_dropped, 0) AS n_lines_dropped
+FROM documents LEFT JOIN pages USING (doc_id)
 """
 
 # The columns of the rule verdicts that don't depend on a document's host.

@@ -42,8 +42,9 @@ class Rule:
         return hashlib.sha256(json.dumps(astuple(self)).encode()).hexdigest()[:16]
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -151,7 +152,8 @@ def _matches(text: Column, rule: Rule) -> Column:
         counts = F.length(part["value"]) >= rule.min_length
         return F.struct(F.lit(rule.version), F.length(part["gap"]), F.length(part["whole"]), counts)
 
-    return F.when(text.rlike(rule.pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), measure))
+    matched = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(text.rlike(rule.pattern), F.transform(matched, measure))
 
 
 def _reported(findings: Column, rules: Sequence[Rule]) -> Column:

@@ -40,7 +40,9 @@ _RUN_DETAILS = np.dtype([("doc_id", "i8"), ("origin", "i4"), ("start", "i4"), ("
 _VERDICTS = "doc_id long, start long, stop long, undecided binary"
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW_BYTES, merge_bytes: int = MERGE_BYTES) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, window: int = WINDOW_BYTES, merge_bytes: int = MERGE_BYTES
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the ``removed`` spans of its UTF-8 bytes and the bytes ``kept``.
 
     A byte is removed if it lies in a string of ``window`` bytes that also starts earlier: in a document with a
@@ -60,7 +62,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW_BYTES, merg
             pieces = _pieces(passages, window, anchor, merge_bytes, workspace)
             verdicts = workspace.stage(_merge_homes(passages, pieces, window, merge_bytes), replacing=pieces)
             repeats.append(verdicts.where("undecided IS NULL"))
-            passages = verdicts.where("undecided IS NOT NULL").selectExpr("doc_id", "undecided AS bytes", "start AS origin")
+            passages = verdicts.selectExpr("doc_id", "undecided AS bytes", "start AS origin").where("bytes IS NOT NULL")
             if passages.isEmpty():
                 break
         spans = reduce(DataFrame.union, repeats).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")))

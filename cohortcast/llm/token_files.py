@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator
+from dataclasses import fields
 from typing import NamedTuple
 
 import numpy as np
@@ -54,12 +55,11 @@ class Shard(NamedTuple):
     grammar: Grammar
 
     def to_bytes(self) -> bytes:
-        grammar = self.grammar
-        counts = (self.token_counts, grammar.terminals, grammar.lefts, grammar.rights, grammar.lengths, grammar.sequence)
-        typed = [(self.doc_ids, "i8"), *((values, _narrowest_type(values)) for values in counts)]
-        return _MAGIC + b"".join(
-            _ARRAY_HEADER.pack(code.encode(), len(values)) + values.astype(f"<{code}").tobytes() for values, code in typed
-        )
+        counts = [self.token_counts, *(getattr(self.grammar, field.name) for field in fields(Grammar))]
+        parts = [_MAGIC]
+        for values, code in [(self.doc_ids, "i8"), *((values, _narrowest_type(values)) for values in counts)]:
+            parts += _ARRAY_HEADER.pack(code.encode(), len(values)), values.astype(f"<{code}").tobytes()
+        return b"".join(parts)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Shard:
@@ -122,7 +122,8 @@ def read_token_store(
                 yield shard.doc_ids[first:last], start + offsets[:-1], np.diff(offsets), ids
 
     wanted = (F.col("last_doc_id") >= first_doc_id) & (F.col("first_doc_id") <= last_doc_id)
-    return map_partitions(_stored(spark, folder, wanted), documents, "doc_id long, start long, n_tokens long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return map_partitions(_stored(spark, folder, wanted), documents, schema)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:

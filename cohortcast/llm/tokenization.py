@@ -132,7 +132,7 @@ class Encoder:
         return [encoding.ids for batch in batches for encoding in encode(batch, add_special_tokens=False)]
 
     def _through_model(self, plain_words: pa.Array) -> list[list[int]]:
-        """A plain word is a single pre-token, so it can skip the steps before the model, which cost most of the time."""
+        """A plain word is a single pre-token, so it can skip the costly steps before the model."""
         joined = bytes_of(plain_words)[0].tobytes().decode()
         joined, lead = (joined.lower(), "") if self._tokenizer.normalizer else (joined, _BYTE_ALPHABET[ord(" ")])
         spelled = codecs.charmap_decode(joined.encode(), "strict", _BYTE_ALPHABET)[0].split(_BYTE_ALPHABET[ord(" ")])
@@ -180,7 +180,8 @@ class _WordCache:
         self._credits[slots[defended]] -= 1
         slots, chosen = slots[~defended], fitting[firsts[~defended]]
         self._keys[slots], self._sizes[slots] = keys[chosen], sizes[chosen]
-        self._ids.put(ranges(slots * self.MAX_IDS, sizes[chosen]), ids[ranges(offsets_of(sizes)[chosen], sizes[chosen])])
+        kept_ids = ids[ranges(offsets_of(sizes)[chosen], sizes[chosen])]
+        self._ids.put(ranges(slots * self.MAX_IDS, sizes[chosen]), kept_ids)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(keys), np.uint64)

@@ -32,7 +32,8 @@ def test_the_search_finds_every_occurrence_and_nothing_else(length, alphabet, si
     patterns = np.unique(np.array([*taken, *draw.integers(0, alphabet, (5, length))]), axis=0)
     rows = {tuple(pattern): row for row, pattern in enumerate(patterns)}
     windows = (tuple(text[start : start + length]) for start in range(size))
-    assert sorted(zip(*WuManber(patterns).search(text))) == [(at, rows[each]) for at, each in enumerate(windows) if each in rows]
+    expected = [(start, rows[window]) for start, window in enumerate(windows) if window in rows]
+    assert sorted(zip(*WuManber(patterns).search(text))) == expected
 
 
 def test_shifts_skip_nearly_all_of_an_unrelated_text():
@@ -50,7 +51,8 @@ def test_hits_equal_those_of_trying_every_window(spark, block_bytes):
         "WHAT S 2 2, zebra zebras_zebra",
         *AWKWARD_TEXTS,
     ]
-    benchmark, docs = local_frame(spark, ITEMS, "item_id long, text string"), with_clashing_columns(documents(spark, texts))
+    benchmark = local_frame(spark, ITEMS, "item_id long, text string")
+    docs = with_clashing_columns(documents(spark, texts))
     found = find_benchmark_overlap(docs, benchmark, block_bytes=block_bytes)
     assert found.columns == [*docs.columns, "item_ids"]
     expected = {number: brute_force.benchmark_overlap(text, ITEMS, 10) for number, text in enumerate(texts)}

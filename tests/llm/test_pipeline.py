@@ -26,10 +26,12 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, medium_folder, tm
     docs = with_clashing_columns(stored.union(local_frame(spark, awkward + unruly, stored.schema)))
     good, stripped, distinct, clean, packed = run_stages(spark, docs, medium_folder, tmp_path)
 
-    labels, accepted = dict(corpus_sql(medium_folder, "SELECT doc_id, quality FROM labels")[1]), {row.doc_id for row in good}
+    labels = dict(corpus_sql(medium_folder, "SELECT doc_id, quality FROM labels")[1])
+    accepted = {row.doc_id for row in good}
     assert sum((doc_id in accepted) == label for doc_id, label in labels.items()) >= 0.98 * len(labels)
 
-    assert len(stripped) == len(good) and sum(len(row.text or "") for row in stripped) < sum(len(row.text or "") for row in good)
+    assert len(stripped) == len(good)
+    assert sum(len(row.text or "") for row in stripped) < sum(len(row.text or "") for row in good)
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in stripped)
 
     groups = brute_force.jaccard_groups({row.doc_id: row.text for row in stripped if row.doc_id is not None}, 5, 0.8)

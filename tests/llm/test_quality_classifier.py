@@ -29,7 +29,8 @@ def example(number):
 def model(spark):
     texts, labels = zip(*map(example, range(300)))
     given = [*enumerate(labels[:200]), (None, 1), (250, None), (9_999, 0), (1, 1)]
-    return QualityClassifier.fit(with_clashing_columns(documents(spark, [*texts, *AWKWARD_TEXTS])), local_frame(spark, given, LABELS))
+    docs = with_clashing_columns(documents(spark, [*texts, *AWKWARD_TEXTS]))
+    return QualityClassifier.fit(docs, local_frame(spark, given, LABELS))
 
 
 def test_unseen_junk_is_told_from_prose(model):
@@ -50,8 +51,8 @@ def test_every_row_gets_a_score_from_its_text_alone(spark, model, unruly_ids):
 
 
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
-    texts = [f"{left} {word} {right}" for left, right, pair in [("red", "purrs", "cat kitten"), ("old", "sinks", "ship boat")] for word in pair.split()]
-    cat, kitten, ship = WordVectors.learn(documents(spark, texts)).pool(pa.array(["cat", "kitten", "ship"]))[:, :DIMENSIONS]
+    docs = documents(spark, ["red cat purrs", "red kitten purrs", "old ship sinks", "old boat sinks"] * 20)
+    cat, kitten, ship = WordVectors.learn(docs).pool(pa.array(["cat", "kitten", "ship"]))[:, :DIMENSIONS]
     assert np.linalg.norm(cat - kitten) < np.linalg.norm(cat - ship)
 
 
@@ -73,4 +74,5 @@ def test_the_network_learns_a_rule_that_no_line_can_draw():
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, (draw.random(len(logits)) < sigmoid(logits)).astype(int)) == pytest.approx(3, rel=0.07)
+    labels = (draw.random(len(logits)) < sigmoid(logits)).astype(int)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.07)

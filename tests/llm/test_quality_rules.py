@@ -15,8 +15,9 @@ def test_statistics_equal_plain_counting(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices("ab#  \n\r", k=draw.randint(0, 200))) for _ in range(60)] + AWKWARD_TEXTS
     distinct = [f"w{number}" for number in range(52)]
-    texts += [" ".join(words) for words in (distinct[:49], distinct[:50], distinct[:39] + distinct[:13], distinct[:38] + distinct[:13])]
-    found = apply_quality_rules(with_clashing_columns(documents(spark, texts))).select("doc_id", *STATISTICS, "base_failed")
+    texts += [" ".join(distinct[:size] + distinct[:again]) for size, again in ((49, 0), (50, 0), (39, 13), (38, 13))]
+    docs = with_clashing_columns(documents(spark, texts))
+    found = apply_quality_rules(docs).select("doc_id", *STATISTICS, "base_failed")
     counts = map(brute_force.text_statistics, texts)
     expected = [(*each, each[0] < 50 or 100 * each[4] > 50 * each[0]) for each in counts]
     assert by_id(found) == dict(enumerate(expected))
@@ -25,7 +26,8 @@ def test_statistics_equal_plain_counting(spark):
 
 @pytest.mark.parametrize("broadcast_keys", [2, 1_000])
 def test_a_long_bad_record_condemns_a_host_but_a_short_one_does_not(spark, broadcast_keys):
-    records = {f"site{number}": (3 + number % 3, 26) for number in range(12)} | {"spam": (55, 5), "new": (2, 1), None: (1, 9)}
+    records = {f"site{number}": (3 + number % 3, 26) for number in range(12)}
+    records |= {"spam": (55, 5), "new": (2, 1), None: (1, 9)}
     good = prose("good", 80)
     rows = [(None, text, host) for host, (bad, fine) in records.items() for text in ["short"] * bad + [good] * fine]
     rows.append((1, good.replace(" ", " | "), "site0"))

@@ -36,7 +36,8 @@ def test_query_returns_what_its_sql_states(spark, medium_folder, query):
 
 
 def test_rule_verdicts(spark, medium_folder):
-    found, (columns, rows) = queries.rule_verdicts(spark, medium_folder), corpus_sql(medium_folder, queries_sql.TEXT_STATISTICS)
+    found = queries.rule_verdicts(spark, medium_folder)
+    columns, rows = corpus_sql(medium_folder, queries_sql.TEXT_STATISTICS)
     assert_rows(found.select(columns), rows)
     assert found.where("kept AND base_failed").isEmpty() and found.where("kept").count() > 0.8 * len(rows)
 
@@ -70,7 +71,8 @@ def test_packed_documents(spark, small_folder):
     ids = {doc_id: expected_ids(WORD_BPE, text) for doc_id, text in stored_texts(small_folder).items()}
     pieces = [(key, start, ids[key][start : start + 4_096]) for key in ids for start in range(0, len(ids[key]), 4_096)]
     found = queries.packed_documents(spark, small_folder).collect()
-    assert_rows([row[:5] for row in found], [(key, start // 4_096, start, len(part), crc32(part)) for key, start, part in pieces])
+    expected = [(key, start // 4_096, start, len(part), crc32(part)) for key, start, part in pieces]
+    assert_rows([row[:5] for row in found], expected)
     assert len({row.sequence_id for row in found}) <= sum(map(len, ids.values())) // 4_096 + 2
 
 
@@ -78,7 +80,8 @@ def test_packed_documents(spark, small_folder):
     ("query", "label", "threshold"), [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)]
 )
 def test_held_out_labels_are_predicted(spark, medium_folder, query, label, threshold):
-    found, labels = by_id(query(spark, medium_folder)), dict(corpus_sql(medium_folder, f"SELECT doc_id, {label} FROM labels")[1])
+    found = by_id(query(spark, medium_folder))
+    labels = dict(corpus_sql(medium_folder, f"SELECT doc_id, {label} FROM labels")[1])
     assert found.keys() == stored_texts(medium_folder).keys()
     for doc_id, (held_out, score, predicted) in found.items():
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and predicted == (score >= threshold)

@@ -27,7 +27,8 @@ def test_merged_transforms_are_in_order_with_their_common_prefixes(shards, perio
     shards = [shard * period for shard in shards]
     transforms = [bwt.transform(np.frombuffer(shard, np.uint8)) for shard in shards]
     for shard, transform in zip(shards, transforms):
-        assert transform.last.tolist() == [row[-1] for row in sorted(rotation(shard, at, len(shard)) for at in range(len(shard)))]
+        rotations = sorted(rotation(shard, start, len(shard)) for start in range(len(shard)))
+        assert transform.last.tolist() == [row[-1] for row in rotations]
 
     merged = bwt.merge([transform.last for transform in transforms], depth)
     prefixes = [rotation(shard, start, depth) for shard, each in zip(shards, transforms) for start in each.starts]
@@ -69,7 +70,8 @@ def test_removed_bytes_equal_those_of_remembering_every_window(spark, window, me
 
 def test_a_match_never_crosses_documents(spark):
     text = "".join(map(str, range(1_000, 1_040)))
-    assert remove_repeated_substrings(documents(spark, [text[:80], text[80:], text])).where("size(removed) > 0").isEmpty()
+    found = remove_repeated_substrings(documents(spark, [text[:80], text[80:], text]))
+    assert found.where("size(removed) > 0").isEmpty()
 
 
 def test_missing_and_repeated_ids_and_no_documents(unruly_ids, no_documents):

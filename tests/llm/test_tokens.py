@@ -15,10 +15,14 @@ from tokenizers import Tokenizer
 from cohortcast.errors import DataCheckError, MissingInputError
 from cohortcast.llm import packing, repair, token_files
 from cohortcast.llm.tokenization import Encoder, tokenizer_file
+from cohortcast.session import default_settings
+from tests.comparing import UNCOALESCED
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-PARTS = [*" \n\t\r.,'aB7é́ \u0085 　×Σİ中\U0001f600\x1c\x7f", "'s", "'ll", "  ", "<|endoftext|>", "word", " Éßÿ"]
+PARTS = [*" \n\t\r.,'aB7é́ \u0085 　×Σİ中\U0001f600\x1c\x7f"]
+PARTS += ["'s", "'ll", "  ", "<|endoftext|>", "word", " Éßÿ"]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
 
 
 @cache
@@ -41,7 +45,7 @@ def unpacked(ids):
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=6))
+@given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     ids, offsets = encoder(name).encode(pa.array(texts, pa.string()))
     assert encoder(name).wordwise
@@ -89,7 +93,8 @@ def test_packing_of_unruly_ids_no_documents_and_oversized_pieces(unruly_ids, no_
 
     docs, texts = unruly_ids
     packed = packing.pack_pieces(pieces(docs)).collect()
-    assert {row.doc_id: unpacked(row.ids) for row in packed} == {key: expected_ids(WORD_BPE, texts[key]) for key in texts}
+    assert {row.doc_id for row in packed} == texts.keys()
+    assert all(unpacked(row.ids) == expected_ids(WORD_BPE, texts[row.doc_id]) for row in packed)
     assert len(packed) == 3 and packing.pack_pieces(pieces(no_documents)).collect() == []
     with pytest.raises(DataCheckError, match="3 pieces"):
         packing.pack_pieces(pieces(docs), capacity=10)
@@ -114,11 +119,8 @@ def test_rules_build_on_rules_until_repetition_is_gone(ids):
 def test_a_store_gives_back_every_document_in_order_and_any_range(spark, tmp_path):
     texts, store = [prose(number % 50, number % 31) for number in range(300)] + AWKWARD_TEXTS, str(tmp_path)
     docs = with_clashing_columns(documents(spark, texts)).orderBy("text")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with default_settings(spark, UNCOALESCED):
         token_files.write_token_store(docs, store, tokenizer_file(BYTE_BPE), end_id=0, shard_tokens=2_000)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spark.read.parquet(f"{store}/parts").count() > 1
 
     stream, expected = [], {}
@@ -130,14 +132,16 @@ def test_a_store_gives_back_every_document_in_order_and_any_range(spark, tmp_pat
     assert by_id(token_files.read_token_store(spark, store, 95, 130)) == {key: expected[key] for key in range(95, 131)}
     stretches = sorted(token_files.read_token_range(spark, store, 1_234, 9_876).collect())
     assert stretches[0].start == 1_234 and unpacked(b"".join(row.ids for row in stretches)) == stream[1_234:9_876]
-    assert spark.read.parquet(f"{store}/shards").selectExpr("sum(length(content))").first()[0] < 1.2 * len(stream)
+    stored_bytes = spark.read.parquet(f"{store}/shards").selectExpr("sum(length(content))").first()[0]
+    assert stored_bytes < 0.75 * np.array(stream, np.uint16).nbytes
 
 
 def test_a_store_of_unruly_ids_or_of_nothing(spark, tmp_path, unruly_ids, no_documents):
     (docs, texts), tokenizer = unruly_ids, tokenizer_file(BYTE_BPE)
     token_files.write_token_store(docs, f"{tmp_path}/some", tokenizer, 1)
     rows = sorted(token_files.read_token_store(spark, f"{tmp_path}/some").collect(), key=lambda row: row.start)
-    assert [(row.doc_id, unpacked(row.ids)) for row in rows] == [(key, expected_ids(BYTE_BPE, texts[key])) for key in texts]
+    assert [row.doc_id for row in rows] == list(texts)
+    assert [unpacked(row.ids) for row in rows] == [expected_ids(BYTE_BPE, text) for text in texts.values()]
 
     token_files.write_token_store(no_documents, f"{tmp_path}/none", tokenizer, 1)
     assert token_files.read_token_store(spark, f"{tmp_path}/none").collect() == []

@@ -28,7 +28,7 @@ def example(number, disguise=str):
     """A text and its label: every fifth one has three insults."""
     draw, text = random.Random(number), words(number, 30 + number % 100)
     for insult in draw.choices(INSULTS, k=0 if number % 5 else 3):
-        text.insert(draw.randrange(len(text)), f"bade {disguise(insult)} kilo")
+        text.insert(draw.randrange(len(text)), disguise(insult))
     return " ".join(text), int(number % 5 == 0)
 
 
@@ -36,7 +36,8 @@ def example(number, disguise=str):
 def model(spark):
     texts, labels = zip(*map(example, range(400)))
     given = [*enumerate(labels), (None, 1), (401, None), (9_999, 0), (5, 1)]
-    return ToxicityModel.fit(with_clashing_columns(documents(spark, [*texts, *AWKWARD_TEXTS])), local_frame(spark, given, LABELS))
+    docs = with_clashing_columns(documents(spark, [*texts, *AWKWARD_TEXTS]))
+    return ToxicityModel.fit(docs, local_frame(spark, given, LABELS))
 
 
 @pytest.mark.parametrize("disguise", DISGUISES.values(), ids=DISGUISES)
@@ -54,14 +55,15 @@ def test_honest_text_is_left_alone(model, text):
 @pytest.mark.parametrize("stretch", ["1d10t", "l 0 s 3", "m00r.0n", "b1!$$", "ñu111"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     decoder = model.deobfuscator
-    paths = [("".join(out for out, _ in path), sum(cost for _, cost in path)) for path in itertools.product(*lattice(stretch))]
-    cheapest = min(cost + decoder.text_cost(text) for text, cost in paths)
+    paths = [zip(*path) for path in itertools.product(*lattice(stretch))]
+    cheapest = min(sum(costs) + decoder.text_cost("".join(outputs)) for outputs, costs in paths)
     assert decoder.decode(stretch)[0] == pytest.approx(cheapest)
 
 
 def test_insults_at_the_end_of_a_long_text_count(model):
     clean = prose("long", 40_000)
-    assert (model.probabilities(pa.array([clean, clean + " idiot, st00pid l0ser moron"])) >= 0.5).tolist() == [False, True]
+    without, with_insults = model.probabilities(pa.array([clean, clean + " idiot, stup1d l0ser moron"]))
+    assert without < 0.5 <= with_insults
 
 
 def test_every_row_gets_a_score_from_its_text_alone(spark, model, unruly_ids):
