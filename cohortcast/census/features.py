@@ -203,7 +203,8 @@ def side_features(tables: Tables, side_table: str) -> DataFrame:
     """The key and the :func:`predictors_from` one side table, for the persons who occur in it."""
     predictors = _all_predictors_from(tables, side_table)
     flags = {flag: witness for flag, witness in FLAGS.items() if flag in predictors}
-    return presence_flags(nan_to_null(_satellite(tables, side_table, None)), flags).selectExpr(KEY, *map(quoted, predictors))
+    flagged = presence_flags(nan_to_null(_satellite(tables, side_table, None)), flags)
+    return flagged.selectExpr(KEY, *map(quoted, predictors))
 
 
 def _all_predictors_from(tables: Tables, side_table: str) -> list[str]:

@@ -178,7 +178,8 @@ def _with_vector(dataset: DataFrame, name: str, vector: Column, size: int) -> Da
 def _indicator(place: Column, size: int) -> Column:
     """A sparse vector with 1 at ``place``, or none if that is null. Spark can build one only from its JSON form."""
     indices = F.array_compact(F.array(place))
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": F.array_repeat(F.lit(1.0), F.size(indices))}
+    ones = F.array_repeat(F.lit(1.0), F.size(indices))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": ones}
     spelled = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
     return F.from_json(spelled, ArrayType(VectorUDT()))[0]
 

@@ -55,7 +55,8 @@ def model_table(
     scored = model.score(table.withColumns({"_dataset": dataset, "_label": as_number(label)}), "_prediction")
     scored = scored.select(key, "_dataset", "_label", "_prediction").toDF(key, "dataset", "label", "prediction")
     scored = stage_table(scored, files.join(output_folder, "scored"))
-    write_predictions(scored.where(F.col("dataset") == SCORING), key, label, files.join(output_folder, "predictions.csv"))
+    unlabeled = scored.where(F.col("dataset") == SCORING)
+    write_predictions(unlabeled, key, label, files.join(output_folder, "predictions.csv"))
     fit = regression_metrics(residuals(scored.where(F.col("dataset") == HOLDOUT).drop(key), "label")).first()
     summary = {"selected_model": model.settings.family, "n_slots": model.encoder.n_slots, "holdout_rmse": fit.rmse}
     return scored.withColumns({name: F.lit(value) for name, value in summary.items()})

@@ -115,7 +115,8 @@ def test_a_streams_hot_code_is_spread_over_tasks(spark, tmp_path):
     spark.range(400, numPartitions=8).selectExpr("id", "'capital' AS code").write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("id long, code string").parquet(str(tmp_path / "in"))
     lookup = spark.createDataFrame([("capital", 1), ("village", 2)], "code string, size int").hint("merge")
-    joined = joins.join_many_to_one(stream, lookup, "code", broadcast_bytes=0).withColumn("task", F.spark_partition_id())
+    joined = joins.join_many_to_one(stream, lookup, "code", broadcast_bytes=0)
+    joined = joined.withColumn("task", F.spark_partition_id())
     writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
     with default_settings(spark, UNCOALESCED):
         writer.start(str(tmp_path / "out")).awaitTermination()

@@ -194,7 +194,8 @@ def test_importance_equals_shuffling_and_scoring_one_predictor_at_a_time(spark):
 def test_importance_copes_with_predictors_named_like_its_results(spark):
     rows = signal_rows(spark, 0, 300).toDF("key", "target", "prediction", "error", "features", "y")
     model = fit_model(rows, Problem.from_types(rows.dtypes, "key", "y"), Tree())
-    assert [row.feature for row in top_features(permutation_importance(model, rows), 2).collect()] == ["error", "prediction"]
+    leaders = top_features(permutation_importance(model, rows), 2).collect()
+    assert [row.feature for row in leaders] == ["error", "prediction"]
 
 
 def test_a_model_without_splits_ranks_predictors_in_column_order(spark):

@@ -145,7 +145,8 @@ def test_boosting_must_lead_by_strictly_more_than_the_noise(forest, boosting, wi
 
 
 @pytest.mark.parametrize(
-    ("min_split", "leaves", "winner", "warns"), [(10, (1, 2, 4), 2, False), (10, (1, 4), 1, False), (2, (1, 2, 4), 1, True)]
+    ("min_split", "leaves", "winner", "warns"),
+    [(10, (1, 2, 4), 2, False), (10, (1, 4), 1, False), (2, (1, 2, 4), 1, True)],
 )
 def test_values_that_give_one_model_raise_no_edge_warning(caplog, min_split, leaves, winner, warns):
     folds = FormulaFolds(lambda settings: settings.effective().min_leaf)
