@@ -10,8 +10,8 @@ import numpy as np
 from cohortcast.llm.arrays import mix, run_heads
 
 _POSITION_BITS = 14
-_STRIDE = 1 << _POSITION_BITS - 1
-MAX_WINDOW = _STRIDE
+_CHUNK_BYTES = (1 << _POSITION_BITS) - 1
+MAX_WINDOW = _CHUNK_BYTES // 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,8 +32,8 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int
     """
     ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     borders = np.column_stack([bounds[:-1], ends]).ravel()
-    for low in range(0, len(data) - window + 1, 2 * _STRIDE - window):
-        hashes = _stretch_hashes(data[low : low + 2 * _STRIDE - 1], anchor)
+    for low in range(0, len(data) - window + 1, _CHUNK_BYTES - window + 1):
+        hashes = _stretch_hashes(data[low : low + _CHUNK_BYTES], anchor)
         chosen = _least_in_windows(hashes, window - anchor + 1)
         crossed = borders[slice(*np.searchsorted(borders, (low, low + len(chosen))))] - low
         heads = run_heads(chosen)

@@ -6,11 +6,13 @@ the text that they describe, so they cross the shuffle as packed arrays and only
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast.llm.arrays import binary_array, bytes_of, run_heads, run_offsets
 from cohortcast.llm.tasks import Columns, map_groups, map_partitions
@@ -18,23 +20,57 @@ from cohortcast.session import shuffle_partitions
 
 # Well-mixed unsigned 64-bit keys, and a structured array with the details of each.
 Entries = tuple[np.ndarray, np.ndarray]
+EntriesOf = Callable[[pa.RecordBatch], Iterable[Entries]]
 
+MAX_FAN_OUT = 1 << 15
 _ENTRIES_PER_BUCKET = 1 << 19
 _ENTRIES_PER_FLUSH = 1 << 20
 _SETTLED_PER_ROW = 256
-_PACKED = "bucket long, settled boolean, keys binary, details binary"
 
 
 def entries_with_shared_keys(
-    frame: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable[Entries]], details: np.dtype, expected: int
+    frame: DataFrame, entries_of: EntriesOf, details: np.dtype, expected: int, max_fan_out: int = MAX_FAN_OUT
 ) -> DataFrame:
     """Of the entries that ``entries_of`` makes from the rows of ``frame``, those whose key occurs at least twice.
 
     Returns ``key`` and the integer fields of ``details``, all as longs. ``expected`` is about the number of entries
-    and sizes the buckets. A task sends at most two entries of a key per million to that key's bucket. Further ones
-    are known to be shared and are spread over all buckets, so a hot key overloads none.
+    and sizes the buckets. With more than ``max_fan_out`` buckets, a task would have too few entries for each to be
+    worth packing, so they then travel in two steps, by way of coarser buckets.
+    """
+    n_partitions = shuffle_partitions(frame.sparkSession)
+    n_buckets = max(4 * n_partitions, expected // _ENTRIES_PER_BUCKET)
+
+    def unpacked(batch: pa.RecordBatch) -> Entries:
+        return bytes_of(batch["keys"])[0].view(np.uint64), bytes_of(batch["details"])[0].view(details)
+
+    def keep_shared(batch: pa.RecordBatch) -> Columns:
+        keys, values = unpacked(batch)
+        counts = np.diff(bytes_of(batch["keys"])[1]) // keys.itemsize
+        shared = np.repeat(batch["settled"].to_numpy(zero_copy_only=False), counts)
+        order = np.argsort(keys)
+        repeats = np.flatnonzero(~run_heads(keys[order]))
+        shared[order[repeats]] = shared[order[repeats - 1]] = True
+        chosen = order[shared[order]]
+        values = values.take(chosen)
+        return keys[chosen].view(np.int64), *(values[name].astype(np.int64) for name in details.names)
+
+    if n_buckets <= max_fan_out:
+        packed = _packed(frame, entries_of, n_buckets)
+    else:
+        n_coarse = math.isqrt(n_buckets)
+        lane = F.spark_partition_id() % math.ceil(4 * n_partitions / n_coarse)
+        coarse = _packed(frame, entries_of, n_coarse).withColumn("lane", lane)
+        relayed = coarse.repartition("bucket", "lane").sortWithinPartitions("bucket")
+        packed = _packed(relayed, lambda batch: [unpacked(batch)], n_buckets)
+    return map_groups(packed, "bucket", keep_shared, ", ".join(f"{name} long" for name in ("key", *details.names)))
+
+
+def _packed(frame: DataFrame, entries_of: EntriesOf, n_buckets: int) -> DataFrame:
+    """Arrays of entries, each with the ``bucket`` of its range of keys.
+
+    Of a million entries, at most two with the same key go to that key's bucket. Further ones are ``settled``: known
+    to be shared, and spread over all buckets, so that a hot key overloads none.
     """
-    n_buckets = max(4 * shuffle_partitions(frame.sparkSession), expected // _ENTRIES_PER_BUCKET)
 
     def scatter(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for keys, values in _gathered(entries for batch in slices for entries in entries_of(batch)):
@@ -49,22 +85,10 @@ def entries_with_shared_keys(
                 else:
                     buckets = ((keys[chosen] >> 32) * n_buckets >> 32).astype(np.int64)
                 offsets = run_offsets(run_heads(buckets))
-                packed = (binary_array(column, offsets) for column in (keys[chosen], values.take(order[chosen])))
-                yield buckets[offsets[:-1]], np.full(len(offsets) - 1, is_settled), *packed
-
-    def keep_shared(batch: pa.RecordBatch) -> Columns:
-        key_bytes, offsets = bytes_of(batch["keys"])
-        keys = key_bytes.view(np.int64)
-        shared = np.repeat(batch["settled"].to_numpy(zero_copy_only=False), np.diff(offsets) // keys.itemsize)
-        order = np.argsort(keys)
-        repeats = np.flatnonzero(~run_heads(keys[order]))
-        shared[order[repeats]] = shared[order[repeats - 1]] = True
-        chosen = order[shared[order]]
-        values = bytes_of(batch["details"])[0].view(details).take(chosen)
-        return keys[chosen], *(values[name].astype(np.int64) for name in details.names)
+                arrays = (binary_array(column, offsets) for column in (keys[chosen], values.take(order[chosen])))
+                yield buckets[offsets[:-1]], np.full(len(offsets) - 1, is_settled), *arrays
 
-    schema = ", ".join(f"{name} long" for name in ("key", *details.names))
-    return map_groups(map_partitions(frame, scatter, _PACKED), "bucket", keep_shared, schema)
+    return map_partitions(frame, scatter, "bucket long, settled boolean, keys binary, details binary")
 
 
 def _gathered(entries: Iterable[Entries]) -> Iterator[Entries]:
