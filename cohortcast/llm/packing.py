@@ -48,13 +48,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     Pieces are identified by ``doc_id`` and ``piece``, which also break ties of ``length``. They are dealt by a hash
     into shards of about ``shard_pieces``, which all see the same mix of lengths and are packed independently; that
     costs about one part-filled sequence per shard. Only the three columns take part, and the rest are joined back.
-    Columns named like the two results are replaced.
+    Columns named like the two results are replaced. A piece that is too long, or null in one of the three columns,
+    stops the job.
     """
     pieces = stage_result(pieces.drop("sequence_id", "offset"), "pieces")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    fits &= F.col("doc_id").isNotNull() & F.col("piece").isNotNull()
     n_pieces, n_misfits = pieces.agg(F.count("*"), F.count_if(~fits)).first()
     if n_misfits:
-        raise DataCheckError(f"{n_misfits} pieces have no length from 1 to {capacity}.")
+        raise DataCheckError(f"{n_misfits} pieces lack an id, a number or a length from 1 to {capacity}.")
     n_shards = max(1, -(-n_pieces // shard_pieces))
 
     def place(batch: pa.RecordBatch) -> Columns:

@@ -106,7 +106,7 @@ def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing_layout(read_documents(spark, folder), tokenizer_folder)
 
 
