@@ -191,25 +191,29 @@ def test_category_sets_need_far_fewer_slots_for_a_similar_error(spark, medium_fo
 
 
 def test_the_census_searches_agree_with_each_other(spark, small_folder, tmp_path):
+    forest_grid, boosting_grid = (
+        Grid(replace(grid.base, n_trees=2), grid.values)
+        for grid in (search.QUICK_FOREST_GRID, search.QUICK_BOOSTING_GRID)
+    )
     forest, boosting = (
-        tune(spark, small_folder, model_path=str(tmp_path / tune.__name__)).orderBy("cv_rmse").collect()
-        for tune in (models.tune_random_forest, models.tune_gradient_boosting)
+        tune(spark, small_folder, grid, str(tmp_path / tune.__name__)).orderBy("cv_rmse").collect()
+        for tune, grid in ((models.tune_random_forest, forest_grid), (models.tune_gradient_boosting, boosting_grid))
     )
     assert [row.best for row in forest] == [row.best for row in boosting] == [True, False, False, False]
     for name, best in {"tune_random_forest": forest[0], "tune_gradient_boosting": boosting[0]}.items():
         refitted = FittedModel.load(spark, str(tmp_path / name))
         assert (refitted.settings.to_json(), refitted.n_train) == (best.settings, best.n_train)
 
-    resumed = models.resume_grid_search(spark, small_folder).collect()
+    resumed = models.resume_grid_search(spark, small_folder, forest_grid).collect()
     assert {row.run_no for row in resumed} == {1, 2} and sum(row.best for row in resumed) == 5
     expected = {(row.settings, fold): rmse for row in forest for fold, rmse in enumerate(row.fold_rmse)}
     assert {(row.settings, row.fold): row.rmse for row in resumed} == pytest.approx(expected)
 
-    for row in models.grid_edge_report(spark, small_folder).collect():
+    for row in models.grid_edge_report(spark, small_folder, forest_grid, boosting_grid).collect():
         best = {"random_forest": forest, "gradient_boosting": boosting}[row.model][0]
         assert (row.best_value, row.cv_rmse) == pytest.approx((json.loads(best.settings)[row.parameter], best.cv_rmse))
         assert row.edge == ("upper" if row.best_value == row.grid_values[-1] else "lower")
 
-    first, second = sorted(models.refine_grid_by_edges(spark, small_folder).collect())
+    first, second = sorted(models.refine_grid_by_edges(spark, small_folder, boosting_grid).collect())
     assert (first.settings, first.stop_reason) == (boosting[0].settings, None)
     assert second.gain == first.cv_rmse - second.cv_rmse >= 0 and second.stop_reason
