@@ -16,7 +16,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +35,9 @@ THRESHOLD = 0.8
 BLOCK_DOCUMENTS = 400
 # In a block, a long document counts once for every so many of its shingles.
 _SHINGLES_PER_PLACE = 1000
+# Comparing followers with their pivot gains nothing from large blocks, so its blocks are this much smaller.
+_PIVOT_BLOCK_DIVISOR = 5
+_REMEMBERED_SETS = 200_000
 _SIGNATURE_DETAILS = np.dtype([("doc_id", "i8"), ("band", "i1"), ("spare", "i4")])
 
 
@@ -63,7 +65,9 @@ def jaccard_components(
         return stage_result(join.components(), "components")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The row with the smallest ``doc_id`` of each group of :func:`jaccard_components`, with all its columns."""
     later = jaccard_components(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
     return join_narrow(one_row_per_id(docs), later, "doc_id", "left_anti").select(*map(named, docs.columns))
@@ -86,12 +90,15 @@ class _SelfJoin:
         documents = self._collapse_equal_sets()
         buckets = self._buckets(documents)
         candidates = self._follow_pivots(buckets, documents)
+        # The only shuffle of all texts.
+        texts = stage(join_narrow(self.texts, candidates.select("doc_id"), "doc_id", "left_semi"))
 
-        followers = candidates.select(F.col("block").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
-        roots = connected_components(self._compare(followers), self.workspace)
+        followers = candidates.selectExpr("block AS tile", "explode(array(doc_id, pivot)) AS doc_id")
+        roots = connected_components(self._compare(texts, followers), self.workspace)
         unsettled = stage(self._unsettled(buckets, candidates, roots))
         if not unsettled.isEmpty():
-            roots = connected_components(roots.union(self._compare(self._cross_tiles(unsettled))), self.workspace)
+            links = self._compare(texts, self._cross_tiles(unsettled))
+            roots = connected_components(roots.union(links), self.workspace)
 
         placed = join_narrow(documents, roots.withColumnRenamed("node", "first_id"), "first_id", "left")
         return placed.select("doc_id", "n_shingles", F.coalesce("root", "first_id").alias("component_id"))
@@ -102,10 +109,10 @@ class _SelfJoin:
 
         def describe(batch: pa.RecordBatch) -> Columns:
             sets = ShingleSets.of(batch["text"], width)
-            digests = [xxhash.xxh3_128_digest(sets.hashes[first:last]) for first, last in pairwise(sets.offsets)]
-            return batch["doc_id"], sets.sizes, digests
+            return batch["doc_id"], sets.sizes, sets.digests()
 
-        described = self.workspace.stage(map_slices(self.texts, describe, "doc_id long, n_shingles long, digest binary"))
+        schema = "doc_id long, n_shingles long, digest binary"
+        described = self.workspace.stage(map_slices(self.texts, describe, schema))
         groups = described.where("n_shingles > 0").groupBy("digest")
         copied = groups.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
         joined = join_narrow(described, self.workspace.stage(copied), "digest", "left")
@@ -117,28 +124,35 @@ class _SelfJoin:
 
         ``degree`` adds up how common these are, and is highest for a document in the middle of a large group.
         """
-        width, scheme = self.width, PartEnum(self.threshold)
+        width, scheme, first_ids = self.width, PartEnum(self.threshold), {}
 
         def sign(batch: pa.RecordBatch) -> list[Entries]:
-            signatures = scheme.signatures(ShingleSets.of(batch["text"], width))
-            fields = [batch["doc_id"].to_numpy()[signatures.sets], signatures.bands, signatures.spares]
+            sets, doc_ids = ShingleSets.of(batch["text"], width), batch["doc_id"].to_numpy()
+            # A task skips the copies that it can see for itself; the others lose their signatures further on.
+            if len(first_ids) > _REMEMBERED_SETS:
+                first_ids.clear()
+            digests = sets.digests()
+            for digest, doc_id in zip(digests, doc_ids.tolist()):
+                first_ids[digest] = min(first_ids.get(digest, doc_id), doc_id)
+            is_first = doc_ids == [first_ids[digest] for digest in digests]
+            signatures = scheme.signatures(sets.only(is_first))
+            fields = [doc_ids[is_first][signatures.sets], signatures.bands, signatures.spares]
             return [(signatures.keys, np.repeat(np.rec.fromarrays(fields, _SIGNATURE_DETAILS), signatures.counts))]
 
-        copies = documents.where("doc_id != first_id").select("doc_id")
         n_sets, n_shingles = documents.agg(F.count("*"), F.sum("n_shingles")).first()
         expected = scheme.expected_signatures(n_sets, n_shingles or 0)
-        originals = join_narrow(self.texts, copies, "doc_id", "left_anti")
-        shared = self.workspace.stage(entries_with_shared_keys(originals, sign, _SIGNATURE_DETAILS, expected))
+        signed = self.workspace.stage(entries_with_shared_keys(self.texts, sign, _SIGNATURE_DETAILS, expected))
+        shared = join_narrow(signed, documents.where("doc_id != first_id").select("doc_id"), "doc_id", "left_anti")
 
         commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("frequency"), "key")
         needed = (
-            shared.join(summary_by(shared, "key", F.count("*").alias("frequency")), "key")
+            shared.join(summary_by(shared, "key", F.count("*").alias("frequency")).where("frequency > 1"), "key")
             .repartition("doc_id")
             .withColumn("place", F.row_number().over(commonest_first))
             .where("place > spare")
             .select("key", "doc_id", F.sum("frequency").over(Window.partitionBy("doc_id")).alias("degree"))
         )
-        return self.workspace.stage(needed, replacing=shared)
+        return self.workspace.stage(needed, replacing=signed)
 
     def _follow_pivots(self, buckets: DataFrame, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``places``, ``pivot`` and ``block`` of every document that shares a bucket."""
@@ -151,7 +165,8 @@ class _SelfJoin:
             .agg(F.min("leader")["doc_id"].alias("pivot"))
             .join(documents.select("doc_id", places), "doc_id")
         )
-        sized = followers.join(summary_by(followers, "pivot", self._n_blocks().alias("n_blocks")), "pivot")
+        n_blocks = _n_blocks(self.block_documents / _PIVOT_BLOCK_DIVISOR)
+        sized = followers.join(summary_by(followers, "pivot", n_blocks), "pivot")
         block = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
         return self.workspace.stage(sized.select("doc_id", "places", "pivot", block.alias("block")))
 
@@ -163,7 +178,8 @@ class _SelfJoin:
         """
         component, pivot_component = F.coalesce("root", "doc_id"), F.coalesce("pivot_root", "pivot")
         connected = component == pivot_component
-        family = F.struct(connected.alias("connected"), F.when(connected, component).otherwise(F.col("pivot")).alias("id"))
+        family_id = F.when(connected, component).otherwise(F.col("pivot"))
+        family = F.struct(connected.alias("connected"), family_id.alias("id"))
         placed = (
             candidates.join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
             .join(roots.toDF("doc_id", "root"), "doc_id", "left")
@@ -183,7 +199,7 @@ class _SelfJoin:
             .select("doc_id", "places", "family", "rival")
             .distinct()
         )
-        sides = self.workspace.stage(meetings.groupBy("family", "rival").agg(self._n_blocks().alias("n_blocks")))
+        sides = self.workspace.stage(meetings.groupBy("family", "rival").agg(_n_blocks(self.block_documents)))
         grid = (
             meetings.join(sides, ["family", "rival"])
             .join(sides.toDF("rival", "family", "n_rival_blocks"), ["family", "rival"])
@@ -192,10 +208,7 @@ class _SelfJoin:
         own, other = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "n_blocks")), F.xxhash64("rival", "rival_block")
         return grid.select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), "doc_id")
 
-    def _n_blocks(self) -> Column:
-        return F.least(F.ceil(F.sum("places") / self.block_documents), F.count("*"))
-
-    def _compare(self, tiles: DataFrame) -> DataFrame:
+    def _compare(self, texts: DataFrame, tiles: DataFrame) -> DataFrame:
         """Links that connect whatever is similar within each tile."""
         width, threshold = self.width, self.threshold
 
@@ -208,4 +221,8 @@ class _SelfJoin:
             linked = smallest[labels] != doc_ids
             return doc_ids[linked], smallest[labels][linked]
 
-        return map_groups(join_narrow(self.texts, tiles.distinct(), "doc_id"), "tile", link, "node long, root long")
+        return map_groups(join_narrow(texts, tiles.distinct(), "doc_id"), "tile", link, "node long, root long")
+
+
+def _n_blocks(places_per_block: float) -> Column:
+    return F.least(F.ceil(F.sum("places") / places_per_block), F.count("*")).alias("n_blocks")

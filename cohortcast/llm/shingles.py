@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from cohortcast.llm.arrays import mix, offsets_of, owners_of, ranges, run_heads
 from cohortcast.llm.words import WHITE_SPACE, split_words
@@ -49,6 +50,14 @@ class ShingleSets(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def digests(self) -> list[bytes]:
+        """A 128-bit digest of each set."""
+        return [xxhash.xxh3_128_digest(self.hashes[first:last]) for first, last in pairwise(self.offsets.tolist())]
+
+    def only(self, chosen: np.ndarray) -> ShingleSets:
+        """The sets where ``chosen`` is true."""
+        return ShingleSets(self.hashes[np.repeat(chosen, self.sizes)], offsets_of(self.sizes[chosen]))
+
     def between(self, first: int, last: int) -> ShingleSets:
         """The sets numbered from ``first`` up to ``last``."""
         offsets = self.offsets[first : last + 1]
