@@ -93,8 +93,8 @@ def column_function(spark: SparkSession, work: Callable[..., pa.Array], result_t
 def count_over(texts: DataFrame, add_counts: Callable[[np.ndarray, pa.Array], None], size: int) -> np.ndarray:
     """A table of ``size`` counters, to which ``add_counts(table, texts)`` has added every text of a one-column frame.
 
-    Each task fills a table of its own. These are summed stripe by stripe in two steps, so that the driver
-    receives a single table however many tasks there are.
+    Each task fills a table of its own. These are summed stripe by stripe in two steps, so that a single
+    table is collected however many tasks there are.
     """
     width = -(-size // _COUNT_STRIPES)
 
