@@ -93,18 +93,19 @@ def problem_of(table: DataFrame) -> Problem:
     return Problem.from_types(table.dtypes, KEY, TARGET, _CATEGORY_CODES)
 
 
-def new_predictors(tables: Tables) -> dict[str, dict[str, str]]:
-    """By table, the predictor that each new column becomes.
+def collision_suffix(table: str) -> str:
+    """What is appended to a new column of ``table`` whose name is taken."""
+    return RETIRED if table == "retired_jobs" else f"_{table}"
 
-    It keeps its name unless that is taken. Then a retired job's column ends in ``_retired``, and any other in the
-    name of its table.
-    """
+
+def new_predictors(tables: Tables) -> dict[str, dict[str, str]]:
+    """By table, the predictor that each new column becomes."""
     taken, names = {*_TYPES, *PREDICTORS, *_RESERVED}, {table: {} for table in _EXTENSIBLE}
     for table in _EXTENSIBLE:
         for column in changes_of(tables, table).new:
             name = column
             while name.lower() in taken:
-                name += RETIRED if table == "retired_jobs" else f"_{table}"
+                name += collision_suffix(table)
             taken.add(name.lower())
             names[table][column] = name
     return names

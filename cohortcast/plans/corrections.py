@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.census.features import side_features, sources_of
-from cohortcast.census.tables import KEY, TARGET, Tables, require_keys
+from cohortcast.census.features import collision_suffix, side_features, sources_of
+from cohortcast.census.tables import KEY, TARGET, Tables, changes_of, require_keys
 from cohortcast.functions.names import named
 from cohortcast.learning.model import FittedModel
 from cohortcast.operators.joins import update_matched
@@ -34,7 +34,10 @@ def apply_corrections(
     table, export = (Replacement(spark, path) for path in (dataset_path(dataset_folder, SCORING), export_path))
     model, scoring = FittedModel.load(spark, model_path), load_dataset(spark, dataset_folder, SCORING)
 
-    delivered = side_features(tables, side_table)
+    # Only the saved table knows whether a new column had to give way to one of another source.
+    suffixed = {name: name + collision_suffix(side_table) for name in changes_of(tables, side_table).new}
+    saved_names = {name: longer for name, longer in suffixed.items() if longer in scoring.columns}
+    delivered = side_features(tables, side_table).withColumnsRenamed(saved_names)
     columns = [named(name) for name in delivered.columns if name != KEY and name in scoring.columns]
     delivered = delivered.select(KEY, *columns)
     affected = scoring.join(delivered, KEY, "left_semi").withColumn("_before", F.struct(*columns))
