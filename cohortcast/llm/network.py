@@ -11,6 +11,8 @@ _STEPS = 1200
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
+# Noise on the inputs makes the network lean on many features at once, so that no single odd one can sway it.
+_INPUT_NOISE = 0.4
 _CALIBRATION_FOLDS = 3
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
@@ -79,7 +81,8 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
-        gradients = _gradients(network, features[rows], labels[rows])
+        noisy = features[rows] + random.normal(0, _INPUT_NOISE, (_BATCH_ROWS, width))
+        gradients = _gradients(network, noisy, labels[rows])
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.02 * (gradient**2 - square)
