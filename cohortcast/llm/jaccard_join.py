@@ -165,48 +165,44 @@ class _SelfJoin:
             .agg(F.min("leader")["doc_id"].alias("pivot"))
             .join(documents.select("doc_id", places), "doc_id")
         )
-        n_blocks = _n_blocks(self.block_documents / _PIVOT_BLOCK_DIVISOR)
+        n_blocks = _n_blocks(self.block_documents / _PIVOT_BLOCK_DIVISOR, F.lit(True)).alias("n_blocks")
         sized = followers.join(summary_by(followers, "pivot", n_blocks), "pivot")
         block = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
         return self.workspace.stage(sized.select("doc_id", "places", "pivot", block.alias("block")))
 
     def _unsettled(self, buckets: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members of buckets that span several components and several blocks, each with its ``family``.
+        """``contest``, ``doc_id``, ``places`` and ``inside`` for buckets that span several components and blocks.
 
-        Documents that are ``connected`` to their pivot have their component as family, and need no comparison among
-        themselves. The other followers of a pivot form a family that does.
+        Documents that are connected to their pivot have their component as *family*, and the other followers of a
+        pivot form one. Buckets with the same largest family make one contest. If that family is connected, its
+        members are ``inside`` and need no comparison among themselves.
         """
-        component, pivot_component = F.coalesce("root", "doc_id"), F.coalesce("pivot_root", "pivot")
-        connected = component == pivot_component
-        family_id = F.when(connected, component).otherwise(F.col("pivot"))
-        family = F.struct(connected.alias("connected"), family_id.alias("id"))
+        component = F.coalesce("root", "doc_id")
+        connected = component == F.coalesce("pivot_root", "pivot")
+        family = F.xxhash64(connected, F.when(connected, component).otherwise(F.col("pivot")))
         placed = (
             candidates.join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
             .join(roots.toDF("doc_id", "root"), "doc_id", "left")
-            .select("doc_id", "places", "block", component.alias("component"), family.alias("family"))
+            .withColumns({"component": component, "connected": connected, "family": family})
         )
+        placed = placed.join(summary_by(placed, "family", F.count("*").alias("family_size")), "family")
         members = join_narrow(buckets, placed, "doc_id")
         is_open = (F.min("component") != F.max("component")) & (F.min("block") != F.max("block"))
-        open_keys = summary_by(members, "key", is_open.alias("open")).where("open")
-        return members.join(open_keys, "key").select("key", "doc_id", "places", "family")
+        largest = F.max(F.struct("family_size", "family"))["family"]
+        contests = summary_by(members, "key", is_open.alias("open"), largest.alias("contest")).where("open")
+        inside = F.col("connected") & (F.col("family") == F.col("contest"))
+        return members.join(contests, "key").select("contest", "doc_id", "places", inside.alias("inside")).distinct()
 
     def _cross_tiles(self, unsettled: DataFrame) -> DataFrame:
-        """``tile`` and ``doc_id``, such that families which share a bucket meet block by block."""
-        rivals = self.workspace.stage(unsettled.select("key", F.col("family").alias("rival")).distinct())
-        meetings = self.workspace.stage(
-            unsettled.join(rivals, "key")
-            .where("family != rival OR NOT family.connected")
-            .select("doc_id", "places", "family", "rival")
-            .distinct()
-        )
-        sides = self.workspace.stage(meetings.groupBy("family", "rival").agg(_n_blocks(self.block_documents)))
-        grid = (
-            meetings.join(sides, ["family", "rival"])
-            .join(sides.toDF("rival", "family", "n_rival_blocks"), ["family", "rival"])
-            .withColumn("rival_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rival_blocks") - 1)))
-        )
-        own, other = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "n_blocks")), F.xxhash64("rival", "rival_block")
-        return grid.select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), "doc_id")
+        """``tile`` and ``doc_id``, such that each outer block of a contest meets all its blocks, outer and inner."""
+        inside, n_outer, n_inner = F.col("inside"), F.col("n_outer"), F.col("n_inner")
+        counts = (_n_blocks(self.block_documents, side) for side in (~inside, inside))
+        sizes = summary_by(unsettled, "contest", *counts).toDF("contest", "n_outer", "n_inner")
+        draw = F.xxhash64("doc_id")
+        own = F.when(inside, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+        others = F.sequence(F.lit(0).cast("long"), F.when(inside, n_outer).otherwise(n_outer + n_inner) - 1)
+        grid = unsettled.join(sizes, "contest").withColumn("own", own).withColumn("other", F.explode(others))
+        return grid.selectExpr("xxhash64(contest, least(own, other), greatest(own, other)) AS tile", "doc_id")
 
     def _compare(self, texts: DataFrame, tiles: DataFrame) -> DataFrame:
         """Links that connect whatever is similar within each tile."""
@@ -224,5 +220,7 @@ class _SelfJoin:
         return map_groups(join_narrow(texts, tiles.distinct(), "doc_id"), "tile", link, "node long, root long")
 
 
-def _n_blocks(places_per_block: float) -> Column:
-    return F.least(F.ceil(F.sum("places") / places_per_block), F.count("*")).alias("n_blocks")
+def _n_blocks(places_per_block: float, counted: Column) -> Column:
+    """The number of blocks for the ``counted`` documents of a group."""
+    places = F.sum(F.when(counted, F.col("places")).otherwise(0))
+    return F.least(F.ceil(places / places_per_block), F.count_if(counted))
