@@ -13,6 +13,8 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a join's hot keys even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python works on slices of a megabyte, so larger batches would only take memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
