@@ -29,9 +29,11 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 2_000
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _MIN_TOXIC_DOCUMENTS = 2
-# A term must be about ten times as frequent in toxic documents, and by a log-likelihood ratio beyond chance.
+# A term must be about ten times as frequent per byte of toxic text, and by a log-likelihood ratio beyond chance.
 _MIN_LOG_RATIO = 2.3
 _MIN_SIGNIFICANCE = 10.0
+# One toxic document vouches for a term at most this often, so that a stuttering page can't make a word typical.
+_MAX_TALLY = 10
 _MAX_COUNT = 3
 _CHANCE_MARGIN = 3.0
 _COPY_SHINGLE_WORDS = 5
@@ -76,9 +78,10 @@ class ToxicityModel:
             examples = workspace.stage(_without_copies(sample))
             known = examples.select("doc_id", "label", F.octet_length("text")).toArrow().sort_by("doc_id")
             doc_ids, targets, sizes = (column.to_numpy() for column in known.columns)
-            typical = _typical_terms(examples, int(targets.sum()), int((1 - targets).sum()), max_terms)
+            toxic_bytes, clean_bytes = (int(sizes[targets == label].sum()) + 1 for label in (1, 0))
+            typical = _typical_terms(examples, toxic_bytes / (toxic_bytes + clean_bytes), max_terms)
             terms = typical["term"].combine_chunks()
-            rates = typical["clean_occurrences"].to_numpy() / max(sizes[targets == 0].sum(), 1)
+            rates = typical["clean"].to_numpy() / clean_bytes
 
             def cells_of(batch: pa.RecordBatch) -> Columns:
                 found = _evidence(batch["text"], terms, rates)
@@ -113,14 +116,19 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator, column: str = "re
 
 
 def fit_weights(cells: TermCounts, labels: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative ridge logistic regression by projected Adam. A term of larger scale is penalised less."""
+    """Non-negative ridge logistic regression by projected Adam. A term of larger scale is penalised less.
+
+    Weights are shrunk towards their mean rather than zero. An insult that the examples show only beside others
+    isn't needed to explain them, and would otherwise count for nothing where it stands alone.
+    """
     values = cells.counts * scales[cells.terms]
     parameters = np.append(np.zeros(len(scales)), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     weights = parameters[:-1]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _FIT_STEPS + 1 if len(scales) else 0):
         errors = sigmoid(parameters[-1] + np.bincount(cells.rows, weights[cells.terms] * values, len(labels))) - labels
-        slopes = np.bincount(cells.terms, errors[cells.rows] * values, len(scales)) + _SHRINKAGE * weights
+        deviations = weights - weights.sum() / (len(weights) + 1)
+        slopes = np.bincount(cells.terms, errors[cells.rows] * values, len(scales)) + _SHRINKAGE * deviations
         gradient = np.append(slopes, errors.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
@@ -177,18 +185,21 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return firsts.select("first.*", "label")
 
 
-def _typical_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> pa.Table:
-    """``term``, ``significance`` and ``clean_occurrences`` of the terms that lean most surely to the toxic side."""
+def _typical_terms(examples: DataFrame, share: float, max_terms: int) -> pa.Table:
+    """``term``, ``significance`` and ``clean`` occurrences of the terms that lean most surely to the toxic side.
+
+    ``share`` is the toxic examples' share of the bytes, and so the share of a harmless term's occurrences in them.
+    """
 
     def tallies(batch: pa.RecordBatch) -> Columns:
         terms, found = _count_terms(batch["text"])
-        toxic, capped = batch["label"].to_numpy()[found.rows], np.minimum(found.counts, _MAX_COUNT)
-        measures = (toxic, toxic * capped, (1 - toxic) * capped, (1 - toxic) * found.counts)
+        toxic = batch["label"].to_numpy()[found.rows]
+        measures = (toxic, toxic * np.minimum(found.counts, _MAX_TALLY), (1 - toxic) * found.counts)
         return terms, *(np.bincount(found.terms, measure, len(terms)).astype(np.int64) for measure in measures)
 
-    names = ("toxic_documents", "toxic", "clean", "clean_occurrences")
+    names = ("toxic_documents", "toxic", "clean")
     per_slice = map_slices(examples, tallies, ", ".join(["term string", *(f"{name} long" for name in names)]))
-    toxic, clean, share = F.col("toxic"), F.col("clean"), (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+    toxic, clean = F.col("toxic"), F.col("clean")
     # Smoothing adds one occurrence that is toxic and clean in the proportion of the examples.
     log_ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
     significance = sum(

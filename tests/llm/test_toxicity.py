@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cohortcast.llm.deobfuscation import lattice
-from cohortcast.llm.toxicity import ToxicityModel, restore_texts
+from cohortcast.llm.toxicity import TermCounts, ToxicityModel, fit_weights, restore_texts
 from cohortcast.session import local_frame
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns, words
 
@@ -66,6 +66,24 @@ def test_insults_at_the_end_of_a_long_text_count(model):
     assert without < 0.5 <= with_insults
 
 
+def test_a_term_seen_only_beside_others_counts_where_it_stands_alone():
+    # Terms 0 to 4 each explain eight toxic examples; term 5 only ever accompanies term 0.
+    rows, terms = np.append(np.arange(40), [0, 5]), np.append(np.arange(40) % 5, [5, 5])
+    labels = (np.arange(300) < 40).astype(int)
+    weights, bias = fit_weights(TermCounts(rows, terms, np.full(42, 2.0)), labels, np.full(6, 2.5))
+    assert bias < 0 < bias + 2 * weights[5]
+
+
+def test_terms_are_judged_by_their_rate_and_not_by_one_stuttering_page(spark):
+    toxic = [f"{prose(number, 20)} trash" for number in range(12)] + ["trash " + "la " * 1_500, "la trash"]
+    clean = [f"{prose(number, 3_000)} {'la ' * 30} take the trash out" for number in range(20, 50)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = ToxicityModel.fit(documents(spark, toxic + clean), local_frame(spark, labels, LABELS))
+    assert "la " not in model.terms.to_pylist()
+    insult, mention = model.probabilities(pa.array([f"{prose(60, 20)} trash", f"{prose(61, 3_000)} trash"]))
+    assert mention < 0.5 <= insult
+
+
 def test_every_row_gets_a_score_from_its_text_alone(spark, model, unruly_ids):
     docs = with_clashing_columns(documents(spark, AWKWARD_TEXTS).union(unruly_ids[0]))
     rows = model.score(docs).collect()
