@@ -20,6 +20,8 @@ from cohortcast.operators.checks import Check, Keyed, require_checks, require_un
 from cohortcast.operators.columns import nan_to_null
 from cohortcast.operators.joins import join_many_to_one, join_one_to_one
 from cohortcast.operators.reshape import tagged_union
+from cohortcast.sources.parquet import stage_table
+from cohortcast.sources.scratch import new_folder
 
 
 def assemble_labeled_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +80,12 @@ def presence_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked(joined: DataFrame, tables: Tables, joined_tables: tuple[str, ...]) -> DataFrame:
-    """Return ``joined`` once its sources' keys are unique and it holds each labeled person exactly once."""
+    """Return ``joined`` once its sources' keys are unique and it holds each labeled person exactly once.
+
+    The joins run once, into the shared folder, so the check reads only the keys of the very rows that are returned.
+    """
     n_persons = require_keys(tables, ["learn_persons", *joined_tables])["learn_persons"]
+    joined = stage_table(joined, new_folder(joined.sparkSession, "joined"))
     n_joined = require_unique_keys({"the result": Keyed(joined, KEY)}, not_null=["the result"])["the result"]
     require_checks([Check("joined rows", n_joined, n_persons)])
     return joined

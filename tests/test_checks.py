@@ -77,3 +77,8 @@ def test_approximate_category_counts_are_close(spark, folder):
     for index, n_values, n_distinct in run_sql(folder, " UNION ALL ".join(counts))[1]:
         assert estimates[index].n_values == n_values
         assert estimates[index].n_distinct == pytest.approx(n_distinct, rel=0.03)
+
+
+@pytest.mark.parametrize("query", [assembly.assemble_labeled_features, assembly.join_current_and_retired_jobs])
+def test_a_checked_join_is_not_run_again_for_its_result(spark, small_folder, query):
+    assert "Join" not in query(spark, small_folder)._jdf.queryExecution().optimizedPlan().toString()
