@@ -11,9 +11,10 @@ from cohortcast.learning.model import FittedModel
 from cohortcast.learning.problem import Problem
 from cohortcast.learning.regressors import Boosting, Forest, Tree
 from cohortcast.learning.training import TrainingSet, fit_model
-from cohortcast.learning.validation import Folds
+from cohortcast.learning.validation import Folds, boosting_curves
 from cohortcast.operators.metrics import regression_metrics
 from cohortcast.operators.sampling import assign_folds
+from tests.comparing import assert_rows
 from tests.signal_rows import signal_rows
 
 PROBLEM = Problem("key", "y", ("noise", "kind", "strong", "code"), ("noise", "strong"), ("kind", "code"))
@@ -63,3 +64,11 @@ def test_coded_fold_scores_equal_separate_fits_on_the_other_folds(spark):
             model = fit_model(dealt.where("fold = 1"), PROBLEM, found.settings)
             expected = regression_metrics(model.errors(dealt.where("fold = 0"))).first()
             assert (found.scores[0].n_rows, found.scores[0].rmse) == (expected.n_rows, pytest.approx(expected.rmse))
+
+
+def test_coded_boosting_curves_equal_those_on_vectors(spark):
+    with TrainingSet.of(rows_with_codes(spark, 0, 900), PROBLEM) as training:
+        folds, rates = Folds(training), {"slow": 0.04, "fast": 0.5}
+        expected = boosting_curves(folds, BOOSTING, rates).collect()
+        with as_large():
+            assert_rows(boosting_curves(folds, BOOSTING, rates), expected)
