@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cohortcast.learning.encoding import FeatureEncoderModel
 from cohortcast.learning.model import FittedModel
 from cohortcast.learning.problem import Problem
-from cohortcast.learning.regressors import Boosting, Forest, Tree
+from cohortcast.learning.regressors import Boosting, Forest, Supplied, Tree
+from cohortcast.learning.ridge import Ridge
 from cohortcast.learning.training import TrainingSet, fit_model
 from cohortcast.learning.validation import Folds, boosting_curves
 from cohortcast.operators.metrics import regression_metrics
@@ -72,3 +73,19 @@ def test_coded_boosting_curves_equal_those_on_vectors(spark):
         expected = boosting_curves(folds, BOOSTING, rates).collect()
         with as_large():
             assert_rows(boosting_curves(folds, BOOSTING, rates), expected)
+
+
+def test_a_ridge_from_cross_products_equals_the_one_on_vectors(spark, tmp_path):
+    candidates = [Supplied.of(Ridge()).changed({"penalty": penalty}) for penalty in (0.01, 1.0)]
+    strangers = rows_with_codes(spark, 400, 600, n_codes=250)
+    problem = replace(PROBLEM, predictors=(*PROBLEM.predictors, "constant"), numeric=(*PROBLEM.numeric, "constant"))
+    with TrainingSet.of(rows_with_codes(spark, 0, 400, n_codes=200), problem) as training:
+
+        def results():
+            scores = [rmse for each in Folds(training, 2).cross_validate(candidates) for rmse in each.fold_rmse]
+            training.fit(candidates[0]).save(spark, str(tmp_path))
+            return scores + predictions(FittedModel.load(spark, str(tmp_path)), strangers)
+
+        expected = results()
+        with as_large():
+            assert results() == pytest.approx(expected, abs=1e-8)
