@@ -89,3 +89,11 @@ def test_a_ridge_from_cross_products_equals_the_one_on_vectors(spark, tmp_path):
         expected = results()
         with as_large():
             assert results() == pytest.approx(expected, abs=1e-8)
+
+
+def test_a_small_tree_scores_without_vectors_exactly_as_with_them(spark, monkeypatch):
+    model = fit_model(rows_with_codes(spark, 0, 900), PROBLEM, Tree())
+    strangers = rows_with_codes(spark, 900, 1_500, n_codes=35)
+    expected = [row.prediction for row in model.as_pipeline().transform(strangers).orderBy("key").collect()]
+    monkeypatch.setattr(FeatureEncoderModel, "encode", lambda *_: pytest.fail("Scoring built vectors."))
+    assert {"strong", "kind", "code"} <= set(model.used_predictors) and predictions(model, strangers) == expected
