@@ -15,9 +15,10 @@ from cohortcast.functions.names import named
 from cohortcast.operators.checks import Check, check_report, require_checks
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.operators.sampling import HOLDOUT, SEED, TRAIN, holdout_label, holdout_size
-from cohortcast.session import cached, run_concurrently
+from cohortcast.session import cached, default_settings, run_concurrently
 from cohortcast.sources import files
 from cohortcast.sources.parquet import save_parts, save_table
+from cohortcast.sources.sizing import wide_join_settings
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +58,12 @@ def prepare(
 
     manifest = files.join(dataset_folder, _MANIFEST)
     files.write_record(spark, manifest, {})
-    if with_scoring:
-        with cached(assembled, disk_only=True):
-            run_concurrently(spark, save_labeled, save_scoring)
-    else:
-        save_labeled()
+    with default_settings(spark, wide_join_settings(assembled)):
+        if with_scoring:
+            with cached(assembled, disk_only=True):
+                run_concurrently(spark, save_labeled, save_scoring)
+        else:
+            save_labeled()
     checks = _dataset_checks(spark, dataset_folder, names, source_rows)
     # A person in both cohorts is suspicious but harms neither table.
     require_checks(check for check in checks if check.name != "cohort_overlap")
