@@ -11,11 +11,12 @@ from cohortcast.functions.names import named
 from cohortcast.learning.model import FittedModel
 from cohortcast.operators.joins import update_matched
 from cohortcast.plans.prepare import SCORING, dataset_path, load_dataset
-from cohortcast.session import run_concurrently
+from cohortcast.session import default_settings, run_concurrently
 from cohortcast.sources.export import read_predictions, write_predictions
 from cohortcast.sources.parquet import save_table, stage_table
 from cohortcast.sources.replacement import Replacement
 from cohortcast.sources.scratch import new_folder
+from cohortcast.sources.sizing import wide_join_settings
 
 
 def apply_corrections(
@@ -43,14 +44,17 @@ def apply_corrections(
     affected = scoring.join(delivered, KEY, "left_semi").withColumn("_before", F.struct(*columns))
     rescored = model.score(update_matched(affected, delivered, KEY))
     changed = ~F.struct(*columns).eqNullSafe(F.col("_before"))
-    outcome = stage_table(rescored.select(KEY, changed.alias("changed"), "prediction"), new_folder(spark, "corrected"))
-
-    exported = read_predictions(spark, export_path, KEY, TARGET).withColumnRenamed(TARGET, "prediction")
-    run_concurrently(
-        spark,
-        lambda: save_table(update_matched(scoring, delivered, KEY), table.draft),
-        lambda: write_predictions(update_matched(exported, outcome.drop("changed"), KEY), KEY, TARGET, export.draft),
-    )
+    rescored = rescored.select(KEY, changed.alias("changed"), "prediction")
+
+    with default_settings(spark, wide_join_settings(scoring)):
+        outcome = stage_table(rescored, new_folder(spark, "corrected"))
+        exported = read_predictions(spark, export_path, KEY, TARGET).withColumnRenamed(TARGET, "prediction")
+        refreshed = update_matched(exported, outcome.drop("changed"), KEY)
+        run_concurrently(
+            spark,
+            lambda: save_table(update_matched(scoring, delivered, KEY), table.draft),
+            lambda: write_predictions(refreshed, KEY, TARGET, export.draft),
+        )
     table.commit()
     export.commit()
     return outcome

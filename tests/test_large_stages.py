@@ -23,3 +23,19 @@ def test_large_cohorts_are_saved_without_a_cache_of_their_wide_rows(spark, small
     found = saved_datasets(spark, small_folder)
     for name in DATASETS:
         assert saved_rows(spark, found, name) == saved_rows(spark, expected, name)
+
+
+def test_corrections_of_a_large_table_are_joined_on_more_partitions(spark, small_folder, tmp_path, monkeypatch):
+    datasets, export = saved_datasets(spark, small_folder), str(tmp_path / "export")
+    model, tables = saved_model(spark, datasets, Tree(max_depth=1)), dict(SourceTables(spark, small_folder))
+    produce(spark, model, datasets, export)
+    before, partitions, save = saved_rows(spark, datasets, SCORING), [], corrections.save_table
+
+    def save_and_note(frame, path):
+        partitions.append(shuffle_partitions(spark))
+        save(frame, path)
+
+    count_as_large(monkeypatch)
+    monkeypatch.setattr(corrections, "save_table", save_and_note)
+    corrections.apply_corrections(spark, datasets, model, export, tables, "current_jobs")
+    assert partitions[0] > shuffle_partitions(spark) and saved_rows(spark, datasets, SCORING) == before
