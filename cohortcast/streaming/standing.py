@@ -11,6 +11,7 @@ from cohortcast.census.features import joined_side_tables, person_features
 from cohortcast.census.tables import KEY, Tables
 from cohortcast.session import WIDE_ROWS, default_settings, shuffle_partitions
 from cohortcast.sources.scratch import new_folder
+from cohortcast.sources.sizing import wide_join_settings
 
 
 def standing_features(tables: Tables, predictors: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -26,8 +27,8 @@ def standing_features(tables: Tables, predictors: Sequence[str]) -> Callable[[Da
 
 def _bucketed(frame: DataFrame) -> DataFrame:
     spark, name = frame.sparkSession, f"cohortcast_standing_{uuid.uuid4().hex}"
-    n_buckets = shuffle_partitions(spark)
-    with default_settings(spark, WIDE_ROWS):
+    with default_settings(spark, WIDE_ROWS | wide_join_settings(frame)):
+        n_buckets = shuffle_partitions(spark)
         writer = frame.repartition(n_buckets, KEY).write.bucketBy(n_buckets, KEY)
         writer.saveAsTable(name, "parquet", path=new_folder(spark, "standing"))
     # A resolved table keeps its buckets, so the catalog needn't keep its name. The files stay.
