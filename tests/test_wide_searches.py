@@ -10,10 +10,15 @@ from tests.test_large_fits import BOOSTING, PROBLEM, rows_with_codes
 
 
 def test_a_wide_boosted_search_gets_the_scores_of_vectors_without_building_them(spark, monkeypatch):
-    with TrainingSet.of(rows_with_codes(spark, 0, 8_000, n_codes=300), PROBLEM) as training:
+    with TrainingSet.of(rows_with_codes(spark, 0, 70_000, n_codes=300), PROBLEM) as training:
         folds = Folds(training, 2)
         with folds.split(0) as (fitting, held_out):
             expected = BOOSTING.rmse_by_round(folds.fit(BOOSTING, 0, fitting), held_out)[-1]
         monkeypatch.setattr(FeatureEncoderModel, "_transform", lambda *_: pytest.fail("The search built vectors."))
         assert folds.cross_validate([BOOSTING])[0].fold_rmse[0] == pytest.approx(expected, abs=1e-9)
         assert not training.searches_on_codes(Forest(), training.encoder)
+
+
+def test_a_small_boosted_search_stays_on_vectors(spark):
+    with TrainingSet.of(rows_with_codes(spark, 0, 8_000, n_codes=300), PROBLEM) as training:
+        assert not training.searches_on_codes(BOOSTING, training.encoder)
