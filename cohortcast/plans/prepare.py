@@ -13,6 +13,7 @@ from cohortcast.census.tables import COHORTS, KEY, TARGET, UNIQUE_TABLES, Source
 from cohortcast.errors import DataCheckError, MissingInputError
 from cohortcast.functions.names import named
 from cohortcast.operators.checks import Check, check_report, require_checks
+from cohortcast.operators.key_hashes import counts_if_distinct
 from cohortcast.operators.reshape import tagged_union
 from cohortcast.operators.sampling import HOLDOUT, SEED, TRAIN, holdout_label, holdout_size
 from cohortcast.session import cached, default_settings, run_concurrently
@@ -140,7 +141,13 @@ def _dataset_checks(
         "cohort_overlap": (F.count_if((scoring > 0) & (train + holdout > 0)), 0),
         "repeated_keys": (F.sum(sum(F.greatest(rows - 1, F.lit(0)) for rows in (train, holdout, scoring))), 0),
     }
-    found = per_key.agg(*[measure.alias(name) for name, (measure, _) in measures.items()]).first()
+    number = F.when(F.col("dataset") == TRAIN, 0).when(F.col("dataset") == HOLDOUT, 1).otherwise(2)
+    if sizes := counts_if_distinct(keys, F.xxhash64(KEY), number, len(DATASETS)):
+        n_train, n_holdout, n_scoring = sizes
+        counted = {"labeled_rows": n_train + n_holdout, "holdout_rows": n_holdout, "scoring_rows": n_scoring}
+        found = dict.fromkeys(measures, 0) | counted
+    else:
+        found = per_key.agg(*[measure.alias(name) for name, (measure, _) in measures.items()]).first()
     with_target = {name for name, frame in saved.items() if TARGET in frame.columns}
     return [
         *(Check(name, found[name] or 0, expected) for name, (_, expected) in measures.items()),
